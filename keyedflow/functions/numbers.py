@@ -27,7 +27,8 @@ def _decimal_digit_translation() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
-_NON_ASCII_DIGITS, _ASCII_DIGITS = _decimal_digit_translation()
+# Non-ASCII decimal digits of every script, and the ASCII digit each stands for.
+NON_ASCII_DIGITS, ASCII_DIGITS = _decimal_digit_translation()
 
 _INT_RANGE = 1 << 32
 _INT_MIN = 1 << 31
@@ -35,7 +36,7 @@ _INT_MIN = 1 << 31
 
 def lenient_int(text: Column) -> Column:
     """The int a text spells (sign plus digits of any script, within 32 bits), else 0."""
-    value = F.translate(text, _NON_ASCII_DIGITS, _ASCII_DIGITS).try_cast("int")
+    value = F.translate(text, NON_ASCII_DIGITS, ASCII_DIGITS).try_cast("int")
     return F.when(text.rlike(STRICT_INT_TEXT), F.coalesce(value, F.lit(0))).otherwise(F.lit(0))
 
 

@@ -153,3 +153,72 @@ def rekey_transform(spark: SparkSession, root: str, *, span: int = DEFAULT_SPAN)
     return ranked.select(
         "log_offset", F.col("email").alias("key"), F.col("key").alias("old_key"), "ranking", "last_updated_time"
     )
+
+
+# Reference SQL (DuckDB dialect) over views named like the tables --------------------
+
+DECODED_CONTRIBUTORS_SQL = """
+WITH t AS (SELECT *, decode(value) AS txt FROM contributor_messages),
+c AS (
+  SELECT *,
+    CASE WHEN value IS NULL OR trim(txt) = 'null' THEN 'tombstone'
+         WHEN json_valid(txt) THEN (
+           CASE WHEN json_type(txt) = 'OBJECT'
+                 AND len(list_filter(json_keys(txt), lambda k: k NOT IN ('email', 'ranking', 'lastUpdatedTime'))) = 0
+                 AND coalesce(json_type(txt, '$.email'), 'NULL') IN ('VARCHAR', 'NULL')
+                 AND coalesce(json_type(txt, '$.ranking'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+                 AND coalesce(json_type(txt, '$.lastUpdatedTime'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
+                THEN 'contributor' ELSE 'rejected' END)
+         ELSE 'rejected' END AS status
+  FROM t)
+SELECT log_offset, key, ts, status,
+       CASE WHEN status = 'contributor' THEN json_extract_string(txt, '$.email') END AS email,
+       CASE WHEN status = 'contributor' THEN CAST(CAST(json_extract_string(txt, '$.ranking') AS DOUBLE) AS FLOAT) END AS ranking,
+       CASE WHEN status = 'contributor' THEN CAST(json_extract_string(txt, '$.lastUpdatedTime') AS BIGINT) END AS last_updated_time,
+       CASE WHEN status = 'rejected' THEN value END AS raw
+FROM c
+"""
+
+DECODE_CONTRIBUTOR_MESSAGES_SQL = DECODED_CONTRIBUTORS_SQL
+
+CONTRIBUTOR_KEY_MISMATCH_SQL = f"""
+SELECT log_offset, key, email FROM ({DECODED_CONTRIBUTORS_SQL})
+WHERE status = 'contributor' AND (key IS NULL OR email IS NULL OR key <> email)
+"""
+
+_RANKED_SQL = f"""
+WITH c AS (SELECT * FROM ({DECODED_CONTRIBUTORS_SQL}) WHERE status = 'contributor' AND email IS NOT NULL),
+r AS (SELECT *, row_number() OVER w AS n, first_value(ranking) OVER w AS r0
+      FROM c WINDOW w AS (PARTITION BY email ORDER BY log_offset ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT log_offset, key, email,
+       CASE WHEN n = 1 THEN ranking ELSE CAST(CAST(r0 AS DOUBLE) + (n - 1) AS FLOAT) END AS ranking,
+       CASE WHEN n = 1 THEN last_updated_time ELSE epoch_ms(ts) END AS last_updated_time,
+       ts
+FROM r
+"""
+
+CONTRIBUTOR_RANKING_SQL = f"SELECT log_offset, key, email, ranking, last_updated_time FROM ({_RANKED_SQL})"
+
+_LAST_STATE_SQL = f"""
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY email ORDER BY log_offset DESC) AS rn
+               FROM ({_RANKED_SQL})) WHERE rn = 1
+"""
+
+CONTRIBUTOR_STATE_SNAPSHOT_SQL = f"SELECT email, ranking, last_updated_time FROM ({_LAST_STATE_SQL})"
+
+RECENT_CONTRIBUTORS_SQL = f"""
+SELECT email, ranking, last_updated_time FROM ({_LAST_STATE_SQL})
+WHERE (SELECT epoch_ms(max(ts)) FROM contributor_messages) - last_updated_time <= 11000
+"""
+
+CONTRIBUTOR_CHANGELOG_COMPACTION_SQL = f"""
+SELECT email, ranking, last_updated_time, log_offset, ts FROM ({_LAST_STATE_SQL})
+WHERE epoch_ms(ts) >= (SELECT epoch_ms(max(ts)) FROM contributor_messages) - 172800000
+"""
+
+CONTRIBUTOR_SEEN_REPORT_SQL = f"""
+SELECT key, log_offset,
+       'key ' || key || ' has been seen ' || CAST(row_number() OVER (PARTITION BY key ORDER BY log_offset) AS VARCHAR)
+       || ' times' AS line
+FROM ({DECODED_CONTRIBUTORS_SQL}) WHERE status = 'contributor' AND key IS NOT NULL
+"""

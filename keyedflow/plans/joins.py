@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.functions import lenient_int, wrapping_int_add
+from keyedflow.functions.numbers import ASCII_DIGITS, NON_ASCII_DIGITS
 from keyedflow.operators import windowed_join
 from keyedflow.sources import read_named, write_records
 
@@ -61,3 +62,53 @@ def join_left_eager(spark: SparkSession, root: str, within_ms: int = JOIN_WINDOW
 def join_outer_eager(spark: SparkSession, root: str, within_ms: int = JOIN_WINDOW_MS) -> DataFrame:
     left, right = _sides(spark, root)
     return labelled(windowed_join(left, right, within_ms, how="outer", emit="eager"))
+
+
+# Reference SQL (DuckDB dialect) over views named like the tables --------------------
+
+_PAIRS_SQL = """
+WITH l AS (SELECT key, log_offset AS lo, epoch_ms(ts) AS lms, value AS lv FROM left_records
+           WHERE key IS NOT NULL AND value IS NOT NULL),
+r AS (SELECT key, log_offset AS ro, epoch_ms(ts) AS rms, value AS rv FROM right_records
+      WHERE key IS NOT NULL AND value IS NOT NULL),
+p AS (SELECT l.key, lo, ro, lms, rms, lv, rv FROM l JOIN r ON l.key = r.key AND abs(lms - rms) <= 2000)
+"""
+
+_LABEL = "'Left=''' || coalesce(lv, 'null') || ''', Right=''' || coalesce(rv, 'null') || ''''"
+
+
+def _lenient(col: str) -> str:
+    digits = f"translate({col}, '{NON_ASCII_DIGITS}', '{ASCII_DIGITS}')"
+    return (
+        f"(CASE WHEN regexp_full_match({col}, '[+-]?\\p{{Nd}}+') "
+        f"THEN coalesce(TRY_CAST({digits} AS INTEGER), 0) ELSE 0 END)"
+    )
+
+
+JOIN_INNER_SUM_SQL = f"""{_PAIRS_SQL}
+SELECT key, lo AS left_offset, ro AS right_offset,
+       CAST(((CAST({_lenient('lv')} AS BIGINT) + {_lenient('rv')} + 2147483648) % 4294967296 + 4294967296)
+            % 4294967296 - 2147483648 AS INTEGER) AS value
+FROM p
+"""
+
+
+def _padded_sql(left_match: str, right_match: str | None) -> str:
+    sql = f"""{_PAIRS_SQL}
+SELECT key, lo AS left_offset, ro AS right_offset, {_LABEL} AS value FROM p
+UNION ALL
+SELECT key, lo, CAST(NULL AS BIGINT), 'Left=''' || lv || ''', Right=''null''' FROM l
+WHERE lo NOT IN (SELECT lo FROM p WHERE {left_match})
+"""
+    if right_match:
+        sql += f"""UNION ALL
+SELECT key, CAST(NULL AS BIGINT), ro, 'Left=''null'', Right=''' || rv || '''' FROM r
+WHERE ro NOT IN (SELECT ro FROM p WHERE {right_match})
+"""
+    return sql
+
+
+JOIN_LEFT_FINAL_SQL = _padded_sql("TRUE", None)
+JOIN_OUTER_FINAL_SQL = _padded_sql("TRUE", "TRUE")
+JOIN_LEFT_EAGER_SQL = _padded_sql("rms < lms", None)
+JOIN_OUTER_EAGER_SQL = _padded_sql("rms < lms", "lms <= rms")

@@ -180,3 +180,66 @@ def peek_audit_job(spark: SparkSession, root: str, out: str) -> None:
 def select_key_to_text_job(spark: SparkSession, root: str, out: str) -> None:
     write_records(select_key_to_text(spark, root), out)
 
+
+
+# Reference SQL (DuckDB dialect) over views named like the tables --------------------
+
+DISTINCT_NUMBERS_SQL = "SELECT DISTINCT log_offset, topic_partition, ts, key, value FROM number_records"
+COUNTED_NUMBERS_SQL = f"SELECT * FROM ({DISTINCT_NUMBERS_SQL}) WHERE key IS NOT NULL AND value IS NOT NULL"
+
+COUNT_PER_KEY_SQL = f"SELECT key, count(*) AS count FROM ({COUNTED_NUMBERS_SQL}) GROUP BY key"
+
+SUM_PER_KEY_SQL = f"""
+SELECT key, CAST(sum(value) AS BIGINT) AS total, count(*) AS n FROM ({COUNTED_NUMBERS_SQL}) GROUP BY key
+"""
+
+SUM_PER_KEY_UPDATES_SQL = f"""
+SELECT key, log_offset,
+       CAST(sum(value) OVER (PARTITION BY key ORDER BY log_offset
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total
+FROM ({COUNTED_NUMBERS_SQL})
+"""
+
+GROUP_BY_KEY_COUNT_TEXT_SQL = f"""
+SELECT key, log_offset, CAST(row_number() OVER (PARTITION BY key ORDER BY log_offset) AS VARCHAR) AS count_text
+FROM ({COUNTED_NUMBERS_SQL})
+"""
+
+SPLIT_BY_THRESHOLD_SQL = f"""
+SELECT CASE WHEN value > 5 THEN 'above' ELSE 'rest' END AS output, log_offset, key,
+       CAST(value AS BIGINT) AS value, ts
+FROM ({DISTINCT_NUMBERS_SQL})
+"""
+
+FLAT_MAP_FAN_OUT_SQL = f"""
+SELECT 'flat_map' AS output, log_offset, 0 AS position, key + 1 AS key, value + 2 AS value, ts FROM ({DISTINCT_NUMBERS_SQL})
+UNION ALL SELECT 'flat_map', log_offset, 1, key + 3, value + 4, ts FROM ({DISTINCT_NUMBERS_SQL})
+UNION ALL SELECT 'flat_map_values', log_offset, 0, key, value + 10, ts FROM ({DISTINCT_NUMBERS_SQL})
+UNION ALL SELECT 'flat_map_values', log_offset, 1, key, value + 20, ts FROM ({DISTINCT_NUMBERS_SQL})
+"""
+
+MAP_FAN_OUT_SQL = f"""
+SELECT 'map' AS output, log_offset, key + 1 AS key, value + 2 AS value, ts FROM ({DISTINCT_NUMBERS_SQL})
+UNION ALL SELECT 'map_values', log_offset, key, value + 10, ts FROM ({DISTINCT_NUMBERS_SQL})
+"""
+
+SELECT_KEY_TO_TEXT_SQL = f"SELECT log_offset, CAST(key AS VARCHAR) AS key, value, ts FROM ({DISTINCT_NUMBERS_SQL})"
+
+TRANSCODE_NUMBER_RECORDS_SQL = f"""
+SELECT log_offset,
+       unhex(right(lpad(printf('%X', CAST(key AS BIGINT) & 4294967295), 8, '0'), 8)) AS key_bytes,
+       unhex(right(lpad(printf('%X', CAST(value AS BIGINT) & 4294967295), 8, '0'), 8)) AS value_bytes,
+       key AS key_back, value AS value_back
+FROM ({DISTINCT_NUMBERS_SQL})
+"""
+
+FOR_EACH_LINES_SQL = f"""
+SELECT log_offset, 'Saw input value line ''' || coalesce(CAST(value AS VARCHAR), 'null') || '''' AS line
+FROM ({DISTINCT_NUMBERS_SQL})
+"""
+
+PEEK_AUDIT_SQL = f"""
+SELECT log_offset, key, value, ts,
+       'Saw input value line ''' || coalesce(CAST(value AS VARCHAR), 'null') || '''' AS line
+FROM ({DISTINCT_NUMBERS_SQL})
+"""

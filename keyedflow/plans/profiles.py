@@ -108,3 +108,50 @@ def region_totals_job(spark: SparkSession, root: str, out: str, *, span: int = D
     write_records(totals, f"{out}/totals")
     return spark.read.parquet(f"{out}/totals")
 
+
+
+# Reference SQL (DuckDB dialect) over views named like the tables --------------------
+
+PROFILE_LOG_SQL = """
+SELECT key AS "user", value AS region, log_offset, ts FROM profile_updates WHERE key IS NOT NULL
+"""
+
+# UTF-16 length: code points plus one more for every astral character.
+_UTF16_LEN = "(length(\"user\") + length(regexp_replace(\"user\", '[\\x{0}-\\x{FFFF}]', '', 'g')))"
+
+LATEST_PROFILES_SQL = f"""
+SELECT "user", region, log_offset, ts
+FROM (SELECT *, row_number() OVER (PARTITION BY "user" ORDER BY log_offset DESC) AS rn FROM ({PROFILE_LOG_SQL}))
+WHERE rn = 1 AND region IS NOT NULL
+"""
+
+COMPACT_PROFILE_LOG_SQL = f"""
+SELECT "user", region, log_offset, ts
+FROM (SELECT *, row_number() OVER (PARTITION BY "user" ORDER BY log_offset DESC) AS rn FROM ({PROFILE_LOG_SQL}))
+WHERE rn = 1 AND epoch_ms(ts) >= (SELECT epoch_ms(max(ts)) FROM profile_updates) - 172800000
+"""
+
+REGION_DELTAS_SQL = f"""
+WITH p AS (
+  SELECT *, lag(region) OVER (PARTITION BY "user" ORDER BY log_offset) AS prev,
+         row_number() OVER (PARTITION BY "user" ORDER BY log_offset) AS rn
+  FROM ({PROFILE_LOG_SQL}))
+SELECT log_offset, 0 AS step, "user", prev AS region, CAST(-{_UTF16_LEN} AS INTEGER) AS delta
+FROM p WHERE rn > 1 AND prev IS NOT NULL
+UNION ALL
+SELECT log_offset, 1 AS step, "user", region, CAST({_UTF16_LEN} AS INTEGER) AS delta FROM p WHERE region IS NOT NULL
+"""
+
+REGION_TOTALS_SQL = f"SELECT region, CAST(sum(delta) AS INTEGER) AS total FROM ({REGION_DELTAS_SQL}) GROUP BY region"
+
+REGION_MEMBER_COUNTS_SQL = f"""
+SELECT region, CAST(sum(CASE WHEN step = 0 THEN -1 ELSE 1 END) AS BIGINT) AS members
+FROM ({REGION_DELTAS_SQL}) GROUP BY region
+"""
+
+REGION_TOTAL_UPDATES_SQL = f"""
+SELECT log_offset, step, region,
+       CAST(sum(delta) OVER (PARTITION BY region ORDER BY log_offset, step
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS total
+FROM ({REGION_DELTAS_SQL})
+"""

@@ -62,3 +62,25 @@ def through_partitioned(spark: SparkSession, root: str, *, partition_of=None, sc
     path = scratch or scratch_path(spark, "through")
     back = through(recs, path, partition=pick(F.col("key"), F.col("value")))
     return back.select("log_offset", "key", "value", "out_partition", "ts")
+
+
+# Reference SQL (DuckDB dialect) over views named like the tables --------------------
+
+PASSTHROUGH_COPY_SQL = "SELECT log_offset, topic_partition, ts, key, value FROM text_lines"
+
+BRANCH_ODD_EVEN_SQL = """
+SELECT CASE WHEN starts_with(value, 'Odd') THEN 'odd' ELSE 'even' END AS branch, log_offset, key, value, ts
+FROM text_lines WHERE starts_with(value, 'Odd') OR starts_with(value, 'Even')
+"""
+
+LATE_TEXT_RECORDS_SQL = """
+SELECT log_offset, ts, stream_time, epoch_ms(stream_time) - epoch_ms(ts) AS lag_ms
+FROM (SELECT log_offset, ts,
+             max(ts) OVER (ORDER BY log_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stream_time
+      FROM text_lines)
+WHERE epoch_ms(stream_time) - epoch_ms(ts) > 86400000
+"""
+
+THROUGH_PARTITIONED_SQL = """
+SELECT log_offset, key, coalesce(value, 'null') || ' Through' AS value, 1 AS out_partition, ts FROM left_records
+"""

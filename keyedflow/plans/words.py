@@ -131,3 +131,74 @@ def word_count_materialized_job(spark: SparkSession, root: str, out: str, *, spa
     compact = compact_changelog(changelog, ["word"], ["count", "log_offset", "ts"], order="log_offset")
     write_records(compact, f"{out}/changelog")
     return spark.read.parquet(f"{out}/table")
+
+
+# Reference SQL (DuckDB dialect) over views named like the tables --------------------
+
+# Full Unicode lower-casing turns U+0130 into "i" plus U+0307; DuckDB's lower() maps it to
+# a bare "i", so the SQL below spells that one special case out before lower-casing.
+
+# Token occurrences of text_lines: lower-case, strip one trailing separator run, split.
+TEXT_TOKENS_SQL = r"""
+SELECT log_offset, ts, t.pos - 1 AS position, t.word
+FROM (
+  SELECT log_offset, ts,
+         regexp_split_to_array(regexp_replace(lower(replace(value, chr(304), 'i' || chr(775))), '\W+$', ''), '\W+') AS words
+  FROM text_lines
+  WHERE value = '' OR regexp_matches(lower(replace(value, chr(304), 'i' || chr(775))), '\w')
+) s, LATERAL (SELECT unnest(s.words) AS word, generate_subscripts(s.words, 1) AS pos) t
+"""
+
+WORD_COUNT_SQL = f"SELECT word, count(*) AS count FROM ({TEXT_TOKENS_SQL}) GROUP BY word"
+
+DOCUMENT_WORD_COUNT_SQL = r"""
+SELECT word, count(*) AS count
+FROM (SELECT unnest(regexp_split_to_array(regexp_replace(lower(replace(text, chr(304), 'i' || chr(775))), '\W+$', ''), '\W+')) AS word
+      FROM documents WHERE text = '' OR regexp_matches(lower(replace(text, chr(304), 'i' || chr(775))), '\w'))
+GROUP BY word
+"""
+
+WORD_COUNT_UPDATES_SQL = f"""
+SELECT word, log_offset, CAST(position AS INTEGER) AS position,
+       row_number() OVER (PARTITION BY word ORDER BY log_offset, position) AS count
+FROM ({TEXT_TOKENS_SQL})
+"""
+
+GROUP_BY_WORD_COUNT_TEXT_SQL = f"""
+SELECT word, log_offset, CAST(position AS INTEGER) AS position,
+       CAST(row_number() OVER (PARTITION BY word ORDER BY log_offset, position) AS VARCHAR) AS count_text
+FROM ({TEXT_TOKENS_SQL})
+"""
+
+
+def _window_sql(size_ms: int, slide_ms: int) -> str:
+    n = size_ms // slide_ms
+    return f"""
+SELECT word, make_timestamp(CAST(start_ms AS BIGINT) * 1000) AS window_start,
+       make_timestamp((CAST(start_ms AS BIGINT) + {size_ms}) * 1000) AS window_end, count(*) AS count
+FROM (SELECT word, (floor(epoch_ms(ts) / {slide_ms}) - k) * {slide_ms} AS start_ms
+      FROM ({TEXT_TOKENS_SQL}), range(0, {n}) r(k))
+GROUP BY ALL
+"""
+
+
+WORD_COUNT_TUMBLING_5S_SQL = _window_sql(5_000, 5_000)
+WORD_COUNT_TUMBLING_65S_SQL = _window_sql(65_000, 65_000)
+WORD_COUNT_HOPPING_60S_SQL = _window_sql(60_000, 5_000)
+
+WORD_COUNT_5S_GRACE_SQL = f"""
+WITH timed AS (
+  SELECT log_offset, ts, value,
+         max(ts) OVER (ORDER BY log_offset ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS st
+  FROM text_lines),
+kept AS (
+  SELECT log_offset, ts, value FROM timed
+  WHERE (floor(epoch_ms(ts) / 5000) + 1) * 5000 > epoch_ms(st) - {DEFAULT_GRACE_MS})
+SELECT word, make_timestamp(CAST(start_ms AS BIGINT) * 1000) AS window_start,
+       make_timestamp((CAST(start_ms AS BIGINT) + 5000) * 1000) AS window_end, count(*) AS count
+FROM (SELECT t.word, floor(epoch_ms(k.ts) / 5000) * 5000 AS start_ms
+      FROM kept k, LATERAL (SELECT unnest(regexp_split_to_array(
+          regexp_replace(lower(replace(k.value, chr(304), 'i' || chr(775))), '\\W+$', ''), '\\W+')) AS word) t
+      WHERE k.value = '' OR regexp_matches(lower(replace(k.value, chr(304), 'i' || chr(775))), '\\w'))
+GROUP BY ALL
+"""
