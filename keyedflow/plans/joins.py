@@ -112,3 +112,14 @@ JOIN_LEFT_FINAL_SQL = _padded_sql("TRUE", None)
 JOIN_OUTER_FINAL_SQL = _padded_sql("TRUE", "TRUE")
 JOIN_LEFT_EAGER_SQL = _padded_sql("rms < lms", None)
 JOIN_OUTER_EAGER_SQL = _padded_sql("rms < lms", "lms <= rms")
+
+# Inner join after dropping records more than a day behind their topic's stream time.
+JOIN_INNER_STREAM_SQL = JOIN_INNER_SUM_SQL.replace(
+    "FROM left_records", """FROM (SELECT * FROM (SELECT *, max(ts) OVER (ORDER BY log_offset
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS st FROM left_records)
+        WHERE st IS NULL OR epoch_ms(st) - epoch_ms(ts) <= 86400000)"""
+).replace(
+    "FROM right_records", """FROM (SELECT * FROM (SELECT *, max(ts) OVER (ORDER BY log_offset
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS st FROM right_records)
+        WHERE st IS NULL OR epoch_ms(st) - epoch_ms(ts) <= 86400000)"""
+)
