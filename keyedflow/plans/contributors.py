@@ -155,6 +155,32 @@ def rekey_transform(spark: SparkSession, root: str, *, span: int = DEFAULT_SPAN)
     )
 
 
+def recent_contributors_timer(
+    spark: SparkSession, root: str, *, every_ms: int = 1_000, within_ms: int = RECENT_MS, span: int = DEFAULT_SPAN
+) -> DataFrame:
+    """Replay of a timer that fires every ``every_ms`` of event time and re-emits each
+    contributor whose stored state was updated within ``within_ms`` before the tick.
+
+    A state written by record i is current from its arrival until the email's next
+    record; it is emitted at every tick in that span for which it is still recent.
+    Each state yields at most ``within_ms / every_ms + 1`` ticks, so the output grows
+    with the input, not with the length of the stream. Output: tick, email, ranking,
+    last_updated_time.
+    """
+    ranked = rank_by_state(_stateful_input(spark, root), span=span)
+    # Scanning in reverse arrival order turns "previous" into the email's next record.
+    rev = ranked.withColumn("rev_offset", -F.col("log_offset"))
+    nxt = keyed_scan(rev, ["email"], ["rev_offset"], previous=["ts"], span=span)
+    start = F.ceil(F.unix_millis("ts") / F.lit(every_ms)) * F.lit(every_ms)
+    recent_until = F.col("last_updated_time") + F.lit(within_ms)
+    superseded = F.when(F.col("has_prev"), F.unix_millis("prev_ts") - 1)
+    end = F.least(recent_until, F.coalesce(superseded, recent_until))
+    last_tick = F.floor(end / F.lit(every_ms)) * F.lit(every_ms)
+    ticks = F.when(last_tick >= start, F.sequence(start.cast("long"), last_tick.cast("long"), F.lit(every_ms).cast("long")))
+    fired = nxt.select("email", "ranking", "last_updated_time", F.explode(ticks).alias("tick_ms"))
+    return fired.select(F.timestamp_millis("tick_ms").alias("tick"), "email", "ranking", "last_updated_time")
+
+
 # Reference SQL (DuckDB dialect) over views named like the tables --------------------
 
 DECODED_CONTRIBUTORS_SQL = """
