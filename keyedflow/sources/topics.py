@@ -49,19 +49,27 @@ def read_topic_stream(
 ) -> DataFrame:
     """Streaming read of a parquet topic: every new file is a new slice of the log.
 
-    A path naming one ``.parquet`` file is streamed from its folder with a file-name
-    filter, because file streams watch folders.
+    A path naming a single file is streamed from its folder with a file-name filter,
+    because file streams watch folders.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stripped = path.rstrip("/")
-    if stripped.endswith(".parquet"):
+    if _is_file(spark, stripped):
         folder, _, name = stripped.rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder or "/")
     return reader.parquet(stripped)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, asked of the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def read_named_stream(spark: SparkSession, root: str, name: str, **kw) -> DataFrame:
     """Streaming read of table ``name`` from ``root`` with its declared schema."""
     return read_topic_stream(spark, table_path(root, name), TOPIC_SCHEMAS[name], **kw)
