@@ -79,6 +79,7 @@ def distinct_records(df: DataFrame) -> DataFrame:
     """Drop redelivered copies: rows sharing a ``log_offset`` are one record.
 
     Producer retries carry new offsets and stay. The shuffle is on ``log_offset``,
-    which is unique per record, so it never concentrates a hot key in one task.
+    which is unique per record, so it never concentrates a hot key in one task, and
+    it spreads a topic read as few large splits evenly before per-record decoding.
     """
     return df.dropDuplicates(["log_offset"])
