@@ -27,6 +27,8 @@ def window_counts(
     starting every ``slide_ms``. Windows are half-open ``[start, end)``. Output:
     keys, window_start, window_end, count.
     """
+    if slide_ms is not None and slide_ms < size_ms and size_ms % slide_ms == 0:
+        return _hopping_from_slots(df, keys, size_ms, slide_ms, ts=ts, out=out)
     size = f"{int(size_ms)} milliseconds"
     win = F.window(ts, size) if slide_ms is None else F.window(ts, size, f"{int(slide_ms)} milliseconds")
     return (
@@ -63,3 +65,25 @@ def drop_late(
     st = stream_time(df, ts=ts, order=order, inclusive=False, span=span)
     lag = F.unix_millis("stream_time") - F.unix_millis(ts)
     return st.where(F.col("stream_time").isNull() | (lag <= F.lit(int(lateness_ms)))).drop("stream_time")
+
+
+def _hopping_from_slots(
+    df: DataFrame, keys: Sequence[str], size_ms: int, slide_ms: int, *, ts: str, out: str
+) -> DataFrame:
+    """Hopping counts built from slot counts: count per key and ``slide_ms`` slot first
+    (map-side partial aggregation), then add each slot's count to the
+    ``size_ms / slide_ms`` windows that cover it. The fan-out multiplies slot counts,
+    not raw rows."""
+    per_window = size_ms // slide_ms
+    slot = (F.floor(F.unix_millis(ts) / F.lit(slide_ms)) * F.lit(slide_ms)).cast("long")
+    slots = df.groupBy(*keys, slot.alias("__slot")).agg(F.count(F.lit(1)).alias("__n"))
+    starts = F.sequence(
+        F.col("__slot") - F.lit((per_window - 1) * slide_ms), F.col("__slot"), F.lit(slide_ms).cast("long")
+    )
+    fanned = slots.select(*keys, "__n", F.explode(starts).alias("__start"))
+    return fanned.groupBy(*keys, "__start").agg(F.sum("__n").alias(out)).select(
+        *keys,
+        F.timestamp_millis("__start").alias("window_start"),
+        F.timestamp_millis(F.col("__start") + F.lit(size_ms)).alias("window_end"),
+        out,
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions import CONTRIBUTOR_FIELDS, decode_json_record, epoch_millis
 from keyedflow.operators import CHANGELOG_RETENTION_MS, DEFAULT_SPAN, keyed_scan, rank_by_state
-from keyedflow.sources import read_named, write_records, write_text_lines
+from keyedflow.sources import read_named, spread_thin_scan, write_records, write_text_lines
 
 # Window of "recently updated" contributors, in milliseconds.
 RECENT_MS = 11_000
@@ -23,7 +23,7 @@ _DECODED = ["log_offset", "key", "ts", "status", "email", "ranking", "last_updat
 
 def decoded_contributors(spark: SparkSession, root: str) -> DataFrame:
     """Every record with status 'contributor', 'tombstone' or 'rejected'."""
-    recs = read_named(spark, root, "contributor_messages")
+    recs = spread_thin_scan(read_named(spark, root, "contributor_messages"))
     return decode_json_record(recs, CONTRIBUTOR_FIELDS, record_status="contributor")
 
 
