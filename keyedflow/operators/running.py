@@ -6,8 +6,8 @@ sends a whole key to one task, and one key may hold a third of a topic. Here eve
 key is cut into ranges of ``log_offset`` ("spans"):
 
 1. a window per (key, span) numbers the rows and runs the sums inside the span;
-2. a small per-(key, span) summary, grouped on the partitioning the window already
-   produced, gives each span's totals, first row and last row;
+2. a small per-(key, span) summary, pre-aggregated map-side, gives each span's
+   totals, first row and last row;
 3. a window over that summary per key adds the totals of all earlier spans;
 4. a join on (key, span) attaches the prefix to every row.
 
@@ -64,20 +64,21 @@ def keyed_scan(
     local = [F.row_number().over(w).alias("__rn")]
     for out, src in sums.items():
         local.append(F.sum(src).over(upto).alias(f"__s_{out}"))
-    if first:
-        local.append(F.first(F.struct(*first)).over(upto).alias("__bf"))
     if previous:
         local.append(F.lag(F.struct(*previous)).over(w).alias("__lag"))
     x = d.select("*", *local)
 
-    summary_aggs = [F.max("__rn").alias("__n")]
-    for out in sums:
-        summary_aggs.append(F.max_by(f"__s_{out}", "__rn").alias(f"__bs_{out}"))
+    # The per-span summary is aggregated from the input itself (map-side partial
+    # aggregation), so only one shuffle moves full rows.
+    position = F.struct(*[F.col(c) for c in order])
+    summary_aggs = [F.count(F.lit(1)).alias("__n")]
+    for out, src in sums.items():
+        summary_aggs.append(F.sum(src).alias(f"__bs_{out}"))
     if first:
-        summary_aggs.append(F.min_by("__bf", "__rn").alias("__bf"))
+        summary_aggs.append(F.min_by(F.struct(*first), position).alias("__bf"))
     if previous:
-        summary_aggs.append(F.max_by(F.struct(*previous), "__rn").alias("__bl"))
-    summary = x.groupBy(*keys, _SPAN).agg(*summary_aggs)
+        summary_aggs.append(F.max_by(F.struct(*previous), position).alias("__bl"))
+    summary = d.groupBy(*keys, _SPAN).agg(*summary_aggs)
 
     pw = Window.partitionBy(*keys).orderBy(_SPAN)
     before = pw.rowsBetween(Window.unboundedPreceding, -1)
