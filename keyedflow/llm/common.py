@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,3 +37,31 @@ def bucket_count(df: DataFrame, column: str, bytes_per_bucket: int) -> int:
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` of a folder of Parquet tables."""
     return spark.read.parquet(f"{root}/{name}.parquet")
+
+
+def keyed_texts(batches: Iterator[pa.RecordBatch], at_most: int) -> Iterator[list[tuple[int, bytes]]]:
+    """(doc_id, text as UTF-8) of rows that have an id, by id, in groups of about ``at_most`` bytes.
+
+    A group ends with the text that fills it, so texts stay whole.
+    """
+    group, size = [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            data = (text.as_py() or "").encode()
+            if doc_id is not None and data:
+                group.append((doc_id, data))
+                size += len(data)
+            if size >= at_most:
+                yield sorted(group)
+                group, size = [], 0
+    if group:
+        yield sorted(group)
+
+
+def pack_docs(*columns: np.ndarray) -> bytes:
+    """Columns of a batch's documents as differences, which compress well."""
+    return np.stack([np.diff(c, prepend=0) for c in columns]).astype("<i8").tobytes()
+
+
+def unpack_docs(data: bytes, columns: int) -> np.ndarray:
+    return np.cumsum(np.frombuffer(data, "<i8").reshape(columns, -1), axis=1)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow.llm import packing, token_files
+from keyedflow.llm import packing, simhash, suffixes, token_files, windows
 from keyedflow.llm.common import table
 from keyedflow.session import scratch_path
 
@@ -33,3 +33,19 @@ def encoded_token_files(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack every document into sequences of at most 2048 tokens."""
     return packing.pack_documents(table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"), capacity=2048)
+
+
+def simhash_components(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate groups: 3-word shingles, fingerprints at most 2 bits apart."""
+    found = simhash.near_duplicates(table(spark, root, "documents"), shingle_words=3, max_bits=2)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without 20-word passages that occur earlier."""
+    return windows.remove_repeated_windows(table(spark, root, "documents"), width=20).drop("kept_text", "removed")
+
+
+def earlier_strings_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without 50-byte strings that earlier documents hold."""
+    return suffixes.remove_earlier_strings(table(spark, root, "documents"), width=50).drop("kept")
