@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow.llm import packing, simhash, suffixes, token_files, windows
+from keyedflow.llm import packing, quality, secret_scan, simhash, sketches, suffixes, token_files, windows
 from keyedflow.llm.common import table
 from keyedflow.session import scratch_path
 
@@ -48,4 +48,34 @@ def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
 
 def earlier_strings_removed(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without 50-byte strings that earlier documents hold."""
-    return suffixes.remove_earlier_strings(table(spark, root, "documents"), width=50).drop("kept")
+    return suffixes.remove_earlier_strings(table(spark, root, "documents"), width=50).drop("kept_text")
+
+
+def document_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, with their likeness."""
+    return sketches.sketch_documents(table(spark, root, "documents"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds secrets."""
+    return secret_scan.scan_secrets(table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.tiktoken"))
+
+
+def _held_out() -> Column:
+    """The quarter of documents whose labels serve to judge a model, not to fit it."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """A quality model of the labelled documents that are not held out."""
+    known = labels.where(~_held_out()).select("doc_id", "quality").where("quality in (0, 1)")
+    return quality.fit(docs.select("doc_id", "text").join(known, "doc_id"))
+
+
+def quality_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality; a quarter of the labels is held out from fitting."""
+    docs, held_out = table(spark, root, "documents"), _held_out()
+    model = quality_model(docs, table(spark, root, "labels"))
+    return docs.select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), quality.score(model)("text").alias("score"),
+    ).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))

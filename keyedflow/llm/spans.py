@@ -46,12 +46,15 @@ def span_rows(doc_id: np.ndarray, tag: np.ndarray, start: np.ndarray, end: np.nd
 
 
 def with_spans(docs: DataFrame, found: DataFrame, apply: Callable[[bytes, list | None], tuple],
-               fields: pa.Schema, schema: str) -> DataFrame:
+               fields: pa.Schema, schema: str, keep: list[str] | None = None) -> DataFrame:
     """Call ``apply(text as UTF-8, its spans)`` for every document; returns doc_id and ``fields``.
 
     Texts travel compressed. ``apply`` gets None for a document without spans, and an empty
-    text for a null one.
+    text for a null one. The columns of ``docs`` named in ``keep`` follow unchanged.
     """
+    rest = F.struct(F.lit(True).alias("row"), *(keep or []))
+    rows = docs.select("doc_id", "text", rest.alias("rest"))
+    rest_type = rows.schema["rest"].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=3).compress
@@ -59,7 +62,8 @@ def with_spans(docs: DataFrame, found: DataFrame, apply: Callable[[bytes, list |
             texts = [(t.as_py() or "").encode() for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([text_tag(t) for t in texts], pa.int64()),
-                pa.array([squeeze(t) for t in texts], pa.binary())], names=["doc_id", "tag", "packed"])
+                pa.array([squeeze(t) for t in texts], pa.binary()), batch.column(2)],
+                names=["doc_id", "tag", "packed", "rest"])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -67,10 +71,11 @@ def with_spans(docs: DataFrame, found: DataFrame, apply: Callable[[bytes, list |
             rows = [apply(unpack(p.as_py()), s.as_py()) for p, s in zip(batch.column(1), batch.column(2))]
             columns = list(zip(*rows)) or [[]] * len(fields)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, f.type) for c, f in zip(columns, fields))],
-                names=["doc_id", *fields.names])
+                [batch.column(0), *(pa.array(c, f.type) for c, f in zip(columns, fields)), batch.column(3)],
+                names=["doc_id", *fields.names, "rest"])
 
-    texts = docs.select("doc_id", "text").mapInArrow(pack, "doc_id long, tag long, packed binary")
+    texts = rows.mapInArrow(pack, f"doc_id long, tag long, packed binary, rest {rest_type}")
     gathered = found.groupBy("doc_id", "tag").agg(F.collect_list("spans").alias("spans"))
-    return texts.join(gathered, ["doc_id", "tag"], "left").select("doc_id", "packed", "spans").mapInArrow(
-        finish, f"doc_id long, {schema}")
+    done = texts.join(gathered, ["doc_id", "tag"], "left").select("doc_id", "packed", "spans", "rest").mapInArrow(
+        finish, f"doc_id long, {schema}, rest {rest_type}")
+    return done.select("doc_id", *fields.names, *(F.col("rest")[c].alias(c) for c in keep or []))

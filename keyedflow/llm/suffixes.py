@@ -28,8 +28,9 @@ from keyedflow.llm.common import bucket_count, keyed_texts, pack_docs, unpack_do
 from keyedflow.llm.spans import SPANS, covered, span_rows, text_tag, with_spans
 
 GRAM = 8
-BUCKET_BYTES = 6 << 20
-BATCH_BYTES = 24 << 20
+BUCKET_BYTES = 2 << 20
+BATCH_BYTES = 16 << 20
+BATCH_SUFFIXES = 1 << 18  # a suffix array is made of this many at least, where a bucket has them
 _CHUNK = 1 << 20
 _NAMES = ["bucket", "doc_id", "tag", "spans", "text", "places", "counts", "docs"]
 _SENT = "bucket long, doc_id long, tag long, spans array<int>, text binary, places binary, counts binary, docs binary"
@@ -159,8 +160,9 @@ def earlier_strings(docs: DataFrame, width: int) -> DataFrame:
             fresh = np.flatnonzero(~known)
             fresh = fresh[np.argsort(bucket[fresh], kind="stable")]
             groups = np.split(fresh, np.flatnonzero(np.diff(bucket[fresh])) + 1) if len(fresh) else []
-            table = pack(pack_docs(ids, tags, begin))
             for some in groups:
+                here = doc[some[np.concatenate([[True], np.diff(doc[some]) > 0])]]
+                table = pack(pack_docs(ids[here], tags[here], begin[here]))
                 stop = at[some] + count[some] + width - 1
                 text = b"".join([data[a:b] for a, b in zip(at[some].tolist(), stop.tolist())])
                 yield pa.RecordBatch.from_arrays([
@@ -189,22 +191,29 @@ def earlier_strings(docs: DataFrame, width: int) -> DataFrame:
         out = [known]
         if texts:
             joined = np.concatenate(hashes)
-            ranked = np.sort(joined)
-            twice = np.unique(ranked[1:][ranked[1:] == ranked[:-1]])
-            del joined, ranked
-            # A string whose hash occurs once has no match and stays out of the index.
-            chosen = []
-            for one in hashes:
-                near = np.minimum(np.searchsorted(twice, one), len(twice) - 1) if len(twice) else None
-                chosen.append(np.flatnonzero(twice[near] == one) if len(twice) else np.empty(0, "i8"))
+            joined.sort()
+            twice = joined[1:][joined[1:] == joined[:-1]]
+            del joined
+            # A string whose hash occurs once has no match and stays out of the index; the
+            # table lets through few others.
+            table = np.zeros(1 << 22, bool)
+            table[twice >> np.uint64(42)] = True
+            chosen = [np.flatnonzero(table[one >> np.uint64(42)]) for one in hashes]
             del hashes
             sizes = np.cumsum([0, *map(len, chosen)])
             family = SuffixFamily(int(sizes[-1]))
-            for text, place, some, low, high in zip(texts, places, chosen, sizes, sizes[1:]):
+            keys, owners, added = [], [], 0
+            for text, place, some, high in zip(texts, places, chosen, sizes[1:]):
                 strings = np.ndarray(len(text) - width + 1, f"S{width}", text, strides=(1,))
-                family.add(strings[place[0][some]], place[3][place[1][some]], np.arange(low, high))
+                keys.append(strings[place[0][some]])
+                owners.append(place[3][place[1][some]])
+                if high - added >= BATCH_SUFFIXES or high == sizes[-1]:
+                    family.add(np.concatenate(keys), np.concatenate(owners), np.arange(added, high))
+                    keys, owners, added = [], [], high
             for place, some, low, high in zip(places, chosen, sizes, sizes[1:]):
                 hit = some[family.matched[low:high]]
+                if not len(hit):
+                    continue
                 run = place[1][hit]
                 start = place[5][run] + place[2][hit]
                 new = np.ones(len(hit), bool)
@@ -218,27 +227,27 @@ def earlier_strings(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(send, _SENT).groupBy("bucket").applyInArrow(meet, SPANS)
 
 
-def remove_earlier_strings(docs: DataFrame, width: int = 50) -> DataFrame:
+def remove_earlier_strings(docs: DataFrame, width: int = 50, keep: list[str] | None = None) -> DataFrame:
     """Remove from every text the bytes covered by ``width``-byte strings of earlier documents.
 
-    Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept (the other bytes)
-    and kept_sha256. Earlier means a smaller doc_id; strings are judged on the input, not on
+    Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept_sha256 (of the
+    other bytes), kept_text (they as text) and the columns of ``docs`` named in ``keep``. Earlier means a smaller doc_id; strings are judged on the input, not on
     what is left, and never cross documents. Rows that share an id do not count as earlier than
     each other. Rows without an id neither lose bytes nor make others lose any. A null or empty
-    text has no bytes. Removal can cut a character in two: ``kept`` is binary for that reason.
+    text has no bytes. Where removal cuts a character in two, ``kept_text`` leaves out the rest of it.
     """
     if width < 2 * GRAM:
         raise ValueError(f"width must be at least {2 * GRAM} bytes")
     fields = pa.schema([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
-                        ("kept", pa.binary()), ("kept_sha256", pa.string())])
+                        ("kept_text", pa.string()), ("kept_sha256", pa.string())])
 
     def apply(data: bytes, spans: list | None) -> tuple:
         if not spans:
-            return len(data), 0, 0, data, hashlib.sha256(data).hexdigest()
+            return len(data), 0, 0, data.decode(), hashlib.sha256(data).hexdigest()
         gone = covered(spans, len(data))
         kept = np.frombuffer(data, "u1")[~gone].tobytes()
         runs = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
-        return len(data), int(gone.sum()), runs, kept, hashlib.sha256(kept).hexdigest()
+        return len(data), int(gone.sum()), runs, kept.decode(errors="ignore"), hashlib.sha256(kept).hexdigest()
 
     return with_spans(docs, earlier_strings(docs, width), apply, fields,
-                      "n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
+                      "n_bytes long, n_removed long, n_spans long, kept_text string, kept_sha256 string", keep)

@@ -24,8 +24,8 @@ from keyedflow.llm.spans import SPANS, covered, span_rows, text_tag, with_spans
 
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd multipliers of the two rolling hashes
 _SENT = "bucket long, doc_id long, tag long, spans array<int>, hashes binary, places binary, docs binary"
-BUCKET_BYTES = 16 << 20
-BATCH_BYTES = 24 << 20
+BUCKET_BYTES = 10 << 20
+BATCH_BYTES = 18 << 20
 
 
 def rolling_hash(words: np.ndarray, width: int, base: int) -> np.ndarray:
@@ -86,13 +86,15 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
                 continue
             ids, tags, sizes = np.array(ids, "i8"), np.array(tags, "i8"), np.array(sizes, "i8")
             words, begin = np.concatenate(values), np.cumsum(sizes) - sizes
+            del group, values
             inside = np.ones(len(words), bool)
             for back in range(1, width):
                 inside[begin + sizes - back] = False
             at = np.flatnonzero(inside)
-            doc = np.repeat(np.arange(len(ids)), sizes - width + 1)
+            doc = np.repeat(np.arange(len(ids), dtype="i4"), sizes - width + 1)
             hashes = rolling_hash(words, width, _BASES[0])[at]
-            bucket = (rolling_hash(words, width, _BASES[1])[at] >> np.uint64(32)) % np.uint64(buckets)
+            bucket = ((rolling_hash(words, width, _BASES[1])[at] >> np.uint64(32)) % np.uint64(buckets)).astype("u4")
+            del words, inside
             start = at - begin[doc]
             known = _repeats(hashes, ids[doc], start)
             columns = span_rows(ids[doc[known]], tags[doc[known]], start[known], start[known] + width)
@@ -111,6 +113,7 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
                 pa.array([hashes[g].tobytes() for g in groups], pa.binary()),
                 pa.array([pack(np.diff(at[g], prepend=0).astype("u4").tobytes()) for g in groups], pa.binary()),
                 pa.array([table] * len(groups), pa.binary())], names=_NAMES)
+            del hashes, bucket, at, doc, start, fresh, groups
 
     def meet(table: pa.Table) -> pa.Table:
         unpack, out = zstandard.ZstdDecompressor().decompress, []
