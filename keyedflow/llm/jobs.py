@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow.llm import packing, quality, secret_scan, simhash, sketches, suffixes, token_files, windows
+from keyedflow.llm import byte_bpe, neighbours, packing, quality, secret_scan, simhash, sketches, suffixes, token_files, windows
 from keyedflow.llm.common import table
 from keyedflow.session import scratch_path
 
@@ -79,3 +79,14 @@ def quality_classes(spark: SparkSession, root: str) -> DataFrame:
     return docs.select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), quality.score(model)("text").alias("score"),
     ).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vec_id."""
+    vectors = table(spark, root, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def bpe_round_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's ids and of the bytes that they decode to."""
+    return byte_bpe.encode_documents(table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.tiktoken")).drop("ids")

@@ -9,6 +9,7 @@ encoding the texts, with the same ids.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
@@ -25,27 +26,25 @@ def read_tokenizer(path: str) -> str:
 
 
 class PieceEncoder:
-    """Encodes texts as little-endian unsigned 32-bit ids; special tokens stay text.
+    """Encodes texts as little-endian unsigned 32-bit ids, word by word.
 
-    ``max_pieces`` bounds the memory of the piece cache, never which texts are encoded:
-    pieces beyond it are encoded whenever they occur.
+    ``split`` cuts a piece into the tokenizer's words and ``encode_word`` gives a word's ids.
+    ``max_pieces`` bounds the memory of the caches, never which texts are encoded: what does
+    not fit is encoded whenever it occurs.
     """
 
-    def __init__(self, tokenizer_json: str, max_pieces: int = 700_000):
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
-        self._model = self._tokenizer.model
-        self._split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+    def __init__(self, split: Callable[[str], list[str]], encode_word: Callable[[str], bytes], max_pieces: int = 700_000):
+        self._split, self._encode_word = split, encode_word
         self._pieces: dict[str, bytes | None] = {}
         self._words: dict[str, bytes] = {}
         self._max_pieces = max_pieces
 
     def _encode(self, text: str) -> bytes:
         out = []
-        for word, _ in self._split(text):
+        for word in self._split(text):
             ids = self._words.get(word)
             if ids is None:
-                ids = np.array([t.id for t in self._model.tokenize(word)], "<u4").tobytes()
+                ids = self._encode_word(word)
                 if len(self._words) < self._max_pieces:
                     self._words[word] = ids
             out.append(ids)
@@ -75,5 +74,12 @@ class PieceEncoder:
 
 @lru_cache(maxsize=1)
 def encoder(tokenizer_json: str) -> PieceEncoder:
-    """This worker's encoder; it outlives a task, so later tasks find its cache warm."""
-    return PieceEncoder(tokenizer_json)
+    """This worker's encoder for a tokenizers file; special tokens stay text.
+
+    It outlives a task, so later tasks find its caches warm.
+    """
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    split, model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
+    return PieceEncoder(
+        lambda text: [word for word, _ in split(text)],
+        lambda word: np.array([t.id for t in model.tokenize(word)], "<u4").tobytes())
