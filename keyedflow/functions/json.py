@@ -3,7 +3,8 @@
 A value decodes only when it is a single JSON object whose keys all belong to the
 declared field list and whose field values have the declared JSON types (or are JSON
 null, or missing). A NULL value or the JSON literal ``null`` is a tombstone. Anything
-else -- truncated text, unknown fields, wrong types, several documents -- is rejected
+else -- truncated text, invalid UTF-8, unknown fields, wrong types, numbers beyond a float
+field's range, text after the value -- is rejected
 rather than silently turned into a row of NULLs.
 
 Parsing uses Spark's variant type, so the work stays inside the JVM and whole-stage
@@ -53,8 +54,10 @@ _KIND_TYPES = {
     "number": _INTEGER_TYPES + ("FLOAT", "DOUBLE"),
 }
 
-# One object, optionally surrounded by blanks, with nothing after its closing brace.
-_SINGLE_OBJECT = r"^\s*\{[\s\S]*\}\s*\z"
+# A value is parsed inside a list that this mark ends: text after the value then breaks the
+# list or moves the mark.
+_END = "#end"
+_FLOAT_MAX = 3.4028234663852886e38
 
 
 def _kind_ok(type_name: Column, kind: str) -> Column:
@@ -74,7 +77,11 @@ def decode_json_record(
     """Add ``status`` (``record_status``, ``tombstone`` or ``rejected``), one typed column
     per field (NULL unless decoded) and ``raw`` (the value, for rejected rows only)."""
     text = F.col(value).cast("string")
-    parsed = df.withColumn("__json_text", text).withColumn("__json", F.try_parse_json("__json_text"))
+    listed = F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))))
+    parsed = df.withColumn("__json_text", text).withColumn("__list", listed).withColumn(
+        "__single", F.coalesce((F.try_variant_get("__list", "$[1]", "string") == _END)
+                               & F.variant_get("__list", "$[2]", "variant").isNull(), F.lit(False)),
+    ).withColumn("__json", F.when(F.col("__single"), F.variant_get("__list", "$[0]", "variant")))
     v = F.col("__json")
     top = F.schema_of_variant(v)
     allowed = F.array(*[F.lit(f.json_name) for f in fields])
@@ -82,14 +89,16 @@ def decode_json_record(
     valid = (
         v.isNotNull()
         & top.startswith("OBJECT<")
-        & F.col("__json_text").rlike(_SINGLE_OBJECT)
         & F.coalesce(keys_ok, F.lit(False))
     )
     for f in fields:
         member = F.variant_get(v, f"$.{f.json_name}", "variant")
         valid = valid & _kind_ok(F.schema_of_variant(member), f.kind)
+        if f.spark_type == "float":
+            size = F.abs(F.try_variant_get(v, f"$.{f.json_name}", "double"))
+            valid = valid & F.coalesce(size <= _FLOAT_MAX, F.lit(True))
     status = (
-        F.when(F.col(value).isNull() | (top == "VOID"), F.lit("tombstone"))
+        F.when(F.col(value).isNull() | (F.col("__single") & F.coalesce(top == "VOID", F.lit(True))), F.lit("tombstone"))
         .when(valid, F.lit(record_status))
         .otherwise(F.lit("rejected"))
     )

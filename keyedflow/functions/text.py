@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 # Runs of ASCII non-word characters (Java regex \W is ASCII-only by default).
 SEPARATOR_RUN = r"\W+"
-TRAILING_SEPARATORS = r"\W+\z"
+# The run is only tried from its start and never given back, so a long one costs one pass.
+TRAILING_SEPARATORS = r"(?<!\W)\W++\z"
 
 
 def tokens(value: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions import CONTRIBUTOR_FIELDS, decode_json_record, epoch_millis
 from keyedflow.operators import CHANGELOG_RETENTION_MS, DEFAULT_SPAN, keyed_scan, rank_by_state
-from keyedflow.sources import read_named, spread_thin_scan, write_records, write_text_lines
+from keyedflow.sources import read_named, write_records, write_text_lines
 
 # Window of "recently updated" contributors, in milliseconds.
 RECENT_MS = 11_000
@@ -23,7 +23,7 @@ _DECODED = ["log_offset", "key", "ts", "status", "email", "ranking", "last_updat
 
 def decoded_contributors(spark: SparkSession, root: str) -> DataFrame:
     """Every record with status 'contributor', 'tombstone' or 'rejected'."""
-    recs = spread_thin_scan(read_named(spark, root, "contributor_messages"))
+    recs = read_named(spark, root, "contributor_messages")
     return decode_json_record(recs, CONTRIBUTOR_FIELDS, record_status="contributor")
 
 
@@ -171,8 +171,11 @@ def recent_contributors_timer(
     # Scanning in reverse arrival order turns "previous" into the email's next record.
     rev = ranked.withColumn("rev_offset", -F.col("log_offset"))
     nxt = keyed_scan(rev, ["email"], ["rev_offset"], previous=["ts"], span=span)
-    start = F.ceil(F.unix_millis("ts") / F.lit(every_ms)) * F.lit(every_ms)
-    recent_until = F.col("last_updated_time") + F.lit(within_ms)
+    # Neither an update time ahead of the clock nor one before it stretches the ticks.
+    stream_end = read_named(spark, root, "contributor_messages").select(F.max(F.unix_millis("ts"))).scalar()
+    since = F.greatest(F.unix_millis("ts"), F.col("last_updated_time"))
+    start = F.ceil(since / F.lit(every_ms)) * F.lit(every_ms)
+    recent_until = F.least(F.col("last_updated_time") + F.lit(within_ms), stream_end)
     superseded = F.when(F.col("has_prev"), F.unix_millis("prev_ts") - 1)
     end = F.least(recent_until, F.coalesce(superseded, recent_until))
     last_tick = F.floor(end / F.lit(every_ms)) * F.lit(every_ms)

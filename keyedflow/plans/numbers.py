@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.functions import int_to_wire_bytes, saw_value_line, wire_bytes_to_int
+from keyedflow.functions.numbers import wrapping_int_add
 from keyedflow.operators import (
     DEFAULT_SPAN,
     count_by,
     keyed_scan,
     peek,
-    reduce_by_key,
     split_by,
     sum_by,
 )
@@ -59,10 +59,8 @@ def group_by_key_count_text(spark: SparkSession, root: str, *, span: int = DEFAU
 def reduce_named(spark: SparkSession, root: str) -> DataFrame:
     """Reduce per key seeded by the first value: the sum of a key's values, with
     the number of records folded."""
-    recs = _counted(spark, root).withColumn("v", F.col("value").cast("long"))
-    reduced = reduce_by_key(recs, ["key"], "v", "value")
-    n = count_by(recs, ["key"], "n")
-    return reduced.join(n, "key")
+    return _counted(spark, root).groupBy("key").agg(
+        F.sum(F.col("value").cast("long")).alias("value"), F.count("*").alias("n"))
 
 
 def split_by_threshold(spark: SparkSession, root: str, threshold: int = 5) -> DataFrame:
@@ -82,12 +80,12 @@ def flat_map_fan_out(spark: SparkSession, root: str) -> DataFrame:
         "__outs",
         F.array(
             F.struct(F.lit("flat_map").alias("output"), F.array(
-                F.struct((k + 1).alias("key"), (v + 2).alias("value")),
-                F.struct((k + 3).alias("key"), (v + 4).alias("value")),
+                F.struct(wrapping_int_add(k, F.lit(1)).alias("key"), wrapping_int_add(v, F.lit(2)).alias("value")),
+                F.struct(wrapping_int_add(k, F.lit(3)).alias("key"), wrapping_int_add(v, F.lit(4)).alias("value")),
             ).alias("items")),
             F.struct(F.lit("flat_map_values").alias("output"), F.array(
-                F.struct(k.alias("key"), (v + 10).alias("value")),
-                F.struct(k.alias("key"), (v + 20).alias("value")),
+                F.struct(k.alias("key"), wrapping_int_add(v, F.lit(10)).alias("value")),
+                F.struct(k.alias("key"), wrapping_int_add(v, F.lit(20)).alias("value")),
             ).alias("items")),
         ),
     )
@@ -107,8 +105,8 @@ def map_fan_out(spark: SparkSession, root: str) -> DataFrame:
     recs = number_records(spark, root)
     k, v = F.col("key"), F.col("value")
     outs = F.array(
-        F.struct(F.lit("map").alias("output"), (k + 1).alias("key"), (v + 2).alias("value")),
-        F.struct(F.lit("map_values").alias("output"), k.alias("key"), (v + 10).alias("value")),
+        F.struct(F.lit("map").alias("output"), wrapping_int_add(k, F.lit(1)).alias("key"), wrapping_int_add(v, F.lit(2)).alias("value")),
+        F.struct(F.lit("map_values").alias("output"), k.alias("key"), wrapping_int_add(v, F.lit(10)).alias("value")),
     )
     return recs.select("log_offset", "ts", F.inline(outs)).select("output", "log_offset", "key", "value", "ts")
 

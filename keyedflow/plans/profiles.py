@@ -35,15 +35,15 @@ def latest_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact_profile_log(
-    spark: SparkSession, root: str, *, as_of: Column | None = None, retention_ms: int = CHANGELOG_RETENTION_MS
+    spark: SparkSession, root: str, *, as_of: int | None = None, retention_ms: int = CHANGELOG_RETENTION_MS
 ) -> DataFrame:
     """Latest record per user (a tombstone included) if no older than 48 hours before
-    ``as_of`` (default: the highest ts in the input)."""
+    ``as_of``, in epoch milliseconds (default: the highest ts in the input)."""
     log = profile_changelog(spark, root)
-    if as_of is None:
-        as_of = read_named(spark, root, "profile_updates").select(F.max("ts")).scalar()
+    newest = read_named(spark, root, "profile_updates").select(F.max("ts"))
     return compact_changelog(
-        log, ["user"], ["region", "log_offset", "ts"], as_of=as_of, retention_ms=retention_ms
+        log, ["user"], ["region", "log_offset", "ts"], as_of=newest.scalar() if as_of is None else F.timestamp_millis(F.lit(as_of)),
+        retention_ms=retention_ms,
     ).select("user", "region", "log_offset", "ts")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keyedflow.functions import tokens
 from keyedflow.operators import DEFAULT_SPAN, compact_changelog, count_by, keyed_scan, window_counts
 from keyedflow.operators.running import stream_time
-from keyedflow.sources import read_named, spread_thin_scan, write_records
+from keyedflow.sources import read_named, write_records
 
 GRACE_WINDOW_MS = 5_000
 # Default grace of a windowed count: one day minus the window size.
@@ -22,8 +22,6 @@ DEFAULT_GRACE_MS = 24 * 3600 * 1000 - GRACE_WINDOW_MS
 
 def token_occurrences(lines: DataFrame, text: str = "value", keep: tuple[str, ...] = ("log_offset", "ts")) -> DataFrame:
     """One row per token occurrence: the kept columns, ``position`` (0-based) and ``word``."""
-    if not lines.isStreaming:
-        lines = spread_thin_scan(lines)
     return lines.select(*keep, F.posexplode(tokens(F.col(text))).alias("position", "word")).withColumn(
         "position", F.col("position").cast("int")
     )
@@ -48,7 +46,7 @@ def word_count_job(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 def document_word_count(spark: SparkSession, root: str) -> DataFrame:
     """The topic tokenizer over every document's text."""
-    docs = spread_thin_scan(read_named(spark, root, "documents").select("doc_id", "text"))
+    docs = read_named(spark, root, "documents").select("doc_id", "text")
     words = docs.select(F.explode(tokens(F.col("text"))).alias("word"))
     return count_by(words, ["word"], "count")
 
@@ -130,7 +128,9 @@ def word_count_materialized_job(spark: SparkSession, root: str, out: str, *, spa
     table = word_count(spark, root)
     write_records(table, f"{out}/table")
     changelog = word_count_changelog(spark, root, span=span)
-    compact = compact_changelog(changelog, ["word"], ["count", "log_offset", "ts"], order="log_offset")
+    # A word can occur more than once in a record; its last occurrence has the latest count.
+    placed = changelog.withColumn("place", F.struct("log_offset", "position"))
+    compact = compact_changelog(placed, ["word"], ["count", "log_offset", "ts"], order="place")
     write_records(compact, f"{out}/changelog")
     return spark.read.parquet(f"{out}/table")
 

@@ -8,7 +8,6 @@ from keyedflow.sources.topics import (
     read_topic_stream,
     read_named_stream,
     distinct_records,
-    spread_thin_scan,
 )
 from keyedflow.sources.sinks import (
     write_outputs,
@@ -29,7 +28,6 @@ __all__ = [
     "read_topic_stream",
     "read_named_stream",
     "distinct_records",
-    "spread_thin_scan",
     "write_outputs",
     "write_text_lines",
     "write_records",

@@ -83,13 +83,3 @@ def distinct_records(df: DataFrame) -> DataFrame:
     it spreads a topic read as few large splits evenly before per-record decoding.
     """
     return df.dropDuplicates(["log_offset"])
-
-
-def spread_thin_scan(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster before heavy per-record work when the scan has
-    fewer splits than the default parallelism (a topic stored as a few large
-    files); a scan that is already split finely enough is left as it is."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism)

@@ -17,8 +17,6 @@ from keyedflow.sources import append_batch, hash_bucket, read_named_stream
 from keyedflow.streaming import keyed_state
 from keyedflow.streaming.runner import locations, previous_batch, read_batches, run_until_processed
 
-# How long redelivered copies of a record are recognised after its event time.
-DEDUPE_HORIZON = "7 days"
 
 
 def _stateful_sink(df: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -100,17 +98,15 @@ def word_count_5s_stream_grace(spark: SparkSession, root: str, *, out: str | Non
 
 
 def sum_per_key_updates_stream(spark: SparkSession, root: str, *, out: str | None = None,
-                               checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-                               dedupe_horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    """Running 64-bit sum per key after every record. Redelivered copies are dropped
-    first (recognised for ``dedupe_horizon`` of event time); the total per key is kept
-    in the state store."""
+                               checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running 64-bit sum per key after every record. Each key's total and
+    last summed offset are kept in the state store; copies of summed records are skipped,
+    however late any record is."""
     out, checkpoint = locations(spark, "sum_per_key_updates_stream", out, checkpoint)
     recs = read_named_stream(spark, root, "number_records", max_files_per_trigger=max_files_per_trigger)
-    distinct = recs.withWatermark("ts", dedupe_horizon).dropDuplicatesWithinWatermark(["log_offset"])
-    kept = distinct.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select("key", "log_offset", "value")
+    kept = recs.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select("key", "log_offset", "value")
     updates = kept.groupBy("key").applyInPandasWithState(
-        keyed_state.running_sum, "key int, log_offset bigint, total bigint", "total bigint",
+        keyed_state.running_sum, "key int, log_offset bigint, total bigint", "total bigint, last_offset bigint",
         "append", GroupStateTimeout.NoTimeout,
     )
     return _stateful_sink(updates, out, checkpoint)
@@ -231,7 +227,7 @@ def _stream_join(spark: SparkSession, root: str, name: str, *, how: str, late_ms
         s = batch.sparkSession
         clock = {r["side"]: r["stream_time"] for r in
                  previous_batch(s, clock_path, batch_id, "side string, stream_time timestamp").collect()}
-        new = batch.where(F.col("key").isNotNull() & F.col("value").isNotNull()).persist()
+        new = batch
         if late_ms is not None:
             kept = []
             for side in ("L", "R"):
@@ -240,22 +236,27 @@ def _stream_join(spark: SparkSession, root: str, name: str, *, how: str, late_ms
                 lag = F.unix_millis("ts") - F.unix_millis(st)
                 kept.append(timed.where(st.isNull() | (lag >= -F.lit(late_ms))).drop("stream_time"))
             new = kept[0].unionByName(kept[1])
+        # Rows without a key or value have no partner, but they move their topic's clock.
+        new = new.where(F.col("key").isNotNull() & F.col("value").isNotNull()).persist()
         old = previous_batch(s, buffer_path, batch_id, _BUFFER)
         ln, rn = new.where("side = 'L'"), new.where("side = 'R'")
         lo, ro = old.where("side = 'L'"), old.where("side = 'R'")
         pairs = join_pairs(ln, rn.unionByName(ro), within_ms).unionByName(join_pairs(lo, rn, within_ms))
-        result = pairs.select("key", "left_offset", "right_offset", "left_value", "right_value")
+        right_first = F.col("right_ms") < F.col("left_ms")
+        result = pairs.select("key", "left_offset", "right_offset", "left_value", "right_value", right_first.alias("right_first"))
         if how in ("left", "outer"):
             early_r = pairs.where(F.col("right_ms") < F.col("left_ms")).select("left_offset")
             pads = ln.join(early_r, ln["log_offset"] == early_r["left_offset"], "left_anti").select(
                 "key", F.col("log_offset").alias("left_offset"), F.lit(None).cast("long").alias("right_offset"),
-                F.col("value").alias("left_value"), F.lit(None).cast("string").alias("right_value"))
+                F.col("value").alias("left_value"), F.lit(None).cast("string").alias("right_value"),
+                F.lit(None).cast("boolean").alias("right_first"))
             result = result.unionByName(pads)
         if how == "outer":
             early_l = pairs.where(F.col("left_ms") <= F.col("right_ms")).select("right_offset")
             pads = rn.join(early_l, rn["log_offset"] == early_l["right_offset"], "left_anti").select(
                 "key", F.lit(None).cast("long").alias("left_offset"), F.col("log_offset").alias("right_offset"),
-                F.lit(None).cast("string").alias("left_value"), F.col("value").alias("right_value"))
+                F.lit(None).cast("string").alias("left_value"), F.col("value").alias("right_value"),
+                F.lit(None).cast("boolean").alias("right_first"))
             result = result.unionByName(pads)
         append_batch(result, rows_path, batch_id)
         seen = batch.groupBy("side").agg(F.max("ts").alias("m"))
@@ -264,16 +265,23 @@ def _stream_join(spark: SparkSession, root: str, name: str, *, how: str, late_ms
             times = times.unionByName(s.createDataFrame([(side, t)], "side string, stream_time timestamp"))
         times = times.groupBy("side").agg(F.max("stream_time").alias("stream_time"))
         append_batch(times, clock_path, batch_id)
-        horizon = times.agg(F.max("stream_time").alias("h")).first()["h"]
-        buffer = old.unionByName(new.select("side", *cols))
-        if horizon is not None:
-            cutoff = F.timestamp_millis(F.lit(int(horizon.timestamp() * 1000) - retention_ms - within_ms))
-            buffer = buffer.where(F.col("ts") >= cutoff)
+        # A row waits for partners from the other topic, so that topic's clock decides when it goes.
+        other = times.select(F.when(F.col("side") == "L", "R").otherwise("L").alias("side"), F.unix_millis("stream_time").alias("other_ms"))
+        buffer = old.unionByName(new.select("side", *cols)).join(other, "side", "left").where(
+            F.col("other_ms").isNull() | (F.unix_millis("ts") >= F.col("other_ms") - retention_ms - within_ms)).select("side", *cols)
         append_batch(buffer, buffer_path, batch_id)
         new.unpersist()
 
     run_until_processed(both.writeStream.foreachBatch(step), checkpoint)
-    return read_batches(spark, rows_path).drop("batch_id")
+    rows = read_batches(spark, rows_path)
+    if how != "inner":
+        # A partner that precedes a padded row in event time may have arrived after it.
+        is_pad = F.col("right_first").isNull()
+        matched_left = rows.where("right_first").select(F.col("left_offset").alias("matched")).distinct()
+        matched_right = rows.where("not right_first").select(F.col("right_offset").alias("matched")).distinct()
+        rows = rows.join(matched_left, is_pad & (F.col("left_offset") == F.col("matched")), "left_anti").join(
+            matched_right, is_pad & (F.col("right_offset") == F.col("matched")), "left_anti")
+    return rows.drop("batch_id", "right_first")
 
 
 def join_inner_stream(spark: SparkSession, root: str, *, out: str | None = None, checkpoint: str | None = None,

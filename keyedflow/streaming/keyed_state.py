@@ -32,11 +32,18 @@ def running_count(key, batches, state) -> Iterator[pd.DataFrame]:
 
 
 def running_sum(key, batches, state) -> Iterator[pd.DataFrame]:
-    """64-bit running total of the key's values, continuing from the stored total."""
-    pdf = _rows(batches, ["log_offset"])
-    start = state.get[0] if state.exists else 0
+    """64-bit running total of the key's values, continuing from the stored total.
+
+    A topic arrives in offset order, so a record at or below the last summed offset is a
+    redelivered copy.
+    """
+    start, last = state.get if state.exists else (0, None)
+    pdf = _rows(batches, ["log_offset"]).drop_duplicates("log_offset")
+    pdf = pdf if last is None else pdf[pdf["log_offset"] > last]
+    if pdf.empty:
+        return
     totals = start + np.cumsum(pdf["value"].astype(np.int64).to_numpy())
-    state.update((int(totals[-1]),))
+    state.update((int(totals[-1]), int(pdf["log_offset"].iloc[-1])))
     yield pd.DataFrame({"key": pdf["key"].astype("int32"), "log_offset": pdf["log_offset"], "total": totals})
 
 

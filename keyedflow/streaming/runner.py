@@ -7,9 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from keyedflow.session import scratch_path
 
-# Longest time a job waits for its available input to be processed, in seconds.
-DEFAULT_TIMEOUT_S = 1800
-
 
 def locations(spark: SparkSession, name: str, out: str | None, checkpoint: str | None) -> tuple[str, str]:
     """Output and checkpoint folders; fresh ones under the shared folder if not given."""
@@ -17,16 +14,11 @@ def locations(spark: SparkSession, name: str, out: str | None, checkpoint: str |
     return out or f"{base}/out", checkpoint or f"{base}/checkpoint"
 
 
-def run_until_processed(writer: DataStreamWriter, checkpoint: str, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
+def run_until_processed(writer: DataStreamWriter, checkpoint: str) -> None:
     """Run a query over all input available now, then stop. A restart with the same
     checkpoint resumes after the last committed micro-batch."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
-    if query.exception() is not None:
-        raise query.exception()
+    query.awaitTermination()
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:

@@ -69,7 +69,7 @@ def test_wire_bytes_round_trip(spark):
 
 # Made-up rating values for the test, including malformed and tombstone forms.
 RATING_VALUES = [
-    ('{"fromEmail":"jarden@here.com","toEmail":"sacha@here.com","score":1.5}', "rating"),
+    ('{"fromEmail":"ann@example.com","toEmail":"bo@example.com","score":1.5}', "rating"),
     ('{ "score" : 2, "toEmail" : "s@x" }', "rating"),
     ('{"fromEmail":"\\u00e5se@x","toEmail":null}', "rating"),
     ("null", "tombstone"),
@@ -80,6 +80,14 @@ RATING_VALUES = [
     ('{"score":"1.5"}', "rejected"),
     ('{"fromEmail":"a@x"} trailing', "rejected"),
     ("[1, 2]", "rejected"),
+    ('{"fromEmail":"a@x"}{"fromEmail":"b@x"}', "rejected"),
+    ('{"fromEmail":"a@x"},{"fromEmail":"b@x"}', "rejected"),
+    ('{"fromEmail":"a@x"},"#end"', "rejected"),
+    ('{"fromEmail":"a@x"} junk }', "rejected"),
+    ("null junk", "rejected"),
+    ('{"score":1e300}', "rejected"),
+    ("", "rejected"),
+    (" null ", "tombstone"),
     ("{bad", "rejected"),
 ]
 
@@ -91,7 +99,7 @@ def test_decode_ratings(spark):
     )
     rows = decode_json_record(df, RATING_FIELDS, record_status="rating").orderBy("log_offset").collect()
     assert [r.status for r in rows] == [s for _, s in RATING_VALUES]
-    assert (rows[0].from_email, rows[0].to_email, rows[0].score) == ("jarden@here.com", "sacha@here.com", 1.5)
+    assert (rows[0].from_email, rows[0].to_email, rows[0].score) == ("ann@example.com", "bo@example.com", 1.5)
     assert rows[2].from_email == "åse@x"
     assert all(r.raw is None for r in rows if r.status != "rejected")
     assert all(r.raw is not None for r in rows if r.status == "rejected")
