@@ -24,8 +24,8 @@ from keyedflow.llm.spans import SPANS, covered, span_rows, text_tag, with_spans
 
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd multipliers of the two rolling hashes
 _SENT = "bucket long, doc_id long, tag long, spans array<int>, hashes binary, places binary, docs binary"
-BUCKET_BYTES = 10 << 20
-BATCH_BYTES = 18 << 20
+BUCKET_BYTES = 8 << 20
+BATCH_BYTES = 10 << 20
 
 
 def rolling_hash(words: np.ndarray, width: int, base: int) -> np.ndarray:
