@@ -45,7 +45,8 @@ def _mixed_grams(data: bytes | np.ndarray) -> np.ndarray:
     return grams
 
 
-def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
+def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` neighbouring values."""
     size = 1
     while 2 * size <= width:
         values = np.minimum(values[:-size], values[size:])
@@ -62,7 +63,7 @@ def text_runs(data: bytes, begin: np.ndarray, end: np.ndarray, width: int) -> tu
     for low in range(0, last, _CHUNK):
         high = min(low + _CHUNK, last)
         grams = _mixed_grams(data[low:high + width - 1])
-        value = _window_minimum((grams >> np.uint64(32)).astype("u4"), width - GRAM + 1)
+        value = window_minimum((grams >> np.uint64(32)).astype("u4"), width - GRAM + 1)
         new = np.ones(high - low, bool)
         new[1:] = value[1:] != value[:-1]
         for edge in (begin, end - width + 1):

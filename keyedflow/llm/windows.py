@@ -21,9 +21,11 @@ from pyspark.sql import DataFrame
 
 from keyedflow.llm.common import bucket_count, keyed_texts, pack_docs, unpack_docs
 from keyedflow.llm.spans import SPANS, covered, span_rows, text_tag, with_spans
+from keyedflow.llm.suffixes import window_minimum
 
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd multipliers of the two rolling hashes
 _SENT = "bucket long, doc_id long, tag long, spans array<int>, hashes binary, places binary, docs binary"
+GRAM_WORDS = 5
 BUCKET_BYTES = 8 << 20
 BATCH_BYTES = 10 << 20
 
@@ -51,6 +53,29 @@ def rolling_hash(words: np.ndarray, width: int, base: int) -> np.ndarray:
         size *= 2
 
 
+def _smallest_gram(words: np.ndarray, width: int) -> np.ndarray:
+    """The smallest hashed run of up to five words in every window.
+
+    Equal windows agree in it, and so do most neighbours: a repeated passage then lies in a
+    few buckets and not in as many as it has windows.
+    """
+    size = min(GRAM_WORDS, width)
+    grams = rolling_hash(words, size, _BASES[1])
+    grams ^= grams >> np.uint64(31)
+    grams *= np.uint64(0xD6E8FEB86659FD93)
+    least = window_minimum((grams >> np.uint64(32)).astype("u4"), width - size + 1).astype("u8")
+    return least * np.uint64(_BASES[0]) >> np.uint64(24)
+
+
+def _runs(ids: np.ndarray, tags: np.ndarray, start: np.ndarray, width: int) -> list[pa.Array]:
+    """Span columns of windows in order of place, neighbouring windows as one span."""
+    new = np.ones(len(start), bool)
+    new[1:] = (np.diff(start) != 1) | (ids[1:] != ids[:-1]) | (tags[1:] != tags[:-1])
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(start))[:len(first)] - 1
+    return span_rows(ids[first], tags[first], start[first], start[last] + width)
+
+
 def _repeats(hashes: np.ndarray, doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Which windows have an equal one that starts earlier, by doc_id and then place."""
     order = np.argsort(hashes)
@@ -93,11 +118,11 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
             at = np.flatnonzero(inside)
             doc = np.repeat(np.arange(len(ids), dtype="i4"), sizes - width + 1)
             hashes = rolling_hash(words, width, _BASES[0])[at]
-            bucket = ((rolling_hash(words, width, _BASES[1])[at] >> np.uint64(32)) % np.uint64(buckets)).astype("u4")
+            bucket = (_smallest_gram(words, width)[at] % buckets).astype("u4")
             del words, inside
             start = at - begin[doc]
             known = _repeats(hashes, ids[doc], start)
-            columns = span_rows(ids[doc[known]], tags[doc[known]], start[known], start[known] + width)
+            columns = _runs(ids[doc[known]], tags[doc[known]], start[known], width)
             n = len(columns[0])
             nothing = pa.nulls(n, pa.binary())
             yield pa.RecordBatch.from_arrays(
@@ -127,7 +152,7 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
         if parts:
             hashes, ids, tags, start = map(np.concatenate, zip(*parts))
             hit = _repeats(hashes, ids, start)
-            out = span_rows(ids[hit], tags[hit], start[hit], start[hit] + width)
+            out = _runs(ids[hit], tags[hit], start[hit], width)
             out = [pa.Table.from_arrays(out, names=["doc_id", "tag", "spans"])]
         return pa.concat_tables([known.select(["doc_id", "tag", "spans"]), *out], promote_options="permissive")
 
