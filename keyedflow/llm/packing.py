@@ -144,8 +144,8 @@ def _pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int) ->
         seen: dict[int, int] = defaultdict(int)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py()) + end
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(t.as_py() for t in batch.column(1))):
+                ids += end
                 total = len(ids) // 4
                 stop, piece = total % capacity or min(total, capacity), 0
                 start = 0

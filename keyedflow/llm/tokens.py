@@ -1,23 +1,27 @@
-"""Token ids of whole texts, with one tokenizer call per distinct word.
+"""Token ids of whole texts, with each distinct piece of text encoded once.
 
 A byte-level BPE tokenizer never joins characters across the start of a white-space run,
 so a text can be cut there and each piece encoded by itself. Pieces repeat a lot; every
-Python worker keeps the ids of those it has met, which is several times faster than
-encoding the texts, with the same ids.
+Python worker keeps the ids of those it has met. New pieces are encoded together in one
+string, whose ids are dealt back to the pieces by the bytes that each id stands for.
 """
 
 from __future__ import annotations
 
+import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# A cut is safe before white space that follows another character.
+# A cut is safe before a space that follows another character.
 _SAFE_CUT = re.compile(r"(?<=\S)(?= )")
+_SPACE_IN_RUN = re.compile(r"\s ")
+_GROUP_CHARS = 1 << 18  # characters whose pieces are held at a time
 
 
 def read_tokenizer(path: str) -> str:
@@ -25,61 +29,89 @@ def read_tokenizer(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
+def _pieces(text: str) -> list[str]:
+    """The pieces of ``text``, all but the first without the space that they begin with."""
+    if not _SPACE_IN_RUN.search(text):
+        return text.split(" ")
+    first, *rest = _SAFE_CUT.split(text)
+    return [first, *(piece[1:] for piece in rest)]
+
+
+def _groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    group, size = [], 0
+    for text in texts:
+        group.append(text or "")
+        size += len(group[-1])
+        if size >= _GROUP_CHARS:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 class PieceEncoder:
-    """Encodes texts as little-endian unsigned 32-bit ids, word by word.
+    """Encodes texts as little-endian unsigned 32-bit ids.
 
-    ``split`` cuts a piece into the tokenizer's words and ``encode_word`` gives a word's ids.
-    ``max_pieces`` bounds the memory of the caches, never which texts are encoded: what does
-    not fit is encoded whenever it occurs.
+    ``encode_strings`` encodes several strings, each by itself, and gives their ids one after
+    the other; ``id_bytes`` holds how many bytes each id stands for. ``max_pieces`` bounds the memory of the cache, never which
+    texts are encoded: what does not fit is encoded again where it occurs.
     """
 
-    def __init__(self, split: Callable[[str], list[str]], encode_word: Callable[[str], bytes], max_pieces: int = 700_000):
-        self._split, self._encode_word = split, encode_word
-        self._pieces: dict[str, bytes | None] = {}
-        self._words: dict[str, bytes] = {}
+    def __init__(self, encode_strings: Callable[[list[str]], np.ndarray], id_bytes: np.ndarray, max_pieces: int = 1_000_000):
+        self._encode_strings, self._id_bytes = encode_strings, id_bytes
+        self._known: dict[str, bytes] = {}
         self._max_pieces = max_pieces
 
-    def _encode(self, text: str) -> bytes:
-        out = []
-        for word in self._split(text):
-            ids = self._words.get(word)
-            if ids is None:
-                ids = self._encode_word(word)
-                if len(self._words) < self._max_pieces:
-                    self._words[word] = ids
-            out.append(ids)
-        return b"".join(out)
-
-    def _piece(self, piece: str) -> bytes | None:
-        """Ids of a space and ``piece``; None where the next space is no safe cut."""
-        ids = None if not piece or piece[-1].isspace() else self._encode(" " + piece)
-        if len(self._pieces) < self._max_pieces:
-            self._pieces[piece] = ids
-        return ids
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of the whole ``text``; a null is an empty text."""
-        if not text:
-            return b""
-        first, *rest = text.split(" ")
-        if not first or first[-1].isspace():
-            return b"".join(map(self._encode, _SAFE_CUT.split(text)))
-        found = list(map(self._pieces.get, rest))
-        if None in found:
-            found = [self._piece(p) if ids is None else ids for p, ids in zip(rest, found)]
-            if None in found:
-                return b"".join(map(self._encode, _SAFE_CUT.split(text)))
-        return self._encode(first) + b"".join(found)
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        """The ids of every whole text; a null is an empty text."""
+        return list(chain.from_iterable(map(self._encode_group, _groups(texts))))
+
+    def _encode_group(self, texts: list[str]) -> list[bytes]:
+        firsts, found, new, known = [], [], set(), self._known
+        for text in texts:
+            first, *pieces = _pieces(text)
+            ids = list(map(known.get, pieces))
+            missing = [at for at, one in enumerate(ids) if one is None] if None in ids else []
+            lacking = [pieces[at] for at in missing]
+            new.update(lacking)
+            firsts.append(first)
+            found.append((ids, missing, lacking))
+        # White space at a piece's end would run on into the next piece.
+        alone = [piece for piece in new if not piece or piece[-1].isspace()]
+        joined = list(new.difference(alone))
+        single = [*(f" {piece}" for piece in alone), *firsts]
+        ids = self._encode_strings(["".join([f" {piece}" for piece in joined]), *single])
+        ends = np.cumsum([*(len(piece.encode()) + 1 for piece in joined), *(len(text.encode()) for text in single)])
+        ends = 4 * np.searchsorted(np.cumsum(np.append(0, self._id_bytes[ids])), ends)
+        data, start, parts = ids.astype("<u4").tobytes(), 0, []
+        for end in ends.tolist():
+            parts.append(data[start:end])
+            start = end
+        fresh, out = dict(zip(joined + alone, parts)), []
+        for first, (ids, missing, pieces) in zip(parts[len(new):], found):
+            for at, piece in zip(missing, pieces):
+                ids[at] = fresh[piece]
+            out.append(first + b"".join(ids))
+        if len(known) < self._max_pieces:
+            known.update(fresh)
+        return out
 
 
 @lru_cache(maxsize=1)
 def encoder(tokenizer_json: str) -> PieceEncoder:
     """This worker's encoder for a tokenizers file; special tokens stay text.
 
-    It outlives a task, so later tasks find its caches warm.
+    It outlives a task, so later tasks find its cache warm.
     """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks fill the cores already
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    split, model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
-    return PieceEncoder(
-        lambda text: [word for word, _ in split(text)],
-        lambda word: np.array([t.id for t in model.tokenize(word)], "<u4").tobytes())
+    tokenizer.encode_special_tokens = True
+    vocabulary = tokenizer.get_vocab()
+    id_bytes = np.zeros(max(vocabulary.values()) + 1, "i8")
+    for token, at in vocabulary.items():
+        id_bytes[at] = len(token)  # a byte-level vocabulary writes every byte as one character
+
+    def encode_strings(texts: list[str]) -> np.ndarray:
+        return np.concatenate([np.array(e.ids, "i8") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    return PieceEncoder(encode_strings, id_bytes)
