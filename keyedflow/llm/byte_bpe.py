@@ -19,7 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from keyedflow.llm.tokens import PieceEncoder
+from keyedflow.llm.batch_encoder import BatchEncoder
 
 # How the vocabulary splits a text into words.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -43,7 +43,7 @@ class ByteBpe:
         for rank, word in self._pieces.items():
             id_bytes[rank] = len(word)
         split = regex.compile(SPLIT).findall
-        self.encode = PieceEncoder(lambda texts: self.fold([w.encode() for t in texts for w in split(t)]), id_bytes).encode
+        self.encode = BatchEncoder(lambda texts: self.fold([w.encode() for t in texts for w in split(t)]), id_bytes).encode
 
     def _union(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Ranks of the unions of neighbouring parts."""
