@@ -2,8 +2,10 @@
 
 Three patterns find credentials by their form. Beyond them, any run of key-like characters is
 tested for token efficiency: words and names take few tokens of a vocabulary made from real
-text, random strings take one for every two characters or so. Runs that are known digests,
-UUIDs, numbers, addresses or paths are not secrets and are excluded.
+text, random strings take one for every two characters or so. Dots, colons and at signs end a
+run, so each part of a web token or of ``user:key@host`` is tested by itself. Known digests,
+UUIDs, numbers, mail addresses, host names and paths are not secrets and are excluded; a key
+in one part of a path is still found.
 """
 
 from __future__ import annotations
@@ -29,7 +31,18 @@ KINDS = ("assign", "access", "hex", "random")
 # How the vocabularies of byte-level tokenizers split a text.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=@.:%-])[A-Za-z0-9+/_=-]{20,}(?![A-Za-z0-9+/_=@.:%-]*[@:%])")
+# Text without white space, quotes or brackets, long enough to hold a key.
+_CHUNK = re.compile(r"""[^\s"'`<>(){}\[\],;|]{20,}""")
+# What a chunk consists of: mail addresses, the host and path of a web address, and key-like
+# runs. What stands after "://" or a colon and before an at sign is a login, not an address.
+_PART = re.compile(r"""
+    (?<![A-Za-z0-9._%+=/:-]) (?:mailto:)? [A-Za-z0-9._%+=-]+ @ (?:[A-Za-z0-9-]+\.)+ [A-Za-z]{2,}
+    | :// (?= [^\s/@]* @ )
+    | (?: :// | @ (?= [a-z0-9-]+ \. ) ) [a-z0-9-]{1,63} (?: \. [a-z0-9-]{1,63} )* (?! [A-Za-z0-9+_=-] ) (?: : [0-9]+ )? (?P<path> / [^?\#]* )?
+    | (?P<run> [A-Za-z0-9+/_=-]{20,} )""", re.VERBOSE)
+_PIECE = re.compile(r"[A-Za-z0-9+_-]{20,}")  # of a path or an assignment
+_WORD = r"(?:(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]*|[0-9]+)"
+_PATH = re.compile(rf"/*{_WORD}(?:[_-]{_WORD})*(?:/+{_WORD}(?:[_-]{_WORD})*)+/*")
 _DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})", re.IGNORECASE)
 _UUID = re.compile(r"[0-9a-f]{8}-(?:[0-9a-f]{4}-){3}[0-9a-f]{12}", re.IGNORECASE)
 
@@ -52,15 +65,28 @@ def _is_random(text: str, encoding: tiktoken.Encoding, chars_per_token: float) -
     return len(text) / len(encoding.encode_ordinary(text)) < chars_per_token
 
 
+def _random_parts(text: str, encoding: tiktoken.Encoding, chars_per_token: float) -> Iterator[tuple[int, int]]:
+    """Places of key-like runs that read like random strings, or else of such pieces of them."""
+    for chunk in _CHUNK.finditer(text):
+        for part in _PART.finditer(text, *chunk.span()):
+            run = part["run"]
+            if run and not _PATH.fullmatch(run) and _is_random(run, encoding, chars_per_token):
+                yield part.span()
+            elif part["path"] or run and ("/" in run or "=" in run):
+                for piece in _PIECE.finditer(text, *part.span("run" if run else "path")):
+                    if _is_random(piece[0], encoding, chars_per_token):
+                        yield piece.span()
+
+
 def find_secrets(text: str, encoding: tiktoken.Encoding, chars_per_token: float) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret, by start and then kind; places count code points."""
     found = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
     taken = sorted(found)
-    for m in _CANDIDATE.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, b, _ in taken) and _is_random(m[0], encoding, chars_per_token):
-            found.append((m.start(), m.end(), "random"))
+    for start, end in _random_parts(text, encoding, chars_per_token):
+        if not any(a < end and start < b for a, b, _ in taken):
+            found.append((start, end, "random"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
