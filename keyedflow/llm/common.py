@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +58,39 @@ def keyed_texts(batches: Iterator[pa.RecordBatch], at_most: int) -> Iterator[lis
         yield sorted(group)
 
 
+def crowded_values(docs: DataFrame, count: Callable[[list[tuple[int, bytes]]], list[tuple[np.ndarray, np.ndarray]]],
+                   batch_bytes: int, most: int, total_bytes: int) -> list[np.ndarray]:
+    """The values that too many units of text carry for one bucket, for each of two ways to value them.
+
+    ``count`` returns (values, numbers of units) of a group of texts for either way. All values
+    of more than ``most`` units are found, and none of less than half as many: a group leaves out
+    those that are rare for its size, which over all groups (``total_bytes`` at most) add up to
+    no more than half of ``most``.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in keyed_texts(batches, batch_bytes):
+            least = sum(len(t) for _, t in group) * most / (2 * total_bytes)
+            for way, (values, sizes) in enumerate(count(group)):
+                value, place = np.unique(values, return_inverse=True)
+                units = np.bincount(place, sizes, len(value)).astype("i8")
+                many = units > least
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(many.sum(), way)), pa.array(value[many].astype("i8")), pa.array(units[many])],
+                    names=["way", "value", "units"])
+
+    counted = docs.select("doc_id", "text").mapInArrow(run, "way long, value long, units long")
+    found = counted.groupBy("way", "value").agg(F.sum("units").alias("units")).where(F.col("units") > most / 2).collect()
+    return [np.array(sorted(r["value"] for r in found if r["way"] == way), "u4") for way in (0, 1)]
+
+
+def among(values: np.ndarray, some: np.ndarray) -> np.ndarray:
+    """Which of ``values`` are in ``some``; quick where neighbours are mostly equal."""
+    if not len(some) or not len(values):
+        return np.zeros(len(values), bool)
+    first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+    return np.repeat(np.isin(values[first], some), np.diff(first, append=len(values)))
+
+
 def pack_docs(*columns: np.ndarray) -> bytes:
     """Columns of a batch's documents as differences, which compress well."""
     return np.stack([np.diff(c, prepend=0) for c in columns]).astype("<i8").tobytes()

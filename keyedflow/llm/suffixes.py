@@ -2,7 +2,9 @@
 
 The suffix space is dealt to buckets by content: a string of ``width`` bytes belongs to the
 bucket of its smallest hashed 8-byte piece, so equal strings meet wherever they stand.
-Neighbouring strings mostly share that piece and travel as one run of text.
+Neighbouring strings mostly share that piece and travel as one run of text. Strings are
+counted by piece first: those of a piece too common for one bucket are dealt by their smallest
+longer piece, and where that is too common as well, by a hash of the whole string.
 
 In its bucket, every incoming batch of runs gets a suffix array, ordered by the suffixes'
 first ``width`` bytes. The array is merge-scanned against the levels of a logarithmic family:
@@ -17,14 +19,14 @@ passage in a third of all documents reaches its bucket once per task.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from keyedflow.llm.common import bucket_count, keyed_texts, pack_docs, unpack_docs
+from keyedflow.llm.common import among, bucket_count, crowded_values, keyed_texts, pack_docs, unpack_docs
 from keyedflow.llm.spans import SPANS, covered, span_rows, text_tag, with_spans
 
 GRAM = 8
@@ -54,16 +56,39 @@ def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - width + size], values[width - size:]) if width > size else values
 
 
-def text_runs(data: bytes, begin: np.ndarray, end: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """(start, count, bucket value, content hash) of runs of strings with one smallest piece.
+def _string_hashes(grams: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` bytes at every place, from pieces that cover them."""
+    n, out = len(grams) - width + GRAM, None
+    for at in [*range(0, width - GRAM, GRAM), width - GRAM]:
+        part = grams[at:at + n]
+        out = part.copy() if out is None else out * np.uint64(0x9FB21C651E98DF25) + part
+    return out
+
+
+def _string_values(grams: np.ndarray, width: int, way: int) -> np.ndarray:
+    """A number for every string: of its smallest piece (0), smallest longer piece (1) or whole (2)."""
+    size = (GRAM, max(GRAM, width // 2), width)[way]
+    pieces = _string_hashes(grams, size) if way else grams
+    return window_minimum((pieces >> np.uint64(32)).astype("u4"), width - size + 1)
 
-    ``begin`` and ``end`` bound the documents in ``data``; no string crosses them.
+
+def text_runs(data: bytes, begin: np.ndarray, end: np.ndarray, width: int,
+              crowded: Sequence[np.ndarray] = (), way: int = 0) -> tuple[np.ndarray, ...]:
+    """(start, count, bucket value, content hash) of runs of strings with one bucket value.
+
+    ``begin`` and ``end`` bound the documents in ``data``; no string crosses them. Strings are
+    valued in the given way (see :func:`_string_values`), and those whose value is among the
+    ``crowded`` ones of that way in the next.
     """
     found, last = [], len(data) - width + 1
     for low in range(0, last, _CHUNK):
         high = min(low + _CHUNK, last)
         grams = _mixed_grams(data[low:high + width - 1])
-        value = window_minimum((grams >> np.uint64(32)).astype("u4"), width - GRAM + 1)
+        value = _string_values(grams, width, way)
+        for following, some in enumerate(crowded, way + 1):
+            many = among(value, some)
+            if many.any():
+                value = np.where(many, _string_values(grams, width, following), value)
         new = np.ones(high - low, bool)
         new[1:] = value[1:] != value[:-1]
         for edge in (begin, end - width + 1):
@@ -119,18 +144,32 @@ class SuffixFamily:
             self.levels.append(tuple(column[order] for column in merged))
 
 
-def _string_hashes(grams: np.ndarray, width: int) -> np.ndarray:
-    """A hash of the ``width`` bytes at every place, from pieces that cover them."""
-    n, out = len(grams) - width + GRAM, None
-    for at in [*range(0, width - GRAM, GRAM), width - GRAM]:
-        part = grams[at:at + n]
-        out = part.copy() if out is None else out * np.uint64(0x9FB21C651E98DF25) + part
-    return out
+def _joined(group: list[tuple[int, bytes]]) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The texts as one, and where each begins and ends."""
+    end = np.cumsum([len(t) for _, t in group])
+    return b"".join(t for _, t in group), np.concatenate([[0], end[:-1]]), end
 
 
-def earlier_strings(docs: DataFrame, width: int) -> DataFrame:
-    """Spans, in bytes, of every ``width``-byte string that also starts in an earlier document."""
+def crowded_pieces(docs: DataFrame, width: int, most: int, total_bytes: int) -> list[np.ndarray]:
+    """Values of the pieces, and of the longer ones, that are smallest in more than ``most`` strings."""
+    def count(group: list[tuple[int, bytes]]) -> list[tuple[np.ndarray, np.ndarray]]:
+        group, out = [(i, t) for i, t in group if len(t) >= width], []
+        for way in (0, 1) if group else ():
+            _, size, value, content = text_runs(*_joined(group), width, way=way)
+            _, first = np.unique(content, return_index=True)
+            out.append((value[first], size[first]))
+        return out
+
+    return crowded_values(docs, count, BATCH_BYTES, most, total_bytes)
+
+
+def earlier_strings(docs: DataFrame, width: int, most: int = BUCKET_BYTES) -> DataFrame:
+    """Spans, in bytes, of every ``width``-byte string that also starts in an earlier document.
+
+    Strings with one smallest piece share a bucket where they are not more than ``most``.
+    """
     buckets = bucket_count(docs, "text", BUCKET_BYTES)
+    crowded = crowded_pieces(docs, width, most, buckets * BUCKET_BYTES)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3).compress
@@ -140,10 +179,8 @@ def earlier_strings(docs: DataFrame, width: int) -> DataFrame:
                 continue
             ids = np.array([i for i, _ in group], "i8")
             tags = np.array([text_tag(t) for _, t in group], "i8")
-            end = np.cumsum([len(t) for _, t in group])
-            begin = np.concatenate([[0], end[:-1]])
-            data = b"".join(t for _, t in group)
-            at, count, value, content = text_runs(data, begin, end, width)
+            data, begin, end = _joined(group)
+            at, count, value, content = text_runs(data, begin, end, width, crowded)
             doc = np.searchsorted(begin, at, side="right") - 1
             order = np.argsort(content, kind="stable")  # documents stay in order within equal runs
             new = np.ones(len(order), bool)

@@ -1,7 +1,8 @@
 """Removal of passages that occur earlier in the corpus, by hashed word windows.
 
 Every window of ``width`` consecutive words gets a rolling (Rabin-Karp) hash, and Spark
-deals the hashes to buckets, where equal ones meet. All but the earliest occurrence of a
+deals the hashes to buckets, where equal ones meet. Windows that share a run of words too common
+for one bucket are counted first and spread by longer runs, or by the whole window. All but the earliest occurrence of a
 window are repeats; repeats that overlap or touch merge into maximal intervals.
 
 A task first settles repeats among its own documents and sends each window once, so a
@@ -11,7 +12,7 @@ passage in a third of all documents reaches its bucket once per task.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 
-from keyedflow.llm.common import bucket_count, keyed_texts, pack_docs, unpack_docs
+from keyedflow.llm.common import among, bucket_count, crowded_values, keyed_texts, pack_docs, unpack_docs
 from keyedflow.llm.spans import SPANS, covered, span_rows, text_tag, with_spans
 from keyedflow.llm.suffixes import window_minimum
 
@@ -53,18 +54,25 @@ def rolling_hash(words: np.ndarray, width: int, base: int) -> np.ndarray:
         size *= 2
 
 
-def _smallest_gram(words: np.ndarray, width: int) -> np.ndarray:
-    """The smallest hashed run of up to five words in every window.
+def window_values(words: np.ndarray, width: int, crowded: Sequence[np.ndarray] = (), way: int = 0) -> np.ndarray:
+    """A number for every window: of its smallest hashed run of up to five words.
 
     Equal windows agree in it, and so do most neighbours: a repeated passage then lies in a
-    few buckets and not in as many as it has windows.
+    few buckets and not in as many as it has windows. Windows whose number is among the first
+    of the ``crowded`` ones get that of a longer run (way 1), and if that is crowded too, of the
+    whole window (way 2).
     """
-    size = min(GRAM_WORDS, width)
+    short = min(GRAM_WORDS, width)
+    size = (short, max(short, width // 2), width)[way]
     grams = rolling_hash(words, size, _BASES[1])
-    grams ^= grams >> np.uint64(31)
+    grams = grams ^ grams >> np.uint64(31)
     grams *= np.uint64(0xD6E8FEB86659FD93)
-    least = window_minimum((grams >> np.uint64(32)).astype("u4"), width - size + 1).astype("u8")
-    return least * np.uint64(_BASES[0]) >> np.uint64(24)
+    value = window_minimum((grams >> np.uint64(32)).astype("u4"), width - size + 1)
+    for following, some in enumerate(crowded, way + 1):
+        many = among(value, some)
+        if many.any():
+            value = np.where(many, window_values(words, width, way=following), value)
+    return value
 
 
 def _runs(ids: np.ndarray, tags: np.ndarray, start: np.ndarray, width: int) -> list[pa.Array]:
@@ -92,34 +100,61 @@ def _repeats(hashes: np.ndarray, doc_id: np.ndarray, start: np.ndarray) -> np.nd
     return out
 
 
-def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
-    """Spans, in words, of every window that also starts earlier in the corpus."""
+def _hashed(group: list[tuple[int, bytes]], width: int) -> tuple[np.ndarray, ...] | None:
+    """(ids, tags, numbers of words, word hashes, places of windows) of the texts that have a window."""
+    digest = xxhash.xxh64_intdigest
+    ids, tags, sizes, values = [], [], [], []
+    for doc_id, data in group:
+        words = data.split()
+        if len(words) >= width:
+            ids.append(doc_id)
+            tags.append(text_tag(data))
+            sizes.append(len(words))
+            values.append(np.array([digest(w) for w in words], "u8"))
+    if not ids:
+        return None
+    sizes = np.array(sizes, "i8")
+    inside = np.ones(sizes.sum(), bool)
+    for back in range(1, width):
+        inside[np.cumsum(sizes) - back] = False
+    return np.array(ids, "i8"), np.array(tags, "i8"), sizes, np.concatenate(values), np.flatnonzero(inside)
+
+
+def crowded_runs(docs: DataFrame, width: int, most: int, total_bytes: int) -> list[np.ndarray]:
+    """Values of the runs of words, and of the longer ones, that are smallest in more than ``most`` windows."""
+    def count(group: list[tuple[int, bytes]]) -> list[tuple[np.ndarray, np.ndarray]]:
+        hashed = _hashed(group, width)
+        if not hashed:
+            return []
+        *_, words, at = hashed
+        _, first = np.unique(rolling_hash(words, width, _BASES[0])[at], return_index=True)
+        return [(window_values(words, width, way=way)[at[first]], np.ones(len(first))) for way in (0, 1)]
+
+    return crowded_values(docs, count, BATCH_BYTES, most, total_bytes)
+
+
+def repeated_windows(docs: DataFrame, width: int, most: int = BUCKET_BYTES // 8) -> DataFrame:
+    """Spans, in words, of every window that also starts earlier in the corpus.
+
+    Windows with one smallest run of words share a bucket where they are not more than ``most``.
+    """
     buckets = bucket_count(docs, "text", BUCKET_BYTES)
+    crowded = crowded_runs(docs, width, most, buckets * BUCKET_BYTES)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest, pack = xxhash.xxh64_intdigest, zstandard.ZstdCompressor(level=1).compress
+        pack = zstandard.ZstdCompressor(level=1).compress
         for group in keyed_texts(batches, BATCH_BYTES):
-            ids, tags, sizes, values = [], [], [], []
-            for doc_id, data in group:
-                words = data.split()
-                if len(words) >= width:
-                    ids.append(doc_id)
-                    tags.append(text_tag(data))
-                    sizes.append(len(words))
-                    values.append(np.array([digest(w) for w in words], "u8"))
-            if not ids:
+            hashed = _hashed(group, width)
+            if not hashed:
                 continue
-            ids, tags, sizes = np.array(ids, "i8"), np.array(tags, "i8"), np.array(sizes, "i8")
-            words, begin = np.concatenate(values), np.cumsum(sizes) - sizes
-            del group, values
-            inside = np.ones(len(words), bool)
-            for back in range(1, width):
-                inside[begin + sizes - back] = False
-            at = np.flatnonzero(inside)
+            ids, tags, sizes, words, at = hashed
+            begin = np.cumsum(sizes) - sizes
+            del group, hashed
             doc = np.repeat(np.arange(len(ids), dtype="i4"), sizes - width + 1)
             hashes = rolling_hash(words, width, _BASES[0])[at]
-            bucket = (_smallest_gram(words, width)[at] % buckets).astype("u4")
-            del words, inside
+            bucket = window_values(words, width, crowded)[at].astype("u8") * np.uint64(_BASES[0]) >> np.uint64(24)
+            bucket = (bucket % np.uint64(buckets)).astype("u4")
+            del words
             start = at - begin[doc]
             known = _repeats(hashes, ids[doc], start)
             columns = _runs(ids[doc[known]], tags[doc[known]], start[known], width)

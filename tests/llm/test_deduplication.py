@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -41,6 +42,22 @@ def test_strings_of_earlier_documents(spark):
     assert {r.bucket for r in found} == {1}
 
 
+def test_strings_with_a_common_piece_are_spread(spark):
+    """A phrase in every text, amid others: its strings must not all meet in one place."""
+    r = random.Random(1)
+    noise = lambda: "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=60))
+    texts = [noise() + " a phrase of more than thirty letters " + noise() for _ in range(2000)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:50])), "doc_id long, text string").repartition(3)
+    data, begin, end = suffixes._joined([(i, t.encode()) for i, t in enumerate(texts)])
+    largest = lambda runs: np.bincount(np.unique(runs[2], return_inverse=True)[1], runs[1]).max()
+    crowded = suffixes.crowded_pieces(docs, 50, 1000, len(data) * 2)
+    assert largest(suffixes.text_runs(data, begin, end, 50)) > 5000
+    assert largest(suffixes.text_runs(data, begin, end, 50, crowded)) <= 1000
+    spans = suffixes.earlier_strings(docs, 50, most=1000).collect()
+    gone = {(x.doc_id, p) for x in spans for a, b in zip(x.spans[::2], x.spans[1::2]) for p in range(a, b)}
+    assert gone == {(2000 + i, p) for i in range(50) for p in range(len(texts[i]))}
+
+
 @pytest.mark.parametrize("width", [20, 7])
 def test_repeated_word_windows(spark, width):
     docs = made_up_docs()
@@ -56,6 +73,22 @@ def test_repeated_word_windows(spark, width):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in found} == want
 
 
+def test_windows_with_common_words_are_spread(spark):
+    """A phrase in every text, amid others: its windows must not all meet in one place."""
+    r = random.Random(1)
+    noise = lambda: " ".join(str(r.random()) for _ in range(20))
+    texts = [noise() + " a phrase of more than eleven words that all of the texts hold " + noise() for _ in range(2000)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:50])), "doc_id long, text string").repartition(3)
+    *_, words, at = windows._hashed([(i, t.encode()) for i, t in enumerate(texts)], 20)
+    largest = lambda values: np.unique(values[at], return_counts=True)[1].max()
+    crowded = windows.crowded_runs(docs, 20, 500, 2 * sum(map(len, texts)))
+    assert largest(windows.window_values(words, 20)) > 1500
+    assert largest(windows.window_values(words, 20, crowded)) <= 500
+    spans = windows.repeated_windows(docs, 20, most=500).collect()
+    gone = {(x.doc_id, p) for x in spans for a, b in zip(x.spans[::2], x.spans[1::2]) for p in range(a, b)}
+    assert gone == {(2000 + i, p) for i in range(50) for p in range(len(texts[i].split()))}
+
+
 def slow_simhash(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not words:
