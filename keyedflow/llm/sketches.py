@@ -1,8 +1,9 @@
 """Document fingerprints: threshold-scaled sketches of word shingles.
 
-A sketch keeps every shingle hash below a fixed fraction of the hash range. Unlike a sketch
+A sketch keeps every shingle hash below a fixed fraction of the hash range, and the smallest
+few in any case, so that short texts can be told apart. Unlike a sketch
 of fixed size it grows with the text, so the sketches of a short and a very long document
-can be compared, and those of parts merge by union. Everything here is built from Spark SQL
+can be compared, and those of parts merge: the same rule applied to their union. Everything here is built from Spark SQL
 functions.
 """
 
@@ -14,34 +15,45 @@ from pyspark.sql import functions as F
 from keyedflow.llm.common import bucket_count
 
 BUCKET_BYTES = 8 << 20
+LEAST = 16  # hashes that a sketch keeps whatever their size, if the text has as many
+
+
+def _limit(one_in: int) -> int:
+    return -(1 << 63) + (1 << 64) // one_in
 
 
 def with_sketch(df: DataFrame, text: str, sketch: str, shingle_words: int = 5, one_in: int = 8) -> DataFrame:
     """Add ``sketch``: the distinct shingle hashes of ``text`` below 1/``one_in`` of the range, in order.
 
-    A text with fewer words than a shingle is one shingle; one without words has an empty
-    sketch, as has a short text none of whose hashes falls below the threshold.
+    Where these are fewer than ``LEAST``, the sketch has the ``LEAST`` smallest hashes. A text with
+    fewer words than a shingle is one shingle; only one without words has an empty sketch.
     """
-    words, hashes = f"{sketch}_words", f"{sketch}_hashes"
-    limit = -(1 << 63) + (1 << 64) // one_in
+    words, hashes, low = f"{sketch}_words", f"{sketch}_hashes", f"{sketch}_low"
     split = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
     shingle = lambda first, at: F.xxhash64(first, *(F.get(words, at + i) for i in range(1, shingle_words)))
     return (
         df.withColumn(words, F.transform(split, lambda w: F.xxhash64(w)))
         .withColumn(hashes, F.transform(F.slice(words, 1, F.greatest(F.size(words) - shingle_words + 1, F.lit(1))), shingle))
-        .withColumn(sketch, F.array_sort(F.array_distinct(F.filter(hashes, lambda h: h < F.lit(limit)))))
-        .drop(words, hashes)
+        .withColumn(low, F.array_sort(F.array_distinct(F.filter(hashes, lambda h: h < F.lit(_limit(one_in))))))
+        .withColumn(sketch, F.when(F.size(low) >= LEAST, F.col(low)).otherwise(
+            F.slice(F.array_sort(F.array_distinct(hashes)), 1, LEAST)))
+        .drop(words, hashes, low)
     )
 
 
-def containment(a: str, b: str) -> Column:
+def containment(a: str, b: str, one_in: int = 8) -> Column:
     """Estimated share of the smaller text's shingles that the other text holds, from 0 to 1.
 
-    Two empty sketches tell nothing apart and count as alike; one empty sketch as unlike.
+    Only the part of the hash range that both sketches cover counts: a sketch of fewer than
+    ``LEAST`` hashes has all of its text. Two texts without words count as alike; texts of which
+    one has no hash in that part count as unlike.
     """
-    least = F.least(F.size(a), F.size(b))
+    reach = lambda s: F.when(F.size(s) < LEAST, F.lit((1 << 63) - 1)).otherwise(
+        F.greatest(F.lit(_limit(one_in) - 1), F.get(s, F.size(s) - 1)))
+    both = F.least(reach(a), reach(b))
+    least = F.least(*(F.size(F.filter(s, lambda h: h <= both)) for s in (a, b)))
     return F.when(least > 0, F.size(F.array_intersect(a, b)) / least).otherwise(
-        F.when(F.size(a) == F.size(b), 1.0).otherwise(0.0))
+        F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(0.0))
 
 
 def fingerprint(sketch: str) -> Column:
@@ -93,4 +105,4 @@ def sketch_documents(docs: DataFrame, shingle_words: int = 5, one_in: int = 8) -
     return with_sketch(edited, "edited", "edited_sketch", shingle_words, one_in).select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), fingerprint("sketch").alias("fingerprint"),
         fingerprint("edited_sketch").alias("edited_fingerprint"),
-        containment("sketch", "edited_sketch").alias("near_edited"), containment("sketch", "next_sketch").alias("near_next"))
+        containment("sketch", "edited_sketch", one_in).alias("near_edited"), containment("sketch", "next_sketch", one_in).alias("near_next"))
