@@ -42,6 +42,21 @@ def test_strings_of_earlier_documents(spark):
     assert {r.bucket for r in found} == {1}
 
 
+def test_suffix_family_with_several_levels():
+    r = np.random.default_rng(4)
+    sizes = [1600, 500, 150, 40, 700, 10]
+    keys, docs = r.integers(0, 2500, sum(sizes)).astype("S8"), r.integers(0, 300, sum(sizes))
+    family, at, most = suffixes.SuffixFamily(len(keys)), 0, 0
+    for size in sizes:
+        refs = np.arange(at, at + size)
+        family.add(keys[refs], docs[refs], refs)
+        at, most = at + size, max(most, len(family.levels))
+    first = {}
+    for key, doc in zip(keys, docs):
+        first[key] = min(doc, first.get(key, doc))
+    assert most >= 3 and family.matched.tolist() == [doc > first[key] for key, doc in zip(keys, docs)]
+
+
 def test_strings_with_a_common_piece_are_spread(spark):
     """A phrase in every text, amid others: its strings must not all meet in one place."""
     r = random.Random(1)
