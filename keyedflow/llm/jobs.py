@@ -12,7 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow.llm import byte_bpe, neighbours, packing, quality, secret_scan, simhash, sketches, suffixes, token_files, windows
+from keyedflow.llm import (
+    byte_bpe, context_tree, filter_audit, neighbours, packing, quality, resampling, secret_scan, simhash, sketches,
+    suffixes, token_files, windows,
+)
 from keyedflow.llm.common import table
 from keyedflow.session import scratch_path
 
@@ -90,3 +93,20 @@ def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def bpe_round_trips(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's ids and of the bytes that they decode to."""
     return byte_bpe.encode_documents(table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.tiktoken")).drop("ids")
+
+
+def filter_order_counts(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each language, in all 120 orders."""
+    facts = filter_audit.text_facts(table(spark, root, "documents"), table(spark, root, "labels"))
+    return filter_audit.audit_orders(facts, filter_audit.TEXT_FILTERS)
+
+
+def context_tree_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability under a byte model; a seventh of them is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return context_tree.score_texts(table(spark, root, "documents"), held_out)
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn for their likeness to the texts of ``benchmark``."""
+    return resampling.resample(table(spark, root, "documents"), table(spark, root, "benchmark"))
