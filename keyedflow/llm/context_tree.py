@@ -7,11 +7,13 @@ texts and predicts with the Krichevsky-Trofimov estimate. Context-tree weighting
 estimates of all depths, each node weighing its own against what the longer contexts below
 it achieved, so frequent contexts are used at full length and rare ones fall back.
 
-The counts grow with the corpus and are never gathered in one place. Each group of texts
-sends its distinct byte strings once, Spark adds them up, and the tree is solved separately
-below every pair of last bytes. Only the two top levels, at most 65,280 nodes however large
-the corpus, pass through the driver. The probabilities then go back to the groups that hold
-the byte strings.
+The counts grow with the corpus and are never gathered in one place:
+
+1. Each group of texts sends every distinct byte string and word that it holds once, with its
+   training count, as packed keys in a bounded number of buckets.
+2. Spark adds up the counts, and the trees below each pair of last bytes are solved by themselves.
+   Only the two top levels, at most 65,280 nodes however large the corpus, pass the driver.
+3. Each bucket answers its groups, in the order in which they asked, and the groups score texts.
 
 Word counts for a simple baseline (add-one smoothed single words) travel the same way.
 """
@@ -32,19 +34,20 @@ from pyspark.sql import functions as F
 from keyedflow.llm.byte_runs import byte_class, runs
 from keyedflow.llm.common import stored
 
-DEPTH = 5  # bytes of the longest context; with the next byte they fit a 64-bit key
+DEPTH = 5  # bytes of the longest context
 EDGE = 0xFF  # stands before and after every text; UTF-8 has no such byte
-BATCH_BYTES = 16 << 20
-BUCKET_KEYS = 1 << 18  # distinct byte strings solved together
+GROUP_BYTES = 12 << 20  # text that is scored together
+SOLVE_KEYS = 1 << 18  # distinct byte strings whose contexts are solved together
+BUCKET_BYTES = 2 << 20  # text behind one bucket, until there are MOST_BUCKETS
+MOST_BUCKETS = 1024  # beyond, every bucket is cut into slices of groups
+SLICE_BYTES = 64 << 20
 
 _WORD = byte_class(rb"[^\x20\x09-\x0D]")
-_END_KEY = 0  # the key of the token that ends every text
+_END_KEY = -1  # the key of the token that ends every text; other words have lower keys, byte strings higher
 _LOG2 = math.log(2)
 
-# Rows of a group of texts: the texts themselves, their distinct byte strings and their distinct words.
-TEXT, BYTES, WORD = 0, 1, 2
 GROUPED = pa.schema([
-    ("batch", pa.int64()), ("kind", pa.int32()), ("key", pa.int64()), ("n", pa.int64()),
+    ("batch", pa.int64()), ("bucket", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()),
     ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("text", pa.binary())])
 
 
@@ -69,10 +72,9 @@ def byte_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     contexts together. The second array holds where each text's keys begin.
     """
     edge = bytes([EDGE])
-    flat = np.frombuffer(b"".join([edge * DEPTH + t + edge for t in texts]), "u1")
-    keys = flat[DEPTH:].astype("i8")
-    for back in range(1, DEPTH + 1):
-        keys |= flat[DEPTH - back:len(flat) - back].astype("i8") << (8 * (DEPTH + 1 - back))
+    flat = b"".join([*(edge * DEPTH + t + edge for t in texts), bytes(8)])
+    window = np.ndarray(len(flat) - 8 - DEPTH, "<u8", flat, strides=(1,))  # eight bytes from every place
+    keys = ((window & ((1 << 8 * DEPTH) - 1)) << 8 | window >> 8 * DEPTH & 0xFF).view("i8")
     starts = np.cumsum([0, *(len(t) + 1 + DEPTH for t in texts)])[:-1]
     inside = np.ones(len(keys), bool)
     for back in range(DEPTH):  # keys that would end in the padding of the next text
@@ -177,73 +179,122 @@ def _solver(top: _Top) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-def _words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All words of the texts, and the number of each one's text."""
-    words, _, _, place = runs(texts, _WORD)
-    return words.dictionary_encode(), place
+def _buckets(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return (keys ^ keys >> 13 ^ keys >> 29) % buckets
+
+
+def _bucket_column(key: Column, buckets: int) -> Column:
+    mixed = key.bitwiseXOR(F.shiftright(key, 13)).bitwiseXOR(F.shiftright(key, 29))
+    return F.pmod(mixed, F.lit(buckets)).cast("int")
+
+
+class _Group:
+    """Texts with the keys of their byte strings and words, and all distinct keys in order."""
 
+    def __init__(self, texts: list[bytes]):
+        self.size = len(texts)
+        self.keys, self.starts = byte_strings(texts)
+        words, _, _, self.text_of_word = runs(texts, _WORD)
+        words = words.dictionary_encode()
+        low = 1 << 63
+        known = np.fromiter((xxhash.xxh3_64_intdigest(w) | low for w in words.dictionary.to_pylist()), "u8", len(words.dictionary))
+        self.words = np.minimum(known.view("i8"), _END_KEY - 1)[words.indices.to_numpy()]
+        self.asked = np.concatenate([np.unique(np.append(self.words, _END_KEY)), np.unique(self.keys)])
 
-def _word_keys(words: pa.DictionaryArray) -> np.ndarray:
-    return np.fromiter((xxhash.xxh3_64_intdigest(w) | 1 for w in words.dictionary.to_pylist()), "u8",
-                       len(words.dictionary)).view("i8")
+    def training_counts(self, learn: np.ndarray) -> np.ndarray:
+        """How often each distinct key occurs in the texts that ``learn`` marks."""
+        counts = np.zeros(len(self.asked), "<u4")
+        of_key = np.repeat(learn, np.diff(self.starts, append=len(self.keys)))
+        ends = np.full(learn.sum(), _END_KEY)
+        for found in (self.keys[of_key], self.words[learn[self.text_of_word]], ends):
+            known, n = np.unique(found, return_counts=True)
+            counts[np.searchsorted(self.asked, known)] = n
+        return counts
 
+    def by_bucket(self, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+        """The order in which the distinct keys are sent, and the bucket of each."""
+        bucket = _buckets(self.asked, buckets)
+        order = np.argsort(bucket, kind="stable")
+        return order, bucket[order]
 
-def _group_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts in groups, each followed by its distinct byte strings and words with their training counts."""
-    group, size, number = [], 0, TaskContext.get().partitionId() << 32
 
-    def rows(kind: int, length: int, **columns) -> pa.RecordBatch:
-        columns |= {"batch": np.full(length, number), "kind": np.full(length, kind)}
+def _group_texts(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Texts in groups, each followed by a row of keys for every bucket that it asks."""
+
+    def rows(number: int, length: int, **columns) -> pa.RecordBatch:
+        columns["batch"] = np.full(length, number)
         return pa.RecordBatch.from_arrays(
             [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(length, f.type) for f in GROUPED],
             schema=GROUPED)
 
-    def flush() -> Iterator[pa.RecordBatch]:
-        ids, held_out, texts = zip(*group)
+    def flush(number: int, ids: list, held_out: list[bool], texts: list[bytes]) -> Iterator[pa.RecordBatch]:
         for at in range(0, len(texts), 1000):
             part = slice(at, at + 1000)
-            yield rows(TEXT, len(texts[part]), doc_id=ids[part], held_out=held_out[part], text=texts[part])
-        learn = ~np.array(held_out)
-        keys, starts = byte_strings(list(texts))
-        known, counts = np.unique(keys[np.repeat(learn, np.diff(starts, append=len(keys)))], return_counts=True)
-        if not learn.all():
-            new = np.setdiff1d(keys, known)
-            known, counts = np.concatenate([known, new]), np.concatenate([counts, np.zeros(len(new), "i8")])
-        yield rows(BYTES, len(known), key=known, n=counts)
-        words, place = _words(list(texts))
-        counts = np.bincount(words.indices.to_numpy()[learn[place]], minlength=len(words.dictionary))
-        yield rows(WORD, len(counts) + 1, key=np.append(_word_keys(words), _END_KEY),
-                   n=np.append(counts, learn.sum()))
-
-    for batch in batches:
-        for doc_id, held_out, text in zip(*(c.to_pylist() for c in batch.columns)):
-            group.append((doc_id, bool(held_out), (text or b"").lower()))
-            size += len(group[-1][2]) + 1
-            if size >= BATCH_BYTES:
-                yield from flush()
-                group, size, number = [], 0, number + 1
-    if group:
-        yield from flush()
-
-
-def _score_group(log_floor: float):
+            yield rows(number, len(texts[part]), doc_id=ids[part], held_out=held_out[part], text=texts[part])
+        group = _Group(texts)
+        counts = group.training_counts(~np.array(held_out))
+        order, bucket = group.by_bucket(buckets)
+        names, first = np.unique(bucket, return_index=True)
+        keys, counts = (np.split(c[order], first[1:]) for c in (group.asked, counts))
+        yield rows(number, len(names), bucket=names, keys=[k.tobytes() for k in keys], counts=[c.tobytes() for c in counts])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, size, number = [], 0, TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for doc_id, held_out, text in zip(*(c.to_pylist() for c in batch.columns)):
+                group.append((doc_id, bool(held_out), (text or b"").lower()))
+                size += len(group[-1][2]) + 1
+                if size >= GROUP_BYTES:
+                    yield from flush(number, *map(list, zip(*group)))
+                    group, size, number = [], 0, number + 1
+        if group:
+            yield from flush(number, *map(list, zip(*group)))
+
+    return run
+
+
+def _joined(column: pa.ChunkedArray, dtype: str) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    """The training counts of every distinct key that some groups sent to one bucket."""
+    keys, place = np.unique(_joined(asked["keys"], "<i8"), return_inverse=True)
+    return pa.table({"key": keys, "n": np.bincount(place, _joined(asked["counts"], "<u4"), len(keys)).astype("i8")})
+
+
+def _answer(asked: pa.Table, model: pa.Table) -> pa.Table:
+    """For each row of keys, the counts of its words and the probabilities of its byte strings."""
+    model = model.sort_by("key")
+    keys = _joined(asked["keys"], "<i8")
+    values = model["value"].to_numpy()[np.searchsorted(model["key"].to_numpy(), keys)]
+    ends = np.cumsum([len(k.as_buffer()) // 8 for k in asked["keys"]])[:-1]
+    parts = [(v[k < 0].astype("<i8").tobytes(), v[k >= 0].astype("<f4").tobytes())
+             for k, v in zip(np.split(keys, ends), np.split(values, ends))]
+    counts, chances = zip(*parts)
+    return pa.table({"batch": asked["batch"], "bucket": asked["bucket"], "counts": pa.array(counts, pa.binary()),
+                     "chances": pa.array(chances, pa.binary())})
+
+
+def _score_group(log_floor: float, buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Add up the answers for every text of a group."""
 
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        data, is_word = texts["text"].to_pylist(), pc.equal(answers["kind"], WORD)
-        learnt, words_known = answers.filter(pc.invert(is_word)), answers.filter(is_word)
-        keys, starts = byte_strings(data)
-        found = pc.index_in(pa.array(keys), learnt["key"].combine_chunks()).to_numpy()
-        score = np.add.reduceat(learnt["value"].to_numpy()[found], starts)
-        words, place = _words(data)
-        asked = pa.array(np.append(_word_keys(words), _END_KEY))
-        count = words_known["value"].to_numpy()[pc.index_in(asked, words_known["key"].combine_chunks()).to_numpy()]
-        of_word, end = count[:-1][words.indices.to_numpy()], count[-1]
-        n_tokens = np.bincount(place, minlength=len(data)) + 1
-        base = np.bincount(place, np.log10(of_word + 1), len(data)) + np.log10(end + 1) - n_tokens * log_floor
-        known = np.bincount(place, of_word > 0, len(data)) + (end > 0)
+        group, answers = _Group(texts["text"].to_pylist()), answers.sort_by("bucket")
+        order, _ = group.by_bucket(buckets)
+        n_words = np.searchsorted(group.asked, 0)
+        words, strings = group.asked[:n_words], group.asked[n_words:]
+        count, chance = np.zeros(len(words)), np.zeros(len(strings))
+        count[order[order < n_words]] = _joined(answers["counts"], "<i8")
+        chance[order[order >= n_words] - n_words] = _joined(answers["chances"], "<f4")
+        score = np.add.reduceat(chance[pc.index_in(pa.array(group.keys), pa.array(strings)).to_numpy()], group.starts)
+        of_word, end, place = count[np.searchsorted(words, group.words)], count[-1], group.text_of_word
+        n_tokens = np.bincount(place, minlength=group.size) + 1
+        base = np.bincount(place, np.log10(of_word + 1), group.size) + np.log10(end + 1) - n_tokens * log_floor
+        known = np.bincount(place, of_word > 0, group.size) + (end > 0)
         return pa.table({
-            "doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_bytes": np.diff(starts, append=len(keys)) - 1,
+            "doc_id": texts["doc_id"], "held_out": texts["held_out"],
+            "n_bytes": np.diff(group.starts, append=len(group.keys)) - 1,
             "n_tokens": n_tokens.astype("i8"), "n_known": known.astype("i8"), "base_score": base, "score": score})
 
     return run
@@ -260,29 +311,38 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     A null text is an empty one, and a null ``held_out`` is false. Rows that share an id are
     scored each by itself. Without training texts every byte costs eight bits.
     """
-    spark = docs.sparkSession
+    spark, width = docs.sparkSession, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = min(MOST_BUCKETS, max(width, total // BUCKET_BYTES))
+    slices = 1 + total // (buckets * SLICE_BYTES)
     rows = docs.select("doc_id", held_out.alias("held_out"), F.col("text").cast("binary").alias("text"))
     groups = stored(rows.mapInArrow(
-        _group_texts, "batch long, kind int, key long, n long, doc_id long, held_out boolean, text binary"), "byte-contexts")
-    asked = groups.where(F.col("kind") != TEXT).select("batch", "kind", "key", "n")
-    counts = stored(asked.groupBy("kind", "key").agg(F.sum("n").alias("n")), "context-counts")
-    contexts = counts.where(F.col("kind") == BYTES)
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), contexts.count() // BUCKET_KEYS)
-    # All contexts that end in the same two bytes share a bucket.
-    bucket = F.pmod(F.xxhash64(F.shiftright("key", 8 * (DEPTH - 1))), F.lit(buckets))
-    dealt = contexts.select(bucket.alias("bucket"), "key", "n").repartition(buckets, "bucket").groupBy("bucket")
+        _group_texts(buckets),
+        "batch long, bucket int, keys binary, counts binary, doc_id long, held_out boolean, text binary"), "byte-contexts")
+    asked = groups.where("bucket is not null").select(
+        F.pmod("batch", F.lit(slices)).alias("slice"), "batch", "bucket", "keys", "counts")
+
+    partial = asked.groupBy("bucket", "slice").applyInArrow(_add_up, "key long, n long")
+    counts = stored(partial.groupBy("key").agg(F.sum("n").alias("n")), "context-counts")
+    contexts, words = counts.where("key >= 0"), counts.where("key < 0")
+    # All contexts that end in the same two bytes are solved together.
+    parts = max(width, contexts.count() // SOLVE_KEYS)
+    part = F.pmod(F.xxhash64(F.shiftright("key", 8 * (DEPTH - 1))), F.lit(parts))
+    dealt = contexts.select(part.alias("part"), "key", "n").repartition(parts, "part").groupBy("part")
     tops = dealt.applyInArrow(_sum_tops, "place long, zeros double, ones double, below double")
     top = _Top(tops.groupBy("place").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))).collect())
     solved = dealt.applyInArrow(_solver(top), "key long, value double")
-    total = counts.where(F.col("kind") == WORD).agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct")).first()
-    model = solved.select(F.lit(BYTES).alias("kind"), "key", "value").unionByName(
-        counts.where(F.col("kind") == WORD).select("kind", "key", F.col("n").cast("double").alias("value")))
-    answers = asked.select("batch", "kind", "key").join(model, ["kind", "key"])
-    scored = groups.where(F.col("kind") == TEXT).select("batch", "doc_id", "held_out", "text").groupBy("batch").cogroup(
-        answers.withColumnRenamed("batch", "asked_by").groupBy("asked_by")).applyInArrow(
-        _score_group(math.log10(total["tokens"] + total["distinct"] + 1)),
+
+    model = solved.unionByName(words.select("key", F.col("n").cast("double").alias("value"))).select(
+        _bucket_column(F.col("key"), buckets).alias("of_bucket"), "key", "value",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))).alias("of_slice"))
+    answers = asked.groupBy("bucket", "slice").cogroup(model.groupBy("of_bucket", "of_slice")).applyInArrow(
+        _answer, "batch long, bucket int, counts binary, chances binary")
+    tokens = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("all"), F.count_if(F.col("n") > 0).alias("distinct")).first()
+    texts = groups.where("bucket is null").select(F.col("batch").alias("of_batch"), "doc_id", "held_out", "text")
+    scored = texts.groupBy("of_batch").cogroup(answers.groupBy("batch")).applyInArrow(
+        _score_group(math.log10(tokens["all"] + tokens["distinct"] + 1), buckets),
         "doc_id long, held_out boolean, n_bytes long, n_tokens long, n_known long, base_score double, score double")
     return scored.select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total["tokens"]).cast("long").alias("train_tokens"),
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens["all"]).cast("long").alias("train_tokens"),
         "base_score", "score", (-F.col("score") * F.lit(math.log2(10)) / (F.col("n_bytes") + 1)).alias("bits_per_byte"))
