@@ -12,10 +12,14 @@ from keyedflow.operators.aggregates import (
 from keyedflow.operators.tables import (
     CHANGELOG_RETENTION_MS,
     table_regroup_deltas,
+    aggregate_table,
+    map_table_values,
     compact_changelog,
     lookup_many,
     lookup_one,
 )
+from keyedflow.operators.folds import Fold, bounded_below, fold_scan
+from keyedflow.operators.sessions import sessions
 from keyedflow.operators.joins import join_pairs, windowed_join
 from keyedflow.operators.windows import DAY_MS, window_counts, late_records, drop_late
 from keyedflow.operators.stateless import (
@@ -42,6 +46,12 @@ __all__ = [
     "latest_by_key",
     "CHANGELOG_RETENTION_MS",
     "table_regroup_deltas",
+    "aggregate_table",
+    "map_table_values",
+    "Fold",
+    "bounded_below",
+    "fold_scan",
+    "sessions",
     "compact_changelog",
     "lookup_many",
     "lookup_one",

@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.functions import CONTRIBUTOR_FIELDS, decode_json_record, epoch_millis
-from keyedflow.operators import CHANGELOG_RETENTION_MS, DEFAULT_SPAN, keyed_scan, rank_by_state
+from keyedflow.operators import CHANGELOG_RETENTION_MS, DEFAULT_SPAN, keyed_scan, rank_by_state, sessions
 from keyedflow.sources import read_named, write_records, write_text_lines
 
 # Window of "recently updated" contributors, in milliseconds.
 RECENT_MS = 11_000
 
+# Silence that ends a session of activity.
+SESSION_GAP_MS = 30 * 60 * 1000
+
 _DECODED = ["log_offset", "key", "ts", "status", "email", "ranking", "last_updated_time", "raw"]
 
 
@@ -113,6 +116,14 @@ def recent_contributors(
     return s.where((as_of - F.col("last_updated_time")) <= F.lit(within_ms))
 
 
+def contributor_sessions(spark: SparkSession, root: str, *, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Each contributor's sessions of activity, which end when no record follows within ``gap_ms``.
+
+    Records count at their own time however late they arrive, so a late one can link two sessions.
+    """
+    return sessions(_stateful_input(spark, root), ["email"], gap_ms)
+
+
 def contributor_changelog_compaction(
     spark: SparkSession, root: str, as_of_ms: int | None = None, retention_ms: int = CHANGELOG_RETENTION_MS
 ) -> DataFrame:
@@ -251,3 +262,14 @@ SELECT key, log_offset,
        || ' times' AS line
 FROM ({DECODED_CONTRIBUTORS_SQL}) WHERE status = 'contributor' AND key IS NOT NULL
 """
+
+CONTRIBUTOR_SESSIONS_SQL = f"""
+WITH records AS (
+  SELECT email, ts, ts - lag(ts) OVER (PARTITION BY email ORDER BY ts) AS silence
+  FROM ({DECODED_CONTRIBUTORS_SQL}) WHERE status = 'contributor' AND email IS NOT NULL),
+numbered AS (
+  SELECT *, count(*) FILTER (silence IS NULL OR silence > INTERVAL 30 MINUTE) OVER (
+    PARTITION BY email ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session
+  FROM records)
+SELECT email, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n FROM numbered GROUP BY email, session
+"""

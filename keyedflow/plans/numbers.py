@@ -13,12 +13,17 @@ from keyedflow.functions import int_to_wire_bytes, saw_value_line, wire_bytes_to
 from keyedflow.functions.numbers import wrapping_int_add
 from keyedflow.operators import (
     DEFAULT_SPAN,
+    Fold,
+    bounded_below,
     count_by,
+    fold_scan,
     keyed_scan,
     peek,
     split_by,
     sum_by,
 )
+from keyedflow.session import scratch_path
+from keyedflow.sources.keyed_table import KeyedTable
 from keyedflow.sources import distinct_records, read_named, write_outputs, write_records, write_text_lines
 
 
@@ -49,6 +54,24 @@ def sum_per_key_updates(spark: SparkSession, root: str, *, span: int = DEFAULT_S
     )
 
 
+def backlog_per_key(spark: SparkSession, root: str, *, fold: Fold | None = None, table: str | None = None,
+                    span: int = DEFAULT_SPAN) -> DataFrame:
+    """Each key's backlog after its last record, its peak, and where the peak was first reached.
+
+    By default a record's value is added to a backlog that begins at 0 and never falls below it;
+    ``fold`` gives another start and step, its first column being the state. The result is kept
+    as a table readable by key, at ``table`` or in a fresh scratch folder.
+    """
+    fold = fold or bounded_below(F.col("value"))
+    records = _counted(spark, root).select("key", "log_offset", "value")
+    state = next(iter(fold.step))
+    levels = fold_scan(records, ["key"], "log_offset", fold, span=span)
+    result = levels.groupBy("key").agg(
+        F.max_by(state, "log_offset").alias("backlog"), F.max(state).alias("peak"),
+        F.max_by("log_offset", F.struct(F.col(state), -F.col("log_offset"))).alias("peak_offset"))
+    return KeyedTable(spark, table or scratch_path(spark, "backlog"), ["key"]).replace(result).read()
+
+
 def group_by_key_count_text(spark: SparkSession, root: str, *, span: int = DEFAULT_SPAN) -> DataFrame:
     """Running count per key after every record, as decimal text."""
     return keyed_scan(_counted(spark, root), ["key"], ["log_offset"], count="n", span=span).select(
@@ -198,6 +221,21 @@ SELECT key, log_offset,
 FROM ({COUNTED_NUMBERS_SQL})
 """
 
+# A sum that never falls below zero exceeds the plain sum by the depth of that sum's lowest point.
+BACKLOG_PER_KEY_SQL = f"""
+WITH sums AS (
+  SELECT key, log_offset, sum(value) OVER (PARTITION BY key ORDER BY log_offset) AS plain FROM ({COUNTED_NUMBERS_SQL})),
+levels AS (
+  SELECT key, log_offset, plain - least(0, min(plain) OVER (PARTITION BY key ORDER BY log_offset)) AS backlog FROM sums),
+peaks AS (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY backlog DESC, log_offset) AS high,
+         row_number() OVER (PARTITION BY key ORDER BY log_offset DESC) AS latest
+  FROM levels)
+SELECT key, CAST(max(backlog) FILTER (latest = 1) AS BIGINT) AS backlog, CAST(max(backlog) AS BIGINT) AS peak,
+       max(log_offset) FILTER (high = 1) AS peak_offset
+FROM peaks GROUP BY key
+"""
+
 GROUP_BY_KEY_COUNT_TEXT_SQL = f"""
 SELECT key, log_offset, CAST(row_number() OVER (PARTITION BY key ORDER BY log_offset) AS VARCHAR) AS count_text
 FROM ({COUNTED_NUMBERS_SQL})

@@ -17,9 +17,11 @@ from keyedflow.operators import (
     compact_changelog,
     keyed_scan,
     latest_by_key,
+    map_table_values,
     table_regroup_deltas,
 )
-from keyedflow.sources import read_named, write_records
+from keyedflow.session import scratch_path
+from keyedflow.sources import read_named, through, write_records
 
 
 def profile_changelog(spark: SparkSession, root: str) -> DataFrame:
@@ -95,6 +97,25 @@ def region_total_updates(spark: SparkSession, root: str, *, span: int = DEFAULT_
     return scanned.select("log_offset", "step", "region", F.col("total").cast("int").alias("total"))
 
 
+def profile_history(spark: SparkSession, root: str, *, changelog: str | None = None, span: int = DEFAULT_SPAN) -> DataFrame:
+    """Every stay of a user in a region: when it began, and when another region or a delete ended it.
+
+    Region names are first trimmed and upper-cased. That changelog, with all its deletes, is written
+    to ``changelog`` (or a fresh scratch folder) and the stays are read from it. Sending the same
+    region again changes nothing; the last stay of a user is open until something ends it.
+    """
+    mapped = map_table_values(profile_changelog(spark, root), "region", lambda region: F.upper(F.trim(region)))
+    log = through(mapped, changelog or scratch_path(spark, "profile_changelog"))
+    scanned = keyed_scan(log, ["user"], ["log_offset"], previous=["region"], span=span)
+    changes = scanned.where(~F.col("region").eqNullSafe(F.col("prev_region"))).select(*log.columns)
+    # Read backwards, the previous change is the one that ends a stay.
+    ended = keyed_scan(
+        changes.withColumn("backwards", -F.col("log_offset")), ["user"], ["backwards"], previous=["log_offset", "ts"], span=span)
+    return ended.where(F.col("region").isNotNull()).select(
+        "user", "region", F.col("log_offset").alias("from_offset"), F.col("ts").alias("from_ts"),
+        F.col("prev_log_offset").alias("to_offset"), F.col("prev_ts").alias("to_ts"))
+
+
 def region_member_counts(spark: SparkSession, root: str, *, span: int = DEFAULT_SPAN) -> DataFrame:
     """Users currently in each region, by adding and subtracting one per change."""
     d = region_changes(spark, root, span=span)
@@ -155,3 +176,14 @@ SELECT log_offset, step, region,
                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS total
 FROM ({REGION_DELTAS_SQL})
 """
+
+PROFILE_HISTORY_SQL = f"""
+WITH log AS (SELECT "user", upper(trim(region, ' ')) AS region, log_offset, ts FROM ({PROFILE_LOG_SQL})),
+changes AS (
+  SELECT * FROM (SELECT *, lag(region) OVER (PARTITION BY "user" ORDER BY log_offset) AS prev FROM log)
+  WHERE region IS DISTINCT FROM prev),
+stays AS (
+  SELECT *, lead(log_offset) OVER w AS to_offset, lead(ts) OVER w AS to_ts
+  FROM changes WINDOW w AS (PARTITION BY "user" ORDER BY log_offset))
+SELECT "user", region, log_offset AS from_offset, ts AS from_ts, to_offset, to_ts FROM stays WHERE region IS NOT NULL
+"""
