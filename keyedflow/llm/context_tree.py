@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -228,9 +229,10 @@ def _group_texts(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
             schema=GROUPED)
 
     def flush(number: int, ids: list, held_out: list[bool], texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=3).compress
         for at in range(0, len(texts), 1000):
             part = slice(at, at + 1000)
-            yield rows(number, len(texts[part]), doc_id=ids[part], held_out=held_out[part], text=texts[part])
+            yield rows(number, len(texts[part]), doc_id=ids[part], held_out=held_out[part], text=[pack(t) for t in texts[part]])
         group = _Group(texts)
         counts = group.training_counts(~np.array(held_out))
         order, bucket = group.by_bucket(buckets)
@@ -280,7 +282,8 @@ def _score_group(log_floor: float, buckets: int) -> Callable[[pa.Table, pa.Table
     """Add up the answers for every text of a group."""
 
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        group, answers = _Group(texts["text"].to_pylist()), answers.sort_by("bucket")
+        unpack = zstandard.ZstdDecompressor().decompress
+        group, answers = _Group([unpack(t) for t in texts["text"].to_pylist()]), answers.sort_by("bucket")
         order, _ = group.by_bucket(buckets)
         n_words = np.searchsorted(group.asked, 0)
         words, strings = group.asked[:n_words], group.asked[n_words:]
@@ -336,7 +339,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     model = solved.unionByName(words.select("key", F.col("n").cast("double").alias("value"))).select(
         _bucket_column(F.col("key"), buckets).alias("of_bucket"), "key", "value",
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))).alias("of_slice"))
-    answers = asked.groupBy("bucket", "slice").cogroup(model.groupBy("of_bucket", "of_slice")).applyInArrow(
+    answers = asked.drop("counts").groupBy("bucket", "slice").cogroup(model.groupBy("of_bucket", "of_slice")).applyInArrow(
         _answer, "batch long, bucket int, counts binary, chances binary")
     tokens = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("all"), F.count_if(F.col("n") > 0).alias("distinct")).first()
     texts = groups.where("bucket is null").select(F.col("batch").alias("of_batch"), "doc_id", "held_out", "text")

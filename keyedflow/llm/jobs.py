@@ -71,8 +71,7 @@ def _held_out() -> Column:
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """A quality model of the labelled documents that are not held out."""
-    known = labels.where(~_held_out()).select("doc_id", "quality").where("quality in (0, 1)")
-    return quality.fit(docs.select("doc_id", "text").join(known, "doc_id"))
+    return quality.fit_by_id(docs, labels.where(~_held_out()))
 
 
 def quality_classes(spark: SparkSession, root: str) -> DataFrame:

@@ -178,7 +178,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     other in any order. A null or empty text is its end token. An empty table makes a set
     without blocks.
     """
-    tokens = stored(tokenize(docs, tokenizer_file, end_id), "tokens")
+    tokens = stored(tokenize(docs, tokenizer_file, end_id), "tokens", compression="none")  # the ids are compressed already
     frequencies = scaled_frequencies(_count_ids(tokens))
     spark = docs.sparkSession
     spark.createDataFrame(

@@ -9,16 +9,23 @@ encoding the texts, with the same ids.
 from __future__ import annotations
 
 import re
+from codecs import charmap_decode
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
+from struct import pack
 
-import numpy as np
+import regex
 from tokenizers import Tokenizer
 
 # A cut is safe before white space that follows another character.
 _SAFE_CUT = re.compile(r"(?<=\S)(?= )")
 
+# How byte-level tokenizers split a text into words.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PLAIN = re.compile("[\n -~\u00a1-\u017f]*")
+_ENTRY_BYTES = 150  # of a cached piece, besides its characters and ids
+
 
 def read_tokenizer(path: str) -> str:
     """The tokenizer file's JSON, to be shipped to executors with a task's closure."""
@@ -29,32 +36,39 @@ class PieceEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids, word by word.
 
     ``split`` cuts a piece into the tokenizer's words and ``encode_word`` gives a word's ids.
-    ``max_pieces`` bounds the memory of the caches, never which texts are encoded: what does
-    not fit is encoded whenever it occurs.
+    ``max_bytes`` bounds the memory of the caches, which outlive a task, and never which texts
+    are encoded: what does not fit is encoded whenever it occurs.
     """
 
-    def __init__(self, split: Callable[[str], list[str]], encode_word: Callable[[str], bytes], max_pieces: int = 700_000):
+    def __init__(self, split: Callable[[str], list[str]], encode_word: Callable[[str], bytes], max_bytes: int = 128 << 20):
         self._split, self._encode_word = split, encode_word
         self._pieces: dict[str, bytes | None] = {}
         self._words: dict[str, bytes] = {}
-        self._max_pieces = max_pieces
+        self._room = max_bytes
+
+    def _keep(self, cache: dict[str, bytes | None], text: str, ids: bytes | None) -> None:
+        size = _ENTRY_BYTES + len(text) + len(ids or b"")
+        if size <= self._room:
+            cache[text] = ids
+            self._room -= size
 
     def _encode(self, text: str) -> bytes:
+        words = self._split(text)
+        if len(words) == 1:  # whoever asks for a single word keeps it
+            return self._words.get(text) or self._encode_word(text)
         out = []
-        for word in self._split(text):
+        for word in words:
             ids = self._words.get(word)
             if ids is None:
                 ids = self._encode_word(word)
-                if len(self._words) < self._max_pieces:
-                    self._words[word] = ids
+                self._keep(self._words, word, ids)
             out.append(ids)
         return b"".join(out)
 
     def _piece(self, piece: str) -> bytes | None:
         """Ids of a space and ``piece``; None where the next space is no safe cut."""
         ids = None if not piece or piece[-1].isspace() else self._encode(" " + piece)
-        if len(self._pieces) < self._max_pieces:
-            self._pieces[piece] = ids
+        self._keep(self._pieces, piece, ids)
         return ids
 
     def encode(self, text: str | None) -> bytes:
@@ -72,14 +86,31 @@ class PieceEncoder:
         return self._encode(first) + b"".join(found)
 
 
+def _byte_characters() -> str:
+    """The characters by which a byte-level vocabulary writes the 256 bytes: those that print, and others from 256 on."""
+    prints = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(256, 512))
+    return "".join(chr(b if b in prints else next(others)) for b in range(256))
+
+
 @lru_cache(maxsize=1)
 def encoder(tokenizer_json: str) -> PieceEncoder:
-    """This worker's encoder for a tokenizers file; special tokens stay text.
+    """This worker's encoder for a byte-level tokenizers file; special tokens stay text.
 
     It outlives a task, so later tasks find its caches warm.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    split, model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
-    return PieceEncoder(
-        lambda text: [word for word, _ in split(text)],
-        lambda word: np.array([t.id for t in model.tokenize(word)], "<u4").tobytes())
+    library_split, model, characters = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model, _byte_characters()
+    find, is_plain = regex.compile(_WORDS).findall, _PLAIN.fullmatch
+
+    def split(text: str) -> list[str]:
+        if not is_plain(text):  # beyond Latin letters, the library's own Unicode tables decide
+            return [text[a:b] for _, (a, b) in library_split(text)]
+        return [text] if text[1:].isalpha() and text[0] == " " else find(text)
+
+    def encode_word(word: str) -> bytes:
+        shown, _ = charmap_decode(word.encode(), "strict", characters)
+        ids = [t.id for t in model.tokenize(shown)]
+        return pack(f"<{len(ids)}I", *ids)
+
+    return PieceEncoder(split, encode_word)
