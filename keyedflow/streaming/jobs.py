@@ -13,10 +13,15 @@ from keyedflow.operators.running import stream_time
 from keyedflow.plans.joins import JOIN_WINDOW_MS, labelled, lenient_sum
 from keyedflow.plans.ratings import DEFAULT_BUCKETS, _rating_struct
 from keyedflow.plans.words import DEFAULT_GRACE_MS, GRACE_WINDOW_MS, token_occurrences
-from keyedflow.sources import append_batch, hash_bucket, read_named_stream
+from keyedflow.sources import append_batch, read_named_stream
+from keyedflow.sources.keyed_table import KeyedTable
 from keyedflow.streaming import keyed_state
+from keyedflow.streaming.per_key import Rule, notify_at_most_every, process_by_key
 from keyedflow.streaming.runner import locations, previous_batch, read_batches, run_until_processed
+from keyedflow.streaming.running_totals import append_running_totals
 
+# Shortest time between two notices to the same recipient.
+NOTICE_PAUSE_MS = 3_600_000
 
 
 def _stateful_sink(df: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -29,34 +34,36 @@ def _stateful_sink(df: DataFrame, out: str, checkpoint: str) -> DataFrame:
 
 def word_count_stream(spark: SparkSession, root: str, *, out: str | None = None,
                       checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Word totals kept by a streaming aggregation; each micro-batch's changed counts
-    are appended as one batch folder and the table is the latest count per word."""
+    """Word totals kept by a streaming aggregation; each micro-batch commits its changed counts
+    to a keyed table, which readers can follow while the job runs."""
     out, checkpoint = locations(spark, "word_count_stream", out, checkpoint)
     lines = read_named_stream(spark, root, "text_lines", max_files_per_trigger=max_files_per_trigger)
     counts = token_occurrences(lines, keep=("log_offset",)).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    table = KeyedTable(spark, out, ["word"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, out, batch_id)
+        table.upsert(batch, batch=batch_id)
 
     run_until_processed(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
-    return latest_by_key(read_batches(spark, out), ["word"], "batch_id", ["count"])
+    return table.read()
 
 
 def word_count_updates_stream(spark: SparkSession, root: str, *, out: str | None = None,
-                              checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A word's running count after every occurrence, with the per-word count kept in
-    the state store across micro-batches and restarts."""
+                              checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+                              span: int = DEFAULT_SPAN) -> DataFrame:
+    """A word's running count after every occurrence, with the per-word counts kept in a table
+    across micro-batches and restarts."""
     out, checkpoint = locations(spark, "word_count_updates_stream", out, checkpoint)
     lines = read_named_stream(spark, root, "text_lines", max_files_per_trigger=max_files_per_trigger)
-    occ = token_occurrences(lines, keep=("log_offset",))
-    updates = occ.groupBy("word").applyInPandasWithState(
-        keyed_state.running_count,
-        "word string, log_offset bigint, position int, count bigint",
-        "count bigint",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return _stateful_sink(updates, out, checkpoint)
+    occurrences = token_occurrences(lines, keep=("log_offset",)).withColumn("one", F.lit(1).cast("long"))
+    totals = KeyedTable(spark, f"{out}/totals", ["word"])
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        append_running_totals(batch, batch_id, totals, f"{out}/updates", order=["log_offset", "position"],
+                              amount="one", total="count", span=span)
+
+    run_until_processed(occurrences.writeStream.foreachBatch(step), checkpoint)
+    return read_batches(spark, f"{out}/updates", totals.last_batch()).select("word", "log_offset", "position", "count")
 
 
 def word_count_5s_stream_grace(spark: SparkSession, root: str, *, out: str | None = None,
@@ -65,15 +72,18 @@ def word_count_5s_stream_grace(spark: SparkSession, root: str, *, out: str | Non
                                span: int = DEFAULT_SPAN) -> DataFrame:
     """5-second word counts that drop records whose window closed before they arrived.
 
-    Stream time is tracked per record (the highest ts so far, carried across
-    micro-batches in a one-row table per batch); each batch appends its window-count
-    increments, and the table sums them.
+    Stream time is tracked per record (the highest ts so far, carried across micro-batches in a
+    one-row table per batch). Each batch emits the updated counts of the windows that it changed
+    (``out/updates``) and commits them to the table of all windows.
     """
     out, checkpoint = locations(spark, "word_count_5s_stream_grace", out, checkpoint)
     lines = read_named_stream(spark, root, "text_lines", max_files_per_trigger=max_files_per_trigger)
-    counts_path, clock_path = f"{out}/counts", f"{out}/clock"
+    keys, clock_path = ["word", "window_start", "window_end"], f"{out}/clock"
+    table = KeyedTable(spark, f"{out}/counts", keys)
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        if table.last_batch() >= batch_id:
+            return
         s = batch.sparkSession
         before = previous_batch(s, clock_path, batch_id, "stream_time timestamp").first()
         carried = before[0] if before else None
@@ -82,34 +92,41 @@ def word_count_5s_stream_grace(spark: SparkSession, root: str, *, out: str | Non
             timed = timed.withColumn("stream_time", F.greatest("stream_time", F.lit(carried).cast("timestamp")))
         end_ms = (F.floor(F.unix_millis("ts") / F.lit(window_ms)) + 1) * F.lit(window_ms)
         kept = timed.where(end_ms > F.unix_millis("stream_time") - F.lit(grace_ms))
-        append_batch(window_counts(token_occurrences(kept, keep=("ts",)), ["word"], window_ms), counts_path, batch_id)
+        more = window_counts(token_occurrences(kept, keep=("ts",)), ["word"], window_ms)
+        known = table.read_or("word string, window_start timestamp, window_end timestamp, count long")
+        updated = more.join(known.withColumnRenamed("count", "__known"), keys, "left").select(
+            *keys, (F.col("count") + F.coalesce("__known", F.lit(0))).alias("count"))
+        append_batch(updated, f"{out}/updates", batch_id)
         clock = batch.agg(F.max("ts").alias("m")).select(
             F.greatest(F.col("m"), F.lit(carried).cast("timestamp")).alias("stream_time")
         )
         append_batch(clock, clock_path, batch_id)
+        table.upsert(s.read.schema(updated.schema).parquet(f"{out}/updates/batch_id={batch_id}"), batch=batch_id)
 
     run_until_processed(lines.writeStream.foreachBatch(step), checkpoint)
-    return read_batches(spark, counts_path).groupBy("word", "window_start", "window_end").agg(
-        F.sum("count").alias("count")
-    )
+    return table.read()
 
 
 # Numbers -------------------------------------------------------------------------------
 
 
 def sum_per_key_updates_stream(spark: SparkSession, root: str, *, out: str | None = None,
-                               checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running 64-bit sum per key after every record. Each key's total and
-    last summed offset are kept in the state store; copies of summed records are skipped,
-    however late any record is."""
+                               checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+                               span: int = DEFAULT_SPAN) -> DataFrame:
+    """Running 64-bit sum per key after every record. Each key's total and last summed offset are
+    kept in a table; copies of summed records are skipped, however late any record is."""
     out, checkpoint = locations(spark, "sum_per_key_updates_stream", out, checkpoint)
     recs = read_named_stream(spark, root, "number_records", max_files_per_trigger=max_files_per_trigger)
-    kept = recs.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select("key", "log_offset", "value")
-    updates = kept.groupBy("key").applyInPandasWithState(
-        keyed_state.running_sum, "key int, log_offset bigint, total bigint", "total bigint, last_offset bigint",
-        "append", GroupStateTimeout.NoTimeout,
-    )
-    return _stateful_sink(updates, out, checkpoint)
+    kept = recs.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
+        "key", "log_offset", F.col("value").cast("long").alias("value"))
+    totals = KeyedTable(spark, f"{out}/totals", ["key"])
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        append_running_totals(batch, batch_id, totals, f"{out}/updates", order=["log_offset"], amount="value",
+                              total="total", span=span)
+
+    run_until_processed(kept.writeStream.foreachBatch(step), checkpoint)
+    return read_batches(spark, f"{out}/updates", totals.last_batch()).select("key", "log_offset", "total")
 
 
 # Contributors --------------------------------------------------------------------------
@@ -139,21 +156,21 @@ def contributor_ranking_stream(spark: SparkSession, root: str, *, out: str | Non
 
 def latest_profiles_stream(spark: SparkSession, root: str, *, out: str | None = None,
                            checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Current region per user: each micro-batch upserts its users' last records
-    (tombstones included) as a batch folder; the table is the last record per user,
-    without deleted users."""
+    """Current region per user: each micro-batch commits its users' last records to a keyed table,
+    in which a tombstone deletes the user."""
     out, checkpoint = locations(spark, "latest_profiles_stream", out, checkpoint)
     recs = read_named_stream(spark, root, "profile_updates", max_files_per_trigger=max_files_per_trigger)
     log = recs.where(F.col("key").isNotNull()).select(
         F.col("key").alias("user"), F.col("value").alias("region"), "log_offset", "ts"
     )
+    table = KeyedTable(spark, out, ["user"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        append_batch(latest_by_key(batch, ["user"], "log_offset", ["region", "log_offset", "ts"]), out, batch_id)
+        latest = latest_by_key(batch, ["user"], "log_offset", ["region", "log_offset", "ts"])
+        table.upsert(latest, deleted=F.col("region").isNull(), batch=batch_id)
 
     run_until_processed(log.writeStream.foreachBatch(upsert), checkpoint)
-    table = latest_by_key(read_batches(spark, out), ["user"], "log_offset", ["region", "log_offset", "ts"])
-    return table.where(F.col("region").isNotNull())
+    return table.read()
 
 
 def region_totals_stream(spark: SparkSession, root: str, *, out: str | None = None,
@@ -182,23 +199,41 @@ def region_totals_stream(spark: SparkSession, root: str, *, out: str | None = No
 def ratings_store_stream(spark: SparkSession, root: str, *, out: str | None = None,
                          checkpoint: str | None = None, max_files_per_trigger: int | None = None,
                          buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """The recipient ratings table kept current from the stream. Each micro-batch adds
-    its ratings under its batch folder, partitioned by key hash so a lookup reads one
-    partition; the table lists each key's ratings newest first."""
+    """The recipient ratings table kept current from the stream, one row per rating in buckets of the
+    recipient, so that a lookup reads one bucket. Readers see whole micro-batches only. Returns each
+    key's ratings newest first."""
     out, checkpoint = locations(spark, "ratings_store_stream", out, checkpoint)
-    recs = read_named_stream(spark, root, "rating_messages", max_files_per_trigger=max_files_per_trigger)
-    decoded = decode_json_record(recs, RATING_FIELDS, record_status="rating")
-    ratings = decoded.where((F.col("status") == "rating") & F.col("key").isNotNull()).select(
-        "key", "log_offset", _rating_struct().alias("rating")
-    )
+    ratings = _rating_stream(spark, root, max_files_per_trigger).select("key", "log_offset", _rating_struct().alias("rating"))
+    table = KeyedTable(spark, out, ["key", "log_offset"], buckets=buckets)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["log_offset"]).withColumn("bucket", hash_bucket(F.col("key"), buckets))
-        append_batch(rows, out, batch_id, partition_by="bucket")
+        table.upsert(batch.dropDuplicates(["log_offset"]), batch=batch_id)
 
     run_until_processed(ratings.writeStream.foreachBatch(upsert), checkpoint)
-    stored = read_batches(spark, out).dropDuplicates(["log_offset"])
-    return collect_newest_first(stored, ["key"], "log_offset", F.col("rating"), "ratings")
+    return collect_newest_first(table.read(), ["key"], "log_offset", F.col("rating"), "ratings")
+
+
+def _rating_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None) -> DataFrame:
+    recs = read_named_stream(spark, root, "rating_messages", max_files_per_trigger=max_files_per_trigger)
+    decoded = decode_json_record(recs, RATING_FIELDS, record_status="rating")
+    return decoded.where((F.col("status") == "rating") & F.col("key").isNotNull())
+
+
+def rating_notifications(spark: SparkSession, root: str, *, pause_ms: int = NOTICE_PAUSE_MS, rule: Rule | None = None,
+                         out: str | None = None, checkpoint: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Tell recipients of new ratings, with a pause of at least ``pause_ms`` between two notices.
+
+    One row per notice: the rating that gave it and how many came since the last one. ``rule``
+    puts other per-key logic in place of this one; it sees ``key``, ``log_offset`` and ``us``.
+    """
+    out, checkpoint = locations(spark, "rating_notifications", out, checkpoint)
+    ratings = _rating_stream(spark, root, max_files_per_trigger).select("key", "log_offset", F.unix_micros("ts").alias("us"))
+    notices = process_by_key(
+        ratings, "key", rule or notify_at_most_every(pause_ms * 1000), order="log_offset",
+        state="reported long, waiting long", output="key string, log_offset long, us long, new_ratings long")
+    return _stateful_sink(
+        notices.select("key", "log_offset", F.timestamp_micros("us").alias("ts"), "new_ratings"), out, checkpoint)
 
 
 # Joins ---------------------------------------------------------------------------------

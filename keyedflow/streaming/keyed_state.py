@@ -19,34 +19,6 @@ def _rows(batches: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     return pdf.sort_values(order, kind="stable").reset_index(drop=True)
 
 
-def running_count(key, batches, state) -> Iterator[pd.DataFrame]:
-    """Occurrence number of each row of the key, continuing from the stored count."""
-    pdf = _rows(batches, ["log_offset", "position"])
-    start = state.get[0] if state.exists else 0
-    counts = start + np.arange(1, len(pdf) + 1, dtype=np.int64)
-    state.update((int(counts[-1]),))
-    yield pd.DataFrame({
-        "word": pdf["word"], "log_offset": pdf["log_offset"], "position": pdf["position"].astype("int32"),
-        "count": counts,
-    })
-
-
-def running_sum(key, batches, state) -> Iterator[pd.DataFrame]:
-    """64-bit running total of the key's values, continuing from the stored total.
-
-    A topic arrives in offset order, so a record at or below the last summed offset is a
-    redelivered copy.
-    """
-    start, last = state.get if state.exists else (0, None)
-    pdf = _rows(batches, ["log_offset"]).drop_duplicates("log_offset")
-    pdf = pdf if last is None else pdf[pdf["log_offset"] > last]
-    if pdf.empty:
-        return
-    totals = start + np.cumsum(pdf["value"].astype(np.int64).to_numpy())
-    state.update((int(totals[-1]), int(pdf["log_offset"].iloc[-1])))
-    yield pd.DataFrame({"key": pdf["key"].astype("int32"), "log_offset": pdf["log_offset"], "total": totals})
-
-
 def contributor_step(key, batches, state) -> Iterator[pd.DataFrame]:
     """The ranking step: the first record of an email is stored as it is; each later one
     emits and stores the stored ranking plus one (32-bit float arithmetic, NULL stays

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from keyedflow.session import scratch_path
@@ -21,9 +22,10 @@ def run_until_processed(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All committed micro-batch folders (``batch_id=<n>``) under ``path``."""
-    return spark.read.option("basePath", path).parquet(path)
+def read_batches(spark: SparkSession, path: str, last: int | None = None) -> DataFrame:
+    """The micro-batch folders (``batch_id=<n>``) under ``path``, up to the ``last`` that is committed."""
+    batches = spark.read.option("basePath", path).parquet(path)
+    return batches if last is None else batches.where(F.col("batch_id") <= last)
 
 
 def previous_batch(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:

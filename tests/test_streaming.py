@@ -10,11 +10,15 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from keyedflow.plans import contributors, numbers, profiles, words
+from keyedflow.plans import contributors, numbers, profiles, ratings, words
+from keyedflow.sources.keyed_table import KeyedTable
 from keyedflow.streaming import jobs
+from keyedflow.streaming.per_key import process_by_key
+from keyedflow.streaming.runner import read_batches, run_until_processed
+from keyedflow.streaming.running_totals import append_running_totals
 from reference import spark_rows
 
-TABLES = ["text_lines", "contributor_messages", "profile_updates", "left_records", "right_records", "number_records"]
+TABLES = ["rating_messages", "text_lines", "contributor_messages", "profile_updates", "left_records", "right_records", "number_records"]
 PARTS = 4
 
 
@@ -48,6 +52,7 @@ CASES = [
     (jobs.region_totals_stream, profiles.region_totals),
     (jobs.latest_profiles_stream, profiles.latest_profiles),
     (jobs.sum_per_key_updates_stream, numbers.sum_per_key_updates),
+    (jobs.ratings_store_stream, ratings.ratings_store),
 ]
 
 
@@ -74,3 +79,48 @@ def test_inner_join_stream_matches_batch(spark, tmp_path, data_dir):
     want = joins.join_inner_sum(spark, src)
     # Nothing in the smallest tables is a day late, so the late rule drops no record.
     assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(want), key=repr)
+
+
+def test_notices_after_a_restart_equal_a_loop_over_the_topic(spark, tmp_path, data_dir):
+    src, dst = os.path.join(data_dir, "sf0.001"), str(tmp_path / "topics")
+    for t in TABLES:
+        _split(src, dst, t, first_half=True)
+    got = _run_twice(spark, jobs.rating_notifications, src, dst, str(tmp_path)).collect()
+    noticed, waiting, want = {}, {}, []
+    for r in ratings.valid_ratings(spark, src).where("key is not null").orderBy("log_offset").collect():
+        waiting[r.key] = waiting.get(r.key, 0) + 1
+        if r.key not in noticed or (r.ts - noticed[r.key]).total_seconds() >= 3600:
+            want.append((r.key, r.log_offset, r.ts, waiting[r.key]))
+            noticed[r.key], waiting[r.key] = r.ts, 0
+    assert sorted(map(tuple, got)) == sorted(want) and len(want) > 100
+
+
+def test_a_rule_of_the_users_own_may_emit_any_number_of_rows(spark, tmp_path):
+    """Every record is emitted as often as its key was seen before, from a made-up topic with copies."""
+    folder = str(tmp_path / "topic")
+    spark.createDataFrame([(1, "a"), (2, "b"), (3, "a"), (3, "a"), (5, "a")], "log_offset long, k string").write.parquet(folder)
+
+    def rule(state, record):
+        seen = state[0] if state else 0
+        return (seen + 1,), [(record.k, record.log_offset)] * seen
+
+    stream = spark.readStream.schema("log_offset long, k string").parquet(folder)
+    rows = process_by_key(stream, "k", rule, order="log_offset", state="seen long", output="k string, log_offset long")
+    out = str(tmp_path / "out")
+    run_until_processed(rows.writeStream.format("parquet").option("path", out), str(tmp_path / "checkpoint"))
+    assert sorted(map(tuple, spark.read.parquet(out).collect())) == [("a", 3), ("a", 5), ("a", 5)]
+
+
+def test_running_totals_split_a_key_into_spans_and_skip_committed_batches(spark, tmp_path):
+    totals, out = KeyedTable(spark, str(tmp_path / "totals"), ["k"]), str(tmp_path / "out")
+    rows = [(i, "hot" if i % 4 else "cold", i) for i in range(40)]
+    for batch_id, part in enumerate([rows[:25], rows[20:]]):  # the second batch brings copies again
+        batch = spark.createDataFrame(part, "log_offset long, k string, v long")
+        for _ in range(2):
+            append_running_totals(batch, batch_id, totals, out, order=["log_offset"], amount="v", total="sum", span=6)
+    sums, want = {}, []
+    for at, key, value in rows:
+        sums[key] = sums.get(key, 0) + value
+        want.append((key, at, sums[key]))
+    assert sorted(tuple(r)[:3] for r in read_batches(spark, out, totals.last_batch()).collect()) == sorted(want)
+    assert {r.k: r["sum"] for r in totals.read().collect()} == sums
