@@ -3,7 +3,7 @@
 The stages filter by quality, keep one of each group of near duplicates, remove passages
 that earlier documents hold, redact secrets, and pack what is left into sequences. Each takes
 the documents that the stage before it kept, and all but the last return them with the same
-columns. Rows without a doc_id cannot be told apart or traced, and leave in the first stage.
+columns. Rows without a doc_id, and rows that share one, are documents like any other.
 """
 
 from __future__ import annotations
@@ -25,14 +25,18 @@ def _with_text(docs: DataFrame, text: str) -> DataFrame:
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject; an empty text is judged like any other."""
     score = quality.score(jobs.quality_model(docs, table(spark, sf_dir, "labels")))
-    return docs.where("doc_id is not null").where(score("text") >= 0.7).select(COLUMNS)
+    return docs.where(score("text") >= 0.7).select(COLUMNS)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near duplicates, once."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(COLUMNS)
+    # Rows are told apart by id and text, so that different texts under one id both stay.
+    rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), shingle_words=3, max_bits=2)
+    named = rows.select("row", "doc_id").join(groups.select(F.col("doc_id").alias("row"), "component_id").distinct(), "row")
+    first = F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    kept = named.groupBy("component_id").agg(first.alias("row")).select("row")
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).select(COLUMNS)
 
 
 def remove_earlier_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
