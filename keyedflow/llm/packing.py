@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyedflow.llm.common import stored
-from keyedflow.llm.tokens import encoder, read_tokenizer
+from keyedflow.llm.tokens import read_tokenizer, task_encoder
 
 
 @dataclass
@@ -140,7 +140,7 @@ def _pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int) ->
     ])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = encoder(tokenizer_json).encode, TaskContext.get().partitionId()
+        encode, part = task_encoder(tokenizer_json).encode, TaskContext.get().partitionId()
         seen: dict[int, int] = defaultdict(int)
         for batch in batches:
             rows = []

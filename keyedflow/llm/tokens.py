@@ -93,11 +93,10 @@ def _byte_characters() -> str:
     return "".join(chr(b if b in prints else next(others)) for b in range(256))
 
 
-@lru_cache(maxsize=1)
-def encoder(tokenizer_json: str) -> PieceEncoder:
-    """This worker's encoder for a byte-level tokenizers file; special tokens stay text.
+def task_encoder(tokenizer_json: str) -> PieceEncoder:
+    """An encoder for a byte-level tokenizers file; special tokens stay text.
 
-    It outlives a task, so later tasks find its caches warm.
+    Its caches go with the task that makes it, which leaves the worker's memory to later stages.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
     library_split, model, characters = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model, _byte_characters()
@@ -114,3 +113,9 @@ def encoder(tokenizer_json: str) -> PieceEncoder:
         return pack(f"<{len(ids)}I", *ids)
 
     return PieceEncoder(split, encode_word)
+
+
+@lru_cache(maxsize=1)
+def encoder(tokenizer_json: str) -> PieceEncoder:
+    """As :func:`task_encoder`, but one for all tasks of this worker, so that later ones find warm caches."""
+    return task_encoder(tokenizer_json)
