@@ -1,14 +1,14 @@
 """Structured Streaming versions of the jobs.
 
-Two building blocks carry state across micro-batches:
+Building blocks that carry state across micro-batches:
 
-- ``applyInPandasWithState`` grouped by the state key, for per-key running state
-  (counts, sums, the contributor ranking, a user's current region). The state lives in
-  the checkpointed state store.
-- ``foreachBatch`` running the batch operators on each micro-batch, for jobs whose
-  state is a table (keyed upserts, join buffers, a topic's stream time). Every batch
-  writes under its own ``batch_id`` folder with overwrite, so a replayed batch leaves
-  the same files, and readers only see committed folders.
+- ``per_key`` runs a rule of the user's own over each key's records, with state in Spark's
+  checkpointed state store.
+- ``timers`` emits state again by the clock, without new records.
+- ``running_totals`` scans a micro-batch in spans of arrival order, so that a hot key spreads
+  over tasks, and goes on from the totals in a keyed table.
+- Jobs whose state is a table commit each micro-batch's changes to a keyed table. A batch that
+  is replayed changes nothing, and readers see whole commits only.
 
 Each job function starts the query, runs it until the available input is processed
 (``availableNow``), and returns the resulting table as a batch DataFrame.

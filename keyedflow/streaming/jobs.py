@@ -10,6 +10,7 @@ from keyedflow.functions import CONTRIBUTOR_FIELDS, RATING_FIELDS, decode_json_r
 from keyedflow.operators import DAY_MS, DEFAULT_SPAN, collect_newest_first, latest_by_key, window_counts
 from keyedflow.operators.joins import join_pairs
 from keyedflow.operators.running import stream_time
+from keyedflow.plans.contributors import RECENT_MS
 from keyedflow.plans.joins import JOIN_WINDOW_MS, labelled, lenient_sum
 from keyedflow.plans.ratings import DEFAULT_BUCKETS, _rating_struct
 from keyedflow.plans.words import DEFAULT_GRACE_MS, GRACE_WINDOW_MS, token_occurrences
@@ -19,6 +20,7 @@ from keyedflow.streaming import keyed_state
 from keyedflow.streaming.per_key import Rule, notify_at_most_every, process_by_key
 from keyedflow.streaming.runner import locations, previous_batch, read_batches, run_until_processed
 from keyedflow.streaming.running_totals import append_running_totals
+from keyedflow.streaming.timers import reemit_recent
 
 # Shortest time between two notices to the same recipient.
 NOTICE_PAUSE_MS = 3_600_000
@@ -151,6 +153,28 @@ def contributor_ranking_stream(spark: SparkSession, root: str, *, out: str | Non
     return _stateful_sink(ranked, out, checkpoint)
 
 
+def recent_contributors_timer_stream(spark: SparkSession, root: str, *, tick_ms: int = 1000, recent_ms: int = RECENT_MS,
+                                     out: str | None = None, checkpoint: str | None = None,
+                                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every second of wall-clock time, emit again the contributors that arrived in the last 11 seconds.
+
+    The timers fire without new input. This run ends when the available input is processed and no
+    contributor is recent any more.
+    """
+    out, checkpoint = locations(spark, "recent_contributors_timer_stream", out, checkpoint)
+    recs = read_named_stream(spark, root, "contributor_messages", max_files_per_trigger=max_files_per_trigger)
+    decoded = decode_json_record(recs, CONTRIBUTOR_FIELDS, record_status="contributor")
+    kept = decoded.where((F.col("status") == "contributor") & F.col("email").isNotNull()).select(
+        "email", "ranking", "last_updated_time", "log_offset")
+    query = reemit_recent(kept, tick_ms=tick_ms, recent_ms=recent_ms).writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: append_batch(batch, out, batch_id)).option("checkpointLocation", checkpoint).trigger(
+        processingTime=f"{tick_ms} milliseconds").start()
+    query.processAllAvailable()
+    query.awaitTermination(recent_ms // 1000 + 1)
+    query.stop()
+    return read_batches(spark, out).drop("batch_id")
+
+
 # Profiles ------------------------------------------------------------------------------
 
 
