@@ -169,7 +169,8 @@ def recent_contributors_timer_stream(spark: SparkSession, root: str, *, tick_ms:
     query = reemit_recent(kept, tick_ms=tick_ms, recent_ms=recent_ms).writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: append_batch(batch, out, batch_id)).option("checkpointLocation", checkpoint).trigger(
         processingTime=f"{tick_ms} milliseconds").start()
-    query.processAllAvailable()
+    while not query.recentProgress and not query.awaitTermination(1):  # the first micro-batch takes the input
+        pass
     query.awaitTermination(recent_ms // 1000 + 1)
     query.stop()
     return read_batches(spark, out).drop("batch_id")
