@@ -8,7 +8,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyedflow.functions import CONTRIBUTOR_FIELDS, RATING_FIELDS, decode_json_record
 from keyedflow.operators import DAY_MS, DEFAULT_SPAN, collect_newest_first, latest_by_key, window_counts
-from keyedflow.operators.joins import join_pairs
 from keyedflow.operators.running import stream_time
 from keyedflow.plans.contributors import RECENT_MS
 from keyedflow.plans.joins import JOIN_WINDOW_MS, labelled, lenient_sum
@@ -17,6 +16,7 @@ from keyedflow.plans.words import DEFAULT_GRACE_MS, GRACE_WINDOW_MS, token_occur
 from keyedflow.sources import append_batch, read_named_stream
 from keyedflow.sources.keyed_table import KeyedTable
 from keyedflow.streaming import keyed_state
+from keyedflow.streaming.joined import join_streams
 from keyedflow.streaming.per_key import Rule, notify_at_most_every, process_by_key
 from keyedflow.streaming.runner import locations, previous_batch, read_batches, run_until_processed
 from keyedflow.streaming.running_totals import append_running_totals
@@ -263,92 +263,23 @@ def rating_notifications(spark: SparkSession, root: str, *, pause_ms: int = NOTI
 
 # Joins ---------------------------------------------------------------------------------
 
-_BUFFER = "side string, key int, log_offset bigint, ts timestamp, value string"
+# A record that may be padded waits this long for partners, by event time.
+KEEP_MS = 2 * DAY_MS
 
 
-def _stream_join(spark: SparkSession, root: str, name: str, *, how: str, late_ms: int | None,
-                 out: str | None, checkpoint: str | None, max_files_per_trigger: int | None,
-                 within_ms: int = JOIN_WINDOW_MS, retention_ms: int = DAY_MS, span: int = DEFAULT_SPAN) -> DataFrame:
-    """Join the two topics as one stream. A buffer of recent records of both sides
-    (event time within ``retention_ms`` of the stream time) is kept as a table per
-    micro-batch; new records join the buffer and each other, so every pair is emitted
-    once, and for left/outer joins a new record is padded at once when no partner
-    precedes it. With ``late_ms`` a record more than that behind its topic's stream
-    time is dropped."""
+def _stream_join(spark: SparkSession, root: str, name: str, *, how: str, keep_ms: int, late_ms: int | None = None,
+                 out: str | None, checkpoint: str | None, max_files_per_trigger: int | None) -> DataFrame:
     out, checkpoint = locations(spark, name, out, checkpoint)
-    cols = ["key", "log_offset", "ts", "value"]
-    kw = {"max_files_per_trigger": max_files_per_trigger}
-    both = read_named_stream(spark, root, "left_records", **kw).select(F.lit("L").alias("side"), *cols).unionByName(
-        read_named_stream(spark, root, "right_records", **kw).select(F.lit("R").alias("side"), *cols)
-    )
-    rows_path, buffer_path, clock_path = f"{out}/rows", f"{out}/buffer", f"{out}/clock"
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        clock = {r["side"]: r["stream_time"] for r in
-                 previous_batch(s, clock_path, batch_id, "side string, stream_time timestamp").collect()}
-        new = batch
-        if late_ms is not None:
-            kept = []
-            for side in ("L", "R"):
-                timed = stream_time(new.where(F.col("side") == side), inclusive=False, span=span)
-                st = F.greatest("stream_time", F.lit(clock.get(side)).cast("timestamp"))
-                lag = F.unix_millis("ts") - F.unix_millis(st)
-                kept.append(timed.where(st.isNull() | (lag >= -F.lit(late_ms))).drop("stream_time"))
-            new = kept[0].unionByName(kept[1])
-        # Rows without a key or value have no partner, but they move their topic's clock.
-        new = new.where(F.col("key").isNotNull() & F.col("value").isNotNull()).persist()
-        old = previous_batch(s, buffer_path, batch_id, _BUFFER)
-        ln, rn = new.where("side = 'L'"), new.where("side = 'R'")
-        lo, ro = old.where("side = 'L'"), old.where("side = 'R'")
-        pairs = join_pairs(ln, rn.unionByName(ro), within_ms).unionByName(join_pairs(lo, rn, within_ms))
-        right_first = F.col("right_ms") < F.col("left_ms")
-        result = pairs.select("key", "left_offset", "right_offset", "left_value", "right_value", right_first.alias("right_first"))
-        if how in ("left", "outer"):
-            early_r = pairs.where(F.col("right_ms") < F.col("left_ms")).select("left_offset")
-            pads = ln.join(early_r, ln["log_offset"] == early_r["left_offset"], "left_anti").select(
-                "key", F.col("log_offset").alias("left_offset"), F.lit(None).cast("long").alias("right_offset"),
-                F.col("value").alias("left_value"), F.lit(None).cast("string").alias("right_value"),
-                F.lit(None).cast("boolean").alias("right_first"))
-            result = result.unionByName(pads)
-        if how == "outer":
-            early_l = pairs.where(F.col("left_ms") <= F.col("right_ms")).select("right_offset")
-            pads = rn.join(early_l, rn["log_offset"] == early_l["right_offset"], "left_anti").select(
-                "key", F.lit(None).cast("long").alias("left_offset"), F.col("log_offset").alias("right_offset"),
-                F.lit(None).cast("string").alias("left_value"), F.col("value").alias("right_value"),
-                F.lit(None).cast("boolean").alias("right_first"))
-            result = result.unionByName(pads)
-        append_batch(result, rows_path, batch_id)
-        seen = batch.groupBy("side").agg(F.max("ts").alias("m"))
-        times = seen.select("side", F.col("m").alias("stream_time"))
-        for side, t in clock.items():
-            times = times.unionByName(s.createDataFrame([(side, t)], "side string, stream_time timestamp"))
-        times = times.groupBy("side").agg(F.max("stream_time").alias("stream_time"))
-        append_batch(times, clock_path, batch_id)
-        # A row waits for partners from the other topic, so that topic's clock decides when it goes.
-        other = times.select(F.when(F.col("side") == "L", "R").otherwise("L").alias("side"), F.unix_millis("stream_time").alias("other_ms"))
-        buffer = old.unionByName(new.select("side", *cols)).join(other, "side", "left").where(
-            F.col("other_ms").isNull() | (F.unix_millis("ts") >= F.col("other_ms") - retention_ms - within_ms)).select("side", *cols)
-        append_batch(buffer, buffer_path, batch_id)
-        new.unpersist()
-
-    run_until_processed(both.writeStream.foreachBatch(step), checkpoint)
-    rows = read_batches(spark, rows_path)
-    if how != "inner":
-        # A partner that precedes a padded row in event time may have arrived after it.
-        is_pad = F.col("right_first").isNull()
-        matched_left = rows.where("right_first").select(F.col("left_offset").alias("matched")).distinct()
-        matched_right = rows.where("not right_first").select(F.col("right_offset").alias("matched")).distinct()
-        rows = rows.join(matched_left, is_pad & (F.col("left_offset") == F.col("matched")), "left_anti").join(
-            matched_right, is_pad & (F.col("right_offset") == F.col("matched")), "left_anti")
-    return rows.drop("batch_id", "right_first")
+    left, right = (read_named_stream(spark, root, topic, max_files_per_trigger=max_files_per_trigger).select(
+        "key", "log_offset", "ts", "value") for topic in ("left_records", "right_records"))
+    return join_streams(left, right, JOIN_WINDOW_MS, how=how, keep_ms=keep_ms, late_ms=late_ms, out=out, checkpoint=checkpoint)
 
 
 def join_inner_stream(spark: SparkSession, root: str, *, out: str | None = None, checkpoint: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming 2-second inner join with the lenient sum, dropping records more than a
     day behind their topic's stream time."""
-    j = _stream_join(spark, root, "join_inner_stream", how="inner", late_ms=DAY_MS, out=out,
+    j = _stream_join(spark, root, "join_inner_stream", how="inner", keep_ms=DAY_MS, late_ms=DAY_MS, out=out,
                      checkpoint=checkpoint, max_files_per_trigger=max_files_per_trigger)
     return lenient_sum(j)
 
@@ -357,7 +288,7 @@ def join_left_eager_stream(spark: SparkSession, root: str, *, out: str | None =
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming left join that pads a left record in its own micro-batch when no
     partner preceded it."""
-    j = _stream_join(spark, root, "join_left_eager_stream", how="left", late_ms=None, out=out,
+    j = _stream_join(spark, root, "join_left_eager_stream", how="left", keep_ms=KEEP_MS, out=out,
                      checkpoint=checkpoint, max_files_per_trigger=max_files_per_trigger)
     return labelled(j)
 
@@ -366,6 +297,6 @@ def join_outer_eager_stream(spark: SparkSession, root: str, *, out: str | None =
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming full outer join that pads either side in its own micro-batch when no
     partner preceded it."""
-    j = _stream_join(spark, root, "join_outer_eager_stream", how="outer", late_ms=None, out=out,
+    j = _stream_join(spark, root, "join_outer_eager_stream", how="outer", keep_ms=KEEP_MS, out=out,
                      checkpoint=checkpoint, max_files_per_trigger=max_files_per_trigger)
     return labelled(j)

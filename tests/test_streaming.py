@@ -10,9 +10,10 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from keyedflow.plans import contributors, numbers, profiles, ratings, words
+from keyedflow.plans import contributors, joins, numbers, profiles, ratings, words
 from keyedflow.sources.keyed_table import KeyedTable
 from keyedflow.streaming import jobs
+from keyedflow.streaming.joined import join_streams
 from keyedflow.streaming.per_key import process_by_key
 from keyedflow.streaming.runner import read_batches, run_until_processed
 from keyedflow.streaming.running_totals import append_running_totals
@@ -53,6 +54,10 @@ CASES = [
     (jobs.latest_profiles_stream, profiles.latest_profiles),
     (jobs.sum_per_key_updates_stream, numbers.sum_per_key_updates),
     (jobs.ratings_store_stream, ratings.ratings_store),
+    # Nothing in the smallest tables is a day late, so the late rule drops no record.
+    (jobs.join_inner_stream, joins.join_inner_sum),
+    (jobs.join_left_eager_stream, joins.join_left_eager),
+    (jobs.join_outer_eager_stream, joins.join_outer_eager),
 ]
 
 
@@ -68,17 +73,19 @@ def test_stream_equals_batch_after_restart(spark, tmp_path, data_dir, stream_job
     assert sorted(spark_rows(got.select(*cols)), key=repr) == sorted(spark_rows(want), key=repr)
 
 
-def test_inner_join_stream_matches_batch(spark, tmp_path, data_dir):
-    from keyedflow.plans import joins
-
-    src = os.path.join(data_dir, "sf0.001")
-    dst = str(tmp_path / "topics")
-    for t in TABLES:
-        _split(src, dst, t, first_half=True)
-    got = _run_twice(spark, jobs.join_inner_stream, src, dst, str(tmp_path))
-    want = joins.join_inner_sum(spark, src)
-    # Nothing in the smallest tables is a day late, so the late rule drops no record.
-    assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(want), key=repr)
+def test_a_late_record_joins_nothing_even_if_its_partner_comes_later(spark, tmp_path):
+    """Made-up records: the second left one is a day and a second behind the first."""
+    day, schema = 86_400, "key int, log_offset long, ts timestamp, value string"
+    sides = {"left": [(1, 1, 2 * day, "a"), (1, 2, day - 1, "late"), (1, 3, day, "b"), (None, 4, day, "c")],
+             "right": [(1, 1, day, "x"), (1, 2, 2 * day - 2, "y"), (1, 3, 2 * day + 3, "z")]}
+    streams = []
+    for name, rows in sides.items():
+        made = spark.createDataFrame(rows, "key int, log_offset long, s long, value string")
+        made.selectExpr("key", "log_offset", "timestamp_seconds(s) as ts", "value").write.parquet(str(tmp_path / name))
+        streams.append(spark.readStream.schema(schema).parquet(str(tmp_path / name)))
+    got = join_streams(*streams, 2000, how="inner", keep_ms=day * 1000, late_ms=day * 1000,
+                       out=str(tmp_path / "out"), checkpoint=str(tmp_path / "checkpoint"))
+    assert sorted((r.left_value, r.right_value) for r in got.collect()) == [("a", "y")] + [("b", "x")]
 
 
 def test_notices_after_a_restart_equal_a_loop_over_the_topic(spark, tmp_path, data_dir):
