@@ -18,13 +18,14 @@ from keyedflow.operators import (
     count_by,
     fold_scan,
     keyed_scan,
+    latest_by_key,
     peek,
     split_by,
     sum_by,
 )
 from keyedflow.session import scratch_path
 from keyedflow.sources.keyed_table import KeyedTable
-from keyedflow.sources import distinct_records, read_named, write_outputs, write_records, write_text_lines
+from keyedflow.sources import distinct_records, read_named, through, write_outputs, write_records, write_text_lines
 
 
 def number_records(spark: SparkSession, root: str) -> DataFrame:
@@ -36,9 +37,13 @@ def _counted(spark: SparkSession, root: str) -> DataFrame:
     return number_records(spark, root).where(F.col("key").isNotNull() & F.col("value").isNotNull())
 
 
-def count_per_key(spark: SparkSession, root: str) -> DataFrame:
-    """Records per key, skipping NULL keys and values."""
-    return count_by(_counted(spark, root), ["key"], "count")
+def count_per_key(spark: SparkSession, root: str, *, table: str | None = None) -> DataFrame:
+    """Records per key, skipping NULL keys and values, kept as a table readable by key.
+
+    Without ``table`` it lies in a fresh scratch folder, here and in the jobs below.
+    """
+    counts = count_by(_counted(spark, root), ["key"], "count")
+    return KeyedTable(spark, table or scratch_path(spark, "counts"), ["key"]).replace(counts).read()
 
 
 def sum_per_key(spark: SparkSession, root: str) -> DataFrame:
@@ -46,12 +51,19 @@ def sum_per_key(spark: SparkSession, root: str) -> DataFrame:
     return sum_by(_counted(spark, root), ["key"], "value", "total", count="n")
 
 
-def sum_per_key_updates(spark: SparkSession, root: str, *, span: int = DEFAULT_SPAN) -> DataFrame:
-    """Running 64-bit sum per key, from 0, after every record."""
+def sum_per_key_updates(spark: SparkSession, root: str, *, out: str | None = None, table: str | None = None,
+                        span: int = DEFAULT_SPAN) -> DataFrame:
+    """Running 64-bit sum per key, from 0, after every record.
+
+    Every update is written to the topic folder ``out``, and each key's latest sum is kept as
+    ``table``, readable by key.
+    """
     recs = _counted(spark, root).withColumn("v", F.col("value").cast("long"))
-    return keyed_scan(recs, ["key"], ["log_offset"], sums={"total": "v"}, span=span).select(
-        "key", "log_offset", "total"
-    )
+    sums = keyed_scan(recs, ["key"], ["log_offset"], sums={"total": "v"}, span=span)
+    updates = through(sums.select("key", "log_offset", "total"), out or scratch_path(spark, "sum_updates"))
+    latest = latest_by_key(updates, ["key"], "log_offset", ["total", "log_offset"])
+    KeyedTable(spark, table or scratch_path(spark, "sums"), ["key"]).replace(latest)
+    return updates
 
 
 def backlog_per_key(spark: SparkSession, root: str, *, fold: Fold | None = None, table: str | None = None,
@@ -155,9 +167,14 @@ def transcode_number_records(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def for_each_lines(spark: SparkSession, root: str) -> DataFrame:
-    """One audit line per record: Saw input value line '<v>'."""
-    return number_records(spark, root).select("log_offset", saw_value_line(F.col("value")).alias("line"))
+def for_each_lines(spark: SparkSession, root: str, *, out: str | None = None) -> DataFrame:
+    """One audit line per record: Saw input value line '<v>'.
+
+    The lines are appended to the text output ``out``, CR LF terminated; no topic is written.
+    """
+    lines = number_records(spark, root).select("log_offset", saw_value_line(F.col("value")).alias("line"))
+    write_text_lines(lines, out or scratch_path(spark, "lines"))
+    return lines
 
 
 def peek_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -182,11 +199,6 @@ def map_fan_out_job(spark: SparkSession, root: str, out: str) -> None:
     write_outputs(map_fan_out(spark, root), out)
 
 
-def for_each_lines_job(spark: SparkSession, root: str, out: str) -> None:
-    """Append the audit lines to a text output, CR LF terminated; no topic is written."""
-    write_text_lines(for_each_lines(spark, root), out)
-
-
 def peek_audit_job(spark: SparkSession, root: str, out: str) -> None:
     """Write the unchanged records to ``out/records`` and the audit lines to ``out/audit``.
 

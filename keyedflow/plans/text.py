@@ -2,26 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.operators import DEFAULT_SPAN, DAY_MS, branch, late_records
-from keyedflow.sources import read_named, through, write_outputs, write_records
+from keyedflow.session import scratch_path
+from keyedflow.sources import append_batch, read_named, read_named_stream, through, write_outputs
+from keyedflow.streaming.runner import locations, read_batches, run_until_processed
 
 _TOPIC_COLUMNS = ["log_offset", "topic_partition", "ts", "key", "value"]
 
 
-def passthrough_copy(spark: SparkSession, root: str) -> DataFrame:
-    """The text topic exactly as read: nothing trimmed, dropped, added or re-encoded."""
-    return read_named(spark, root, "text_lines").select(*_TOPIC_COLUMNS)
+def passthrough_copy(spark: SparkSession, root: str, *, out: str | None = None, checkpoint: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Copy the text topic exactly as read: nothing trimmed, dropped, added or re-encoded.
+
+    The copy runs as a stream: started again with the same ``out`` and ``checkpoint``, it goes on
+    after the last slice of the log that it committed. Within a slice, rows are in the order of
+    topic partition and log_offset, over as many files as Spark cuts them into.
+    """
+    out, checkpoint = locations(spark, "passthrough_copy", out, checkpoint)
+    lines = read_named_stream(spark, root, "text_lines", max_files_per_trigger=max_files_per_trigger)
 
+    def copy(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch.orderBy("topic_partition", "log_offset"), out, batch_id)
 
-def passthrough_copy_job(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Copy the topic to ``out``, keeping each topic partition in log_offset order."""
-    recs = passthrough_copy(spark, root)
-    ordered = recs.repartition("topic_partition").sortWithinPartitions("topic_partition", "log_offset")
-    write_records(ordered, out)
-    return spark.read.parquet(out)
+    run_until_processed(lines.writeStream.foreachBatch(copy), checkpoint)
+    return read_batches(spark, out).select(*_TOPIC_COLUMNS)
 
 
 def branch_odd_even(spark: SparkSession, root: str) -> DataFrame:
@@ -51,17 +60,18 @@ def suffix_through(df: DataFrame) -> DataFrame:
     return df.withColumn("value", F.format_string("%s Through", F.col("value")))
 
 
-def through_partitioned(spark: SparkSession, root: str, *, partition_of=None, scratch: str | None = None) -> DataFrame:
-    """Suffix each value and pass the records through an intermediate topic folder in
-    the partition a user function picks (``partition_of(key, value) -> Column``,
-    constant 1 by default), then read them back."""
-    from keyedflow.session import scratch_path
+def through_partitioned(spark: SparkSession, root: str, *, partition_of: Callable[[Column, Column], Column] | None = None,
+                        between: str | None = None, out: str | None = None) -> DataFrame:
+    """Suffix each value, pass the records through an intermediate topic, and write what comes out of it.
 
+    ``partition_of(key, value)`` picks the partition of the intermediate topic ``between``; it is
+    always 1 by default. Returns the final topic ``out``. Either lies in a fresh scratch folder if
+    it is not given.
+    """
     recs = suffix_through(read_named(spark, root, "left_records").select("log_offset", "key", "value", "ts"))
-    pick = partition_of or (lambda k, v: F.lit(1))
-    path = scratch or scratch_path(spark, "through")
-    back = through(recs, path, partition=pick(F.col("key"), F.col("value")))
-    return back.select("log_offset", "key", "value", "out_partition", "ts")
+    partition = partition_of(F.col("key"), F.col("value")) if partition_of else F.lit(1)
+    back = through(recs, between or scratch_path(spark, "between"), partition=partition)
+    return through(back.select("log_offset", "key", "value", "out_partition", "ts"), out or scratch_path(spark, "through"))
 
 
 # Reference SQL (DuckDB dialect) over views named like the tables --------------------

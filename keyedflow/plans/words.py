@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from keyedflow.functions import tokens
 from keyedflow.operators import DEFAULT_SPAN, compact_changelog, count_by, keyed_scan, window_counts
 from keyedflow.operators.running import stream_time
+from keyedflow.session import scratch_path
 from keyedflow.sources import read_named, write_records
+from keyedflow.sources.keyed_table import KeyedTable
 
 GRACE_WINDOW_MS = 5_000
 # Default grace of a windowed count: one day minus the window size.
@@ -108,31 +110,19 @@ def word_count_5s_grace(spark: SparkSession, root: str, *, span: int = DEFAULT_S
     return word_counts_within_grace(read_named(spark, root, "text_lines"), span=span)
 
 
-def word_count_materialized(spark: SparkSession, root: str) -> DataFrame:
-    """The word-to-count table (word, count), as kept under a name and read by key."""
-    return word_count(spark, root)
+def word_count_materialized(spark: SparkSession, root: str, *, table: str | None = None, changelog: str | None = None) -> DataFrame:
+    """The word-to-count table (word, count), kept readable by word with its changelog.
 
-
-def word_count_changelog(spark: SparkSession, root: str, *, span: int = DEFAULT_SPAN) -> DataFrame:
-    """The table's changelog: one entry per occurrence with the word's new count, its
-    log_offset and ts."""
-    occ = token_occurrences(read_named(spark, root, "text_lines"))
-    return keyed_scan(occ, ["word"], ["log_offset", "position"], count="count", span=span).select(
-        "word", "count", "log_offset", "position", "ts"
-    )
-
-
-def word_count_materialized_job(spark: SparkSession, root: str, out: str, *, span: int = DEFAULT_SPAN) -> DataFrame:
-    """Write the named word-count table and its changelog compacted to the latest count
-    per word with 48-hour retention; return the table read back from storage."""
-    table = word_count(spark, root)
-    write_records(table, f"{out}/table")
-    changelog = word_count_changelog(spark, root, span=span)
-    # A word can occur more than once in a record; its last occurrence has the latest count.
-    placed = changelog.withColumn("place", F.struct("log_offset", "position"))
-    compact = compact_changelog(placed, ["word"], ["count", "log_offset", "ts"], order="place")
-    write_records(compact, f"{out}/changelog")
-    return spark.read.parquet(f"{out}/table")
+    The changelog is compacted to each word's latest count, with the log_offset and ts of its last
+    occurrence, and keeps 48 hours. Either lies in a fresh scratch folder if it is not given.
+    """
+    lines = read_named(spark, root, "text_lines")
+    last = F.max_by(F.struct("log_offset", "ts"), F.struct("log_offset", "position"))
+    latest = token_occurrences(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"), last.alias("last"))
+    kept = KeyedTable(spark, table or scratch_path(spark, "words"), ["word"]).replace(latest.select("word", "count", "last.*")).read()
+    compact = compact_changelog(kept, ["word"], ["count", "log_offset", "ts"], as_of=lines.select(F.max("ts")).scalar())
+    write_records(compact, changelog or scratch_path(spark, "word_changelog"))
+    return kept.select("word", "count")
 
 
 # Reference SQL (DuckDB dialect) over views named like the tables --------------------

@@ -16,7 +16,6 @@ from keyedflow.sources.sinks import (
     through,
     hash_bucket,
     write_keyed_table,
-    read_keyed_table,
     append_batch,
 )
 
@@ -34,6 +33,5 @@ __all__ = [
     "through",
     "hash_bucket",
     "write_keyed_table",
-    "read_keyed_table",
     "append_batch",
 ]

@@ -1,7 +1,7 @@
 """Writing outputs: fanned-out topics, text side outputs, keyed tables and changelogs.
 
-Every writer is idempotent for a given destination: it overwrites the folder it owns,
-so a retried task or a replayed micro-batch leaves the same files behind.
+Writers of topics and tables overwrite the folder they are given, so a repeated run leaves the
+same rows behind. Text outputs are side effects: each run appends its lines to what is there.
 """
 
 from __future__ import annotations
@@ -21,8 +21,11 @@ def write_outputs(df: DataFrame, root: str, *, by: str = "output", fmt: str = "p
 
 
 def write_text_lines(df: DataFrame, path: str, line: str = "line", *, line_sep: str = CRLF) -> None:
-    """Write one text line per row; each line ends in ``line_sep`` (CR LF by default)."""
-    df.select(F.col(line).cast("string")).write.mode("overwrite").option("lineSep", line_sep).text(path)
+    """Append one text line per row; each line ends in ``line_sep`` (CR LF by default).
+
+    A run adds its files when all of its tasks are done; a run that fails adds none.
+    """
+    df.select(F.col(line).cast("string")).write.mode("append").option("lineSep", line_sep).text(path)
 
 
 def write_records(df: DataFrame, path: str, *, fmt: str = "parquet", partition_by: str | None = None) -> None:
@@ -68,11 +71,6 @@ def write_keyed_table(df: DataFrame, path: str, key: str, buckets: int) -> None:
     ).parquet(path)
 
 
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table written by :func:`write_keyed_table` or :func:`append_batch`."""
-    return spark.read.parquet(path)
-
-
 def append_batch(df: DataFrame, path: str, batch_id: int, *, partition_by: str | None = None) -> None:
     """Write one micro-batch's rows under ``batch_id=<id>``; replaying the batch overwrites
     the same folder, so the table never holds a batch twice."""
