@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -39,6 +40,23 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def give_back_memory() -> None:
+    """Return memory that was freed to the system. A Python worker outlives its tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
+def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run`` for ``mapInArrow``, giving back its memory at the end of every task."""
+    def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        give_back_memory()
+
+    return tidied
+
+
 def keyed_texts(batches: Iterator[pa.RecordBatch], at_most: int) -> Iterator[list[tuple[int, bytes]]]:
     """(doc_id, text as UTF-8) of rows that have an id, by id, in groups of about ``at_most`` bytes.
 
@@ -78,7 +96,7 @@ def crowded_values(docs: DataFrame, count: Callable[[list[tuple[int, bytes]]], l
                     [pa.array(np.full(many.sum(), way)), pa.array(value[many].astype("i8")), pa.array(units[many])],
                     names=["way", "value", "units"])
 
-    counted = docs.select("doc_id", "text").mapInArrow(run, "way long, value long, units long")
+    counted = docs.select("doc_id", "text").mapInArrow(tidy(run), "way long, value long, units long")
     found = counted.groupBy("way", "value").agg(F.sum("units").alias("units")).where(F.col("units") > most / 2).collect()
     return [np.array(sorted(r["value"] for r in found if r["way"] == way), "u4") for way in (0, 1)]
 

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyedflow.llm.common import stored
+from keyedflow.llm.common import stored, tidy
 from keyedflow.llm.tokens import encoder, read_tokenizer
 
 
@@ -131,7 +131,7 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> Plan:
     return plan
 
 
-def _pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int) -> DataFrame:
+def _pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int, keep_caches: bool) -> DataFrame:
     """Every document's pieces, numbered within their task and length class."""
     end = np.array([end_id], "<u4").tobytes()
     schema = pa.schema([
@@ -157,12 +157,15 @@ def _pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int) ->
             columns = zip(*rows) if rows else [[]] * len(schema)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+        if not keep_caches:
+            encoder.cache_clear()
 
     return docs.select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long")
+        tidy(cut), "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long")
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, *,
+                   keep_caches: bool = True) -> DataFrame:
     """Pack whole texts, each followed by ``end_id``, into few sequences of ``capacity`` tokens.
 
     Returns one row per piece: doc_id, piece, start (the document's tokens before it),
@@ -174,7 +177,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
     A length's pieces are numbered over the corpus from per-task counts, so a length that
     many pieces share is never ranked in one task.
     """
-    pieces = stored(_pieces(docs, read_tokenizer(tokenizer_file), end_id, capacity), "pieces")
+    pieces = stored(_pieces(docs, read_tokenizer(tokenizer_file), end_id, capacity, keep_caches), "pieces")
     tasks = pieces.groupBy("part", "length").count()
     histogram = {r["length"]: r["n"] for r in tasks.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     slots = sorted(plan_sequences(histogram, capacity).slots)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -83,9 +84,16 @@ def find_secrets(text: str, encoding: tiktoken.Encoding, chars_per_token: float)
     found = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
-    taken = sorted(found)
+    starts, ends = [], []  # of the stretches that the known forms cover
+    for start, end, _ in sorted(found):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(end, ends[-1])
+        else:
+            starts.append(start)
+            ends.append(end)
     for start, end in _random_parts(text, encoding, chars_per_token):
-        if not any(a < end and start < b for a, b, _ in taken):
+        before = bisect_left(starts, end)
+        if not before or ends[before - 1] <= start:
             found.append((start, end, "random"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 

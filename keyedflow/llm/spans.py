@@ -16,6 +16,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyedflow.llm.common import tidy
+
 SPANS = "doc_id long, tag long, spans array<int>"
 
 
@@ -74,8 +76,8 @@ def with_spans(docs: DataFrame, found: DataFrame, apply: Callable[[bytes, list |
                 [batch.column(0), *(pa.array(c, f.type) for c, f in zip(columns, fields)), batch.column(3)],
                 names=["doc_id", *fields.names, "rest"])
 
-    texts = rows.mapInArrow(pack, f"doc_id long, tag long, packed binary, rest {rest_type}")
+    texts = rows.mapInArrow(tidy(pack), f"doc_id long, tag long, packed binary, rest {rest_type}")
     gathered = found.groupBy("doc_id", "tag").agg(F.collect_list("spans").alias("spans"))
     done = texts.join(gathered, ["doc_id", "tag"], "left").select("doc_id", "packed", "spans", "rest").mapInArrow(
-        finish, f"doc_id long, {schema}, rest {rest_type}")
+        tidy(finish), f"doc_id long, {schema}, rest {rest_type}")
     return done.select("doc_id", *fields.names, *(F.col("rest")[c].alias(c) for c in keep or []))

@@ -26,7 +26,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from keyedflow.llm.common import among, bucket_count, crowded_values, keyed_texts, pack_docs, unpack_docs
+from keyedflow.llm.common import among, bucket_count, crowded_values, give_back_memory, keyed_texts, pack_docs, tidy, unpack_docs
 from keyedflow.llm.spans import SPANS, covered, span_rows, text_tag, with_spans
 
 GRAM = 8
@@ -262,7 +262,12 @@ def earlier_strings(docs: DataFrame, width: int, most: int = BUCKET_BYTES) -> Da
                 out.append(pa.Table.from_arrays(columns, names=["doc_id", "tag", "spans"]))
         return pa.concat_tables(out, promote_options="permissive")
 
-    return docs.select("doc_id", "text").mapInArrow(send, _SENT).groupBy("bucket").applyInArrow(meet, SPANS)
+    def meet_tidily(table: pa.Table) -> pa.Table:
+        found = meet(table)
+        give_back_memory()
+        return found
+
+    return docs.select("doc_id", "text").mapInArrow(tidy(send), _SENT).groupBy("bucket").applyInArrow(meet_tidily, SPANS)
 
 
 def remove_earlier_strings(docs: DataFrame, width: int = 50, keep: list[str] | None = None) -> DataFrame:
