@@ -53,7 +53,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every document's tokens in sequences of 2048."""
-    return packing.pack_documents(docs, jobs.tokenizer_path("byte_bpe_50k.json"), capacity=2048)
+    return packing.pack_documents(docs, jobs.tokenizer_path("byte_bpe_50k.json"), capacity=2048, keep_caches=False)
 
 
 STAGES = [
