@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ctypes
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -109,10 +110,27 @@ def among(values: np.ndarray, some: np.ndarray) -> np.ndarray:
     return np.repeat(np.isin(values[first], some), np.diff(first, append=len(values)))
 
 
-def pack_docs(*columns: np.ndarray) -> bytes:
-    """Columns of a batch's documents as differences, which compress well."""
-    return np.stack([np.diff(c, prepend=0) for c in columns]).astype("<i8").tobytes()
+def group_steps(values: np.ndarray, cuts: np.ndarray, kind: str = "<i8") -> list[bytes]:
+    """The values between each two ``cuts``, as bytes of their differences, which compress well."""
+    steps = np.diff(values, prepend=0)
+    steps[cuts[:-1]] = values[cuts[:-1]]
+    data, ends = steps.astype(kind).tobytes(), (cuts * np.dtype(kind).itemsize).tolist()
+    return [data[a:b] for a, b in zip(ends, ends[1:])]
 
 
-def unpack_docs(data: bytes, columns: int) -> np.ndarray:
-    return np.cumsum(np.frombuffer(data, "<i8").reshape(columns, -1), axis=1)
+def from_steps(data: bytes, kind: str = "<i8") -> np.ndarray:
+    return np.cumsum(np.frombuffer(data, kind), dtype="i8")
+
+
+def join_parts(*parts: bytes) -> bytes:
+    """Byte strings as one, led by their number and lengths; see :func:`split_parts`."""
+    return struct.pack(f"<{len(parts) + 1}I", len(parts), *map(len, parts)) + b"".join(parts)
+
+
+def split_parts(data: bytes) -> list[bytes]:
+    count, = struct.unpack_from("<I", data)
+    parts, at = [], 4 * (count + 1)
+    for size in struct.unpack_from(f"<{count}I", data, 4):
+        parts.append(data[at:at + size])
+        at += size
+    return parts

@@ -47,6 +47,11 @@ def span_rows(doc_id: np.ndarray, tag: np.ndarray, start: np.ndarray, end: np.nd
             pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))]
 
 
+def any_buckets(rows: int, tags: np.ndarray, buckets: int) -> pa.Array:
+    """Buckets for rows that may go anywhere: one after another, from a place that the texts' tags decide."""
+    return pa.array((np.arange(rows) + int(tags.sum())) % buckets, pa.int64())
+
+
 def with_spans(docs: DataFrame, found: DataFrame, apply: Callable[[bytes, list | None], tuple],
                fields: pa.Schema, schema: str, keep: list[str] | None = None) -> DataFrame:
     """Call ``apply(text as UTF-8, its spans)`` for every document; returns doc_id and ``fields``.

@@ -26,16 +26,18 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from keyedflow.llm.common import among, bucket_count, crowded_values, give_back_memory, keyed_texts, pack_docs, tidy, unpack_docs
-from keyedflow.llm.spans import SPANS, covered, span_rows, text_tag, with_spans
+from keyedflow.llm.common import (
+    among, bucket_count, crowded_values, from_steps, give_back_memory, group_steps, join_parts, keyed_texts, split_parts, tidy,
+)
+from keyedflow.llm.spans import SPANS, any_buckets, covered, span_rows, text_tag, with_spans
 
 GRAM = 8
 BUCKET_BYTES = 2 << 20
 BATCH_BYTES = 16 << 20
 BATCH_SUFFIXES = 1 << 18  # a suffix array is made of this many at least, where a bucket has them
 _CHUNK = 1 << 20
-_NAMES = ["bucket", "doc_id", "tag", "spans", "text", "places", "counts", "docs"]
-_SENT = "bucket long, doc_id long, tag long, spans array<int>, text binary, places binary, counts binary, docs binary"
+_NAMES = ["bucket", "doc_id", "tag", "spans", "runs"]
+_SENT = "bucket long, doc_id long, tag long, spans array<int>, runs binary"
 
 
 def _mixed_grams(data: bytes | np.ndarray) -> np.ndarray:
@@ -163,6 +165,61 @@ def crowded_pieces(docs: DataFrame, width: int, most: int, total_bytes: int) ->
     return crowded_values(docs, count, BATCH_BYTES, most, total_bytes)
 
 
+def deal_strings(group: list[tuple[int, bytes]], width: int, buckets: int,
+                 crowded: Sequence[np.ndarray] = ()) -> Iterator[pa.RecordBatch]:
+    """What a group of texts sends to the buckets: spans of its own repeats, and every other run once.
+
+    A bucket gets one packed row: the text of its runs, their numbers of strings, places and
+    documents. Rows are smaller where there are more buckets, and then compress less well.
+    """
+    group = [(i, t) for i, t in group if len(t) >= width]
+    if not group:
+        return
+    ids = np.array([i for i, _ in group], "i8")
+    tags = np.array([text_tag(t) for _, t in group], "i8")
+    data, begin, end = _joined(group)
+    at, count, value, content = text_runs(data, begin, end, width, crowded)
+    doc = np.searchsorted(begin, at, side="right") - 1
+    order = np.argsort(content, kind="stable")  # documents stay in order within equal runs
+    new = np.ones(len(order), bool)
+    new[1:] = (content[order][1:] != content[order][:-1]) | (count[order][1:] != count[order][:-1])
+    first = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+    known = np.zeros(len(order), bool)
+    known[order] = ids[doc[order]] > ids[doc[order[first]]]
+    start = at[known] - begin[doc[known]]
+    columns = span_rows(ids[doc[known]], tags[doc[known]], start, start + count[known] + width - 1)
+    n = len(columns[0])
+    yield pa.RecordBatch.from_arrays([any_buckets(n, tags, buckets), *columns, pa.nulls(n, pa.binary())], names=_NAMES)
+    fresh = np.flatnonzero(~known)
+    if not len(fresh):
+        return
+    bucket = value[fresh].astype("u8") * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(24)
+    bucket = (bucket % np.uint64(buckets)).astype("i8")
+    order = np.argsort(bucket, kind="stable")
+    bucket, fresh = bucket[order], fresh[order]
+    at, count, doc = at[fresh], count[fresh], doc[fresh]
+    stop = at + count + width - 1
+    cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(fresh))
+    # The documents of each bucket, in order of place.
+    leads = np.flatnonzero((np.diff(doc, prepend=-1) != 0) | (np.diff(bucket, prepend=-1) != 0))
+    owners, lead_cuts = doc[leads], np.searchsorted(leads, cuts)
+    counts, ends, stop = count.astype("<u4").tobytes(), cuts.tolist(), stop.tolist()
+    parts = zip(ends, ends[1:], group_steps(at, cuts, "<u4"),
+                *(group_steps(column[owners], lead_cuts) for column in (ids, tags, begin)))
+    at = at.tolist()
+    pack, rows, size, done = zstandard.ZstdCompressor(level=3).compress, [], 0, 0
+    for i, (low, high, *columns) in enumerate(parts, 1):
+        text = b"".join([data[a:b] for a, b in zip(at[low:high], stop[low:high])])
+        rows.append(pack(join_parts(text, counts[4 * low:4 * high], *columns)))
+        size += len(rows[-1])
+        if size >= _CHUNK or i == len(cuts) - 1:
+            n = len(rows)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(bucket[cuts[done:i]]), *[pa.nulls(n, t) for t in (pa.int64(), pa.int64(), pa.list_(pa.int32()))],
+                pa.array(rows, pa.binary())], names=_NAMES)
+            rows, size, done = [], 0, i
+
+
 def earlier_strings(docs: DataFrame, width: int, most: int = BUCKET_BYTES) -> DataFrame:
     """Spans, in bytes, of every ``width``-byte string that also starts in an earlier document.
 
@@ -172,52 +229,17 @@ def earlier_strings(docs: DataFrame, width: int, most: int = BUCKET_BYTES) -> Da
     crowded = crowded_pieces(docs, width, most, buckets * BUCKET_BYTES)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=3).compress
         for group in keyed_texts(batches, BATCH_BYTES):
-            group = [(i, t) for i, t in group if len(t) >= width]
-            if not group:
-                continue
-            ids = np.array([i for i, _ in group], "i8")
-            tags = np.array([text_tag(t) for _, t in group], "i8")
-            data, begin, end = _joined(group)
-            at, count, value, content = text_runs(data, begin, end, width, crowded)
-            doc = np.searchsorted(begin, at, side="right") - 1
-            order = np.argsort(content, kind="stable")  # documents stay in order within equal runs
-            new = np.ones(len(order), bool)
-            new[1:] = (content[order][1:] != content[order][:-1]) | (count[order][1:] != count[order][:-1])
-            first = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
-            known = np.zeros(len(order), bool)
-            known[order] = ids[doc[order]] > ids[doc[order[first]]]
-            start = at[known] - begin[doc[known]]
-            columns = span_rows(ids[doc[known]], tags[doc[known]], start, start + count[known] + width - 1)
-            n = len(columns[0])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(n) % buckets), *columns, *[pa.nulls(n, pa.binary())] * 4], names=_NAMES)
-            bucket = value.astype("u8") * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(24)
-            bucket = (bucket % np.uint64(buckets)).astype("i8")
-            fresh = np.flatnonzero(~known)
-            fresh = fresh[np.argsort(bucket[fresh], kind="stable")]
-            groups = np.split(fresh, np.flatnonzero(np.diff(bucket[fresh])) + 1) if len(fresh) else []
-            for some in groups:
-                here = doc[some[np.concatenate([[True], np.diff(doc[some]) > 0])]]
-                table = pack(pack_docs(ids[here], tags[here], begin[here]))
-                stop = at[some] + count[some] + width - 1
-                text = b"".join([data[a:b] for a, b in zip(at[some].tolist(), stop.tolist())])
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([int(bucket[some[0]])]), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
-                    pa.nulls(1, pa.list_(pa.int32())), pa.array([pack(text)]),
-                    pa.array([pack(np.diff(at[some], prepend=0).astype("<u4").tobytes())]),
-                    pa.array([pack(count[some].astype("<u4").tobytes())]), pa.array([table])], names=_NAMES)
+            yield from deal_strings(group, width, buckets, crowded)
 
     def meet(table: pa.Table) -> pa.Table:
         unpack = zstandard.ZstdDecompressor().decompress
         known = table.filter(pa.compute.is_valid(table["spans"])).select(["doc_id", "tag", "spans"])
         texts, places, hashes = [], [], []
-        for row in table.filter(pa.compute.is_valid(table["text"])).select(_NAMES[4:]).to_pylist():
-            text = unpack(row["text"])
-            at = np.cumsum(np.frombuffer(unpack(row["places"]), "<u4").astype("i8"))
-            count = np.frombuffer(unpack(row["counts"]), "<u4").astype("i8")
-            ids, tags, begin = unpack_docs(unpack(row["docs"]), 3)
+        for runs in table["runs"].drop_null():
+            text, count, at, *owners = split_parts(unpack(runs.as_py()))
+            count, at = np.frombuffer(count, "<u4").astype("i8"), from_steps(at, "<u4")
+            ids, tags, begin = map(from_steps, owners)
             doc = np.searchsorted(begin, at, side="right") - 1
             # The place of every string in this text, past the ends of the runs before it.
             step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)

@@ -20,12 +20,13 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 
-from keyedflow.llm.common import among, bucket_count, crowded_values, keyed_texts, pack_docs, unpack_docs
-from keyedflow.llm.spans import SPANS, covered, span_rows, text_tag, with_spans
+from keyedflow.llm.common import among, bucket_count, crowded_values, from_steps, group_steps, join_parts, keyed_texts, split_parts
+from keyedflow.llm.spans import SPANS, any_buckets, covered, span_rows, text_tag, with_spans
 from keyedflow.llm.suffixes import window_minimum
 
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd multipliers of the two rolling hashes
-_SENT = "bucket long, doc_id long, tag long, spans array<int>, hashes binary, places binary, docs binary"
+_NAMES = ["bucket", "doc_id", "tag", "spans", "hashes", "places"]
+_SENT = "bucket long, doc_id long, tag long, spans array<int>, hashes binary, places binary"
 GRAM_WORDS = 5
 BUCKET_BYTES = 8 << 20
 BATCH_BYTES = 10 << 20
@@ -133,6 +134,48 @@ def crowded_runs(docs: DataFrame, width: int, most: int, total_bytes: int) -> li
     return crowded_values(docs, count, BATCH_BYTES, most, total_bytes)
 
 
+def deal_windows(group: list[tuple[int, bytes]], width: int, buckets: int,
+                 crowded: Sequence[np.ndarray] = ()) -> Iterator[pa.RecordBatch]:
+    """What a group of texts sends to the buckets: spans of its own repeats, and every other window once.
+
+    A bucket's windows bring along the ids of their own documents only, so what is sent
+    hardly grows with the number of buckets.
+    """
+    hashed = _hashed(group, width)
+    if not hashed:
+        return
+    ids, tags, sizes, words, at = hashed
+    begin = np.cumsum(sizes) - sizes
+    doc = np.repeat(np.arange(len(ids), dtype="i4"), sizes - width + 1)
+    hashes = rolling_hash(words, width, _BASES[0])[at]
+    bucket = window_values(words, width, crowded)[at].astype("u8") * np.uint64(_BASES[0]) >> np.uint64(24)
+    bucket = (bucket % np.uint64(buckets)).astype("u4")
+    del words, hashed
+    start = at - begin[doc]
+    known = _repeats(hashes, ids[doc], start)
+    columns = _runs(ids[doc[known]], tags[doc[known]], start[known], width)
+    n = len(columns[0])
+    yield pa.RecordBatch.from_arrays(
+        [any_buckets(n, tags, buckets), *columns, *[pa.nulls(n, pa.binary())] * 2], names=_NAMES)
+    fresh = np.flatnonzero(~known)
+    if not len(fresh):
+        return
+    fresh = fresh[np.argsort(bucket[fresh], kind="stable")]
+    bucket, at, doc, hashes = bucket[fresh], at[fresh], doc[fresh], hashes[fresh]
+    cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(fresh))
+    # The documents of each bucket, in order of place.
+    leads = np.flatnonzero((np.diff(doc, prepend=-1) != 0) | (np.diff(bucket, prepend=-1) != 0))
+    owners, lead_cuts = doc[leads], np.searchsorted(leads, cuts)
+    pack = zstandard.ZstdCompressor(level=1).compress
+    places = [pack(join_parts(*parts)) for parts in zip(
+        group_steps(at, cuts, "<u4"), *(group_steps(column[owners], lead_cuts) for column in (ids, tags, begin)))]
+    n = len(places)
+    yield pa.RecordBatch.from_arrays([
+        pa.array(bucket[cuts[:-1]].astype("i8")), *[pa.nulls(n, t) for t in (pa.int64(), pa.int64(), pa.list_(pa.int32()))],
+        pa.BinaryArray.from_buffers(pa.binary(), n, [None, pa.py_buffer((8 * cuts).astype("i4")), pa.py_buffer(hashes)]),
+        pa.array(places, pa.binary())], names=_NAMES)
+
+
 def repeated_windows(docs: DataFrame, width: int, most: int = BUCKET_BYTES // 8) -> DataFrame:
     """Spans, in words, of every window that also starts earlier in the corpus.
 
@@ -142,46 +185,16 @@ def repeated_windows(docs: DataFrame, width: int, most: int = BUCKET_BYTES // 8)
     crowded = crowded_runs(docs, width, most, buckets * BUCKET_BYTES)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=1).compress
         for group in keyed_texts(batches, BATCH_BYTES):
-            hashed = _hashed(group, width)
-            if not hashed:
-                continue
-            ids, tags, sizes, words, at = hashed
-            begin = np.cumsum(sizes) - sizes
-            del group, hashed
-            doc = np.repeat(np.arange(len(ids), dtype="i4"), sizes - width + 1)
-            hashes = rolling_hash(words, width, _BASES[0])[at]
-            bucket = window_values(words, width, crowded)[at].astype("u8") * np.uint64(_BASES[0]) >> np.uint64(24)
-            bucket = (bucket % np.uint64(buckets)).astype("u4")
-            del words
-            start = at - begin[doc]
-            known = _repeats(hashes, ids[doc], start)
-            columns = _runs(ids[doc[known]], tags[doc[known]], start[known], width)
-            n = len(columns[0])
-            nothing = pa.nulls(n, pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(n) % buckets), *columns, nothing, nothing, nothing], names=_NAMES)
-            fresh = np.flatnonzero(~known)
-            fresh = fresh[np.argsort(bucket[fresh], kind="stable")]
-            cuts = np.flatnonzero(np.diff(bucket[fresh])) + 1
-            table = pack(pack_docs(ids, tags, begin))
-            groups = np.split(fresh, cuts) if len(fresh) else []
-            nothing = [pa.nulls(len(groups), t) for t in (pa.int64(), pa.int64(), pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([int(bucket[g[0]]) for g in groups], pa.int64()), *nothing,
-                pa.array([hashes[g].tobytes() for g in groups], pa.binary()),
-                pa.array([pack(np.diff(at[g], prepend=0).astype("u4").tobytes()) for g in groups], pa.binary()),
-                pa.array([table] * len(groups), pa.binary())], names=_NAMES)
-            del hashes, bucket, at, doc, start, fresh, groups
+            yield from deal_windows(group, width, buckets, crowded)
 
     def meet(table: pa.Table) -> pa.Table:
         unpack, out = zstandard.ZstdDecompressor().decompress, []
         known = table.filter(pa.compute.is_valid(table["spans"]))
         parts = []
-        for row in table.filter(pa.compute.is_valid(table["hashes"])).select(["hashes", "places", "docs"]).to_pylist():
-            ids, tags, begin = unpack_docs(unpack(row["docs"]), 3)
-            at = np.cumsum(np.frombuffer(unpack(row["places"]), "u4").astype("i8"))
+        for row in table.filter(pa.compute.is_valid(table["hashes"])).select(["hashes", "places"]).to_pylist():
+            places, *owners = split_parts(unpack(row["places"]))
+            at, (ids, tags, begin) = from_steps(places, "<u4"), map(from_steps, owners)
             doc = np.searchsorted(begin, at, side="right") - 1
             parts.append((np.frombuffer(row["hashes"], "u8"), ids[doc], tags[doc], at - begin[doc]))
         if parts:
@@ -194,9 +207,6 @@ def repeated_windows(docs: DataFrame, width: int, most: int = BUCKET_BYTES // 8)
     return docs.select("doc_id", "text").mapInArrow(send, _SENT).groupBy("bucket").applyInArrow(meet, SPANS)
 
 
-_NAMES = ["bucket", "doc_id", "tag", "spans", "hashes", "places", "docs"]
-
-
 def remove_repeated_windows(docs: DataFrame, width: int = 20) -> DataFrame:
     """Remove from every text the words of windows that also start earlier in the corpus.
 

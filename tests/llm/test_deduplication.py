@@ -157,3 +157,11 @@ def test_rows_with_one_id_and_no_id(spark):
     rows = [(1, text), (1, text), (1, text + "!"), (None, text), (2, text)]
     found = suffixes.remove_earlier_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in found) == [(0, 0), (1, 0), (1, 0), (1, 0), (2, len(text))]
+
+
+def test_more_buckets_hardly_send_more_windows():
+    r = random.Random(3)
+    vocabulary = ["".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=r.randint(2, 9))) for _ in range(5000)]
+    group = [(i, " ".join(r.choices(vocabulary, k=400)).encode()) for i in range(2000)]
+    few, many = (sum(c.nbytes for batch in windows.deal_windows(group, 20, n) for c in batch.columns) for n in (100, 10_000))
+    assert many < 1.5 * few
