@@ -68,7 +68,8 @@ def _variants(column: str, segments: int) -> F.Column:
 def near_pairs(distinct: DataFrame, max_bits: int) -> DataFrame:
     """(a, b) of all fingerprints in ``distinct`` that differ by at most ``max_bits`` bits."""
     keyed = distinct.select("fingerprint", _variants("fingerprint", max_bits // 2 + 1).alias("key")).select("fingerprint", "key.*")
-    left, right = keyed.withColumnRenamed("fingerprint", "a"), keyed.withColumnRenamed("fingerprint", "b")
+    # Spark takes the variants for no larger than the fingerprints and would broadcast them, hence the hint.
+    left, right = keyed.withColumnRenamed("fingerprint", "a"), keyed.withColumnRenamed("fingerprint", "b").hint("merge")
     # A struck-out bit is only of use where the two differ in it; else the plain segment finds them.
     return left.join(right, ["segment", "bit", "value"]).where(
         "a < b and bit_count(a ^ b) <= %d and (bit < 0 or ((a ^ b) & shiftleft(1L, bit)) != 0)" % max_bits

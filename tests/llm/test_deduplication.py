@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from keyedflow.llm import simhash, suffixes, windows
 
@@ -165,3 +166,10 @@ def test_more_buckets_hardly_send_more_windows():
     group = [(i, " ".join(r.choices(vocabulary, k=400)).encode()) for i in range(2000)]
     few, many = (sum(c.nbytes for batch in windows.deal_windows(group, 20, n) for c in batch.columns) for n in (100, 10_000))
     assert many < 1.5 * few
+
+
+def test_variants_of_fingerprints_are_not_broadcast(spark):
+    """A few fingerprints look small enough to broadcast, but each has 66 variants."""
+    prints = spark.range(100).select(F.xxhash64("id").alias("fingerprint"))
+    plan = simhash.near_pairs(prints, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
