@@ -13,6 +13,7 @@ from keyedflow.plans.contributors import RECENT_MS
 from keyedflow.plans.joins import JOIN_WINDOW_MS, labelled, lenient_sum
 from keyedflow.plans.ratings import DEFAULT_BUCKETS, _rating_struct
 from keyedflow.plans.words import DEFAULT_GRACE_MS, GRACE_WINDOW_MS, token_occurrences
+from keyedflow.session import rocksdb_state
 from keyedflow.sources import append_batch, read_named_stream
 from keyedflow.sources.keyed_table import KeyedTable
 from keyedflow.streaming import keyed_state
@@ -166,9 +167,11 @@ def recent_contributors_timer_stream(spark: SparkSession, root: str, *, tick_ms:
     decoded = decode_json_record(recs, CONTRIBUTOR_FIELDS, record_status="contributor")
     kept = decoded.where((F.col("status") == "contributor") & F.col("email").isNotNull()).select(
         "email", "ranking", "last_updated_time", "log_offset")
-    query = reemit_recent(kept, tick_ms=tick_ms, recent_ms=recent_ms).writeStream.outputMode("update").foreachBatch(
+    writer = reemit_recent(kept, tick_ms=tick_ms, recent_ms=recent_ms).writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: append_batch(batch, out, batch_id)).option("checkpointLocation", checkpoint).trigger(
-        processingTime=f"{tick_ms} milliseconds").start()
+        processingTime=f"{tick_ms} milliseconds")
+    with rocksdb_state(spark):
+        query = writer.start()
     while not query.recentProgress and not query.awaitTermination(1):  # the first micro-batch takes the input
         pass
     query.awaitTermination(recent_ms // 1000 + 1)

@@ -1,7 +1,10 @@
 """States re-emitted by the clock, with a clock that the test sets."""
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 
+from keyedflow.streaming import jobs
 from keyedflow.streaming.timers import ReemitRecent
 
 
@@ -75,3 +78,20 @@ def test_a_new_record_renews_the_state_and_keeps_one_timer():
         assert len(spark.timers) == 1
     seen = [row for now in (2000, 3000, 4000, 5000) for row in spark.advance(step, now)]
     assert [(r["tick"].timestamp(), r["ranking"]) for r in seen] == [(2, 2.0), (3, 2.0)]
+
+
+def test_timer_stream_runs_whatever_state_store_the_session_names(spark, scratch):
+    rows = {"log_offset": [1, 2], "topic_partition": [0, 0], "ts": [1, 2], "key": ["a", "a"],
+            "value": [b'{"email":"a@example.org","ranking":%d}' % n for n in (1, 2)]}  # made up for the test
+    types = [pa.int64(), pa.int32(), pa.timestamp("us", "UTC"), pa.string(), pa.binary()]
+    pq.write_table(pa.table([pa.array(c, t) for c, t in zip(rows.values(), types)], names=list(rows)),
+                   f"{scratch}/contributor_messages.parquet")
+    name = "spark.sql.streaming.stateStore.providerClass"
+    usual, plain = spark.conf.get(name), "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(name, plain)
+    try:
+        ticks = jobs.recent_contributors_timer_stream(spark, scratch, tick_ms=1000, recent_ms=4000).collect()
+        assert spark.conf.get(name) == plain
+    finally:
+        spark.conf.set(name, usual)
+    assert ticks and {(t.email, t.ranking) for t in ticks} == {("a@example.org", 2.0)}
