@@ -19,7 +19,7 @@ from keyedflow.sources.keyed_table import KeyedTable
 from keyedflow.streaming import keyed_state
 from keyedflow.streaming.joined import join_streams
 from keyedflow.streaming.per_key import Rule, notify_at_most_every, process_by_key
-from keyedflow.streaming.runner import locations, previous_batch, read_batches, run_until_processed
+from keyedflow.streaming.runner import locations, previous_batch, read_batches, run_until_processed, run_until_quiet
 from keyedflow.streaming.running_totals import append_running_totals
 from keyedflow.streaming.timers import reemit_recent
 
@@ -172,10 +172,7 @@ def recent_contributors_timer_stream(spark: SparkSession, root: str, *, tick_ms:
         processingTime=f"{tick_ms} milliseconds")
     with rocksdb_state(spark):
         query = writer.start()
-    while not query.recentProgress and not query.awaitTermination(1):  # the first micro-batch takes the input
-        pass
-    query.awaitTermination(recent_ms // 1000 + 1)
-    query.stop()
+    run_until_quiet(query, recent_ms)
     return read_batches(spark, out).drop("batch_id")
 
 

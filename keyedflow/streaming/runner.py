@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from keyedflow.session import scratch_path
 
@@ -22,6 +24,24 @@ def run_until_processed(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def run_until_quiet(query: StreamingQuery, quiet_ms: int) -> None:
+    """Stop a query with timers after the first micro-batch that began ``quiet_ms`` after the last input.
+
+    That micro-batch is awaited, however long it takes, so no timer that was due by then is lost.
+    """
+    quiet_from = None
+    while not query.awaitTermination(1):
+        for done in query.recentProgress:
+            began, took = datetime.fromisoformat(done.timestamp), done.durationMs
+            if done.numInputRows or quiet_from is None:
+                # Records arrive when their micro-batch is planned, before its work starts.
+                planned = took.get("triggerExecution", 0) - took.get("addBatch", 0)
+                quiet_from = began + timedelta(milliseconds=planned + quiet_ms)
+            elif began >= quiet_from:
+                query.stop()
+                return
+
+
 def read_batches(spark: SparkSession, path: str, last: int | None = None) -> DataFrame:
     """The micro-batch folders (``batch_id=<n>``) under ``path``, up to the ``last`` that is committed."""
     batches = spark.read.option("basePath", path).parquet(path)

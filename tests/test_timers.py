@@ -1,10 +1,13 @@
 """States re-emitted by the clock, with a clock that the test sets."""
 
+from types import SimpleNamespace
+
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from keyedflow.streaming import jobs
+from keyedflow.streaming.runner import run_until_quiet
 from keyedflow.streaming.timers import ReemitRecent
 
 
@@ -95,3 +98,26 @@ def test_timer_stream_runs_whatever_state_store_the_session_names(spark, scratch
     finally:
         spark.conf.set(name, usual)
     assert ticks and {(t.email, t.ranking) for t in ticks} == {("a@example.org", 2.0)}
+
+
+class _SlowQuery:
+    """Stands in for a running query whose micro-batches take 30 seconds each."""
+
+    def __init__(self):
+        self.recentProgress, self.stopped = [], False
+
+    def awaitTermination(self, seconds):
+        n = len(self.recentProgress)
+        self.recentProgress.append(SimpleNamespace(
+            timestamp=f"2025-06-02T00:0{n // 2}:{n % 2 * 30:02d}.000Z", numInputRows=5 if n < 2 else 0,
+            durationMs={"triggerExecution": 30_000, "addBatch": 29_000}))
+        return False
+
+    def stop(self):
+        self.stopped = True
+
+
+def test_a_slow_run_awaits_the_timers_after_the_last_input():
+    query = _SlowQuery()
+    run_until_quiet(query, 11_000)
+    assert query.stopped and [p.numInputRows for p in query.recentProgress] == [5, 5, 0]
