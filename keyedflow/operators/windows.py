@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyedflow.operators.running import DEFAULT_SPAN, stream_time
@@ -71,19 +71,22 @@ def _hopping_from_slots(
     df: DataFrame, keys: Sequence[str], size_ms: int, slide_ms: int, *, ts: str, out: str
 ) -> DataFrame:
     """Hopping counts built from slot counts: count per key and ``slide_ms`` slot first
-    (map-side partial aggregation), then add each slot's count to the
-    ``size_ms / slide_ms`` windows that cover it. The fan-out multiplies slot counts,
-    not raw rows."""
-    per_window = size_ms // slide_ms
+    (map-side partial aggregation). Each window is then made once, by the first of the key's
+    slots that lies in it, which adds up the slots ahead of it. So the windows are neither
+    shuffled nor held in a hash table; a key's slots are bounded by the time span."""
     slot = (F.floor(F.unix_millis(ts) / F.lit(slide_ms)) * F.lit(slide_ms)).cast("long")
     slots = df.groupBy(*keys, slot.alias("__slot")).agg(F.count(F.lit(1)).alias("__n"))
-    starts = F.sequence(
-        F.col("__slot") - F.lit((per_window - 1) * slide_ms), F.col("__slot"), F.lit(slide_ms).cast("long")
-    )
-    fanned = slots.select(*keys, "__n", F.explode(starts).alias("__start"))
-    return fanned.groupBy(*keys, "__start").agg(F.sum("__n").alias(out)).select(
+    by_time = Window.partitionBy(*keys).orderBy("__slot")
+    reach = size_ms - slide_ms
+    first = F.greatest(F.col("__slot") - F.lit(reach), F.lag("__slot").over(by_time) + F.lit(slide_ms))
+    ahead = F.collect_list(F.struct("__slot", "__n")).over(by_time.rangeBetween(0, reach))
+    starts = F.sequence("__first", "__slot", F.lit(slide_ms).cast("long"))
+    made = slots.select(*keys, "__slot", first.alias("__first"), ahead.alias("__ahead")).select(
+        *keys, "__ahead", F.explode(starts).alias("__start"))
+    inside = F.filter("__ahead", lambda s: s["__slot"] < F.col("__start") + F.lit(size_ms))
+    return made.select(
         *keys,
         F.timestamp_millis("__start").alias("window_start"),
         F.timestamp_millis(F.col("__start") + F.lit(size_ms)).alias("window_end"),
-        out,
+        F.aggregate(inside, F.lit(0).cast("long"), lambda total, s: total + s["__n"]).alias(out),
     )

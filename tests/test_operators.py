@@ -187,3 +187,18 @@ def test_window_edges(spark):
     hop = window_counts(df.where("ms = 4999"), ["key"], 60000, 5000).collect()
     starts = sorted(r.window_start for r in hop)
     assert starts == [at(ms) for ms in range(-55000, 5000, 5000)]
+
+
+def test_hopping_windows_are_made_once(spark):
+    """Counts over gaps, ties and empty keys; no second grouping holds all windows in memory."""
+    rows = [(k, t) for k, times in (("a", (0, 1, 4_999, 5_000, 61_000, 300_000)), (None, (-1, 59_999)), ("b", (7_500,)))
+            for t in times]
+    found = window_counts(spark.createDataFrame([(k, ts(t)) for k, t in rows], "k string, ts timestamp"), ["k"], 60_000, 5_000)
+    want = {}
+    for k, t in rows:
+        for start in range(t // 5_000 * 5_000 - 55_000, t + 1, 5_000):
+            want[k, start] = want.get((k, start), 0) + 1
+    got = found.select("k", F.unix_millis("window_start"), F.unix_millis("window_end"), "count").collect()
+    assert len(got) == len(want)
+    assert {(k, start - BASE_MS): n for k, start, _, n in got} == want and all(end - start == 60_000 for _, start, end, _ in got)
+    assert found._jdf.queryExecution().sparkPlan().toString().count("HashAggregate") == 2
