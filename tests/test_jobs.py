@@ -1,5 +1,6 @@
 """Jobs that write outputs: text side outputs, fan-out folders, keyed tables."""
 
+import json
 import os
 import re
 
@@ -117,3 +118,16 @@ def test_seen_report_lines(spark, data_dir):
     for r in rows:
         counts[r.key] = counts.get(r.key, 0) + 1
         assert r.line == f"key {r.key} has been seen {counts[r.key]} times"
+
+
+def test_each_rating_publishes_its_list_so_far(spark, scratch):
+    """Lists that run over several spans; no list is broadcast."""
+    rows = [(n, 0, n, "é" if n % 3 else "b", b'{"fromEmail":"%d, x","score":%d}' % (n, n % 5)) for n in range(40)]  # made up
+    _topic(f"{scratch}/rating_messages.parquet", rows + rows[:2] + [(99, 0, 1, None, b"{}")], [pa.string(), pa.binary()])
+    found = ratings.ratings_by_recipient_json(spark, scratch, span=7)
+    so_far, want = {}, []
+    for n, _, _, key, value in rows:
+        so_far[key] = [json.loads(value), *so_far.get(key, [])]
+        want.append((n, key, so_far[key]))
+    assert sorted(((r.log_offset, r.key, json.loads(r.value)) for r in found.collect()), key=lambda r: r[0]) == want
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
