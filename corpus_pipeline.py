@@ -33,10 +33,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     # Rows are told apart by id and text, so that different texts under one id both stay.
     rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
     groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), shingle_words=3, max_bits=2)
-    named = rows.select("row", "doc_id").join(groups.select(F.col("doc_id").alias("row"), "component_id").distinct(), "row")
+    # Both joins sort: a broadcast would collect a row per document in the driver.
+    group_of = groups.select(F.col("doc_id").alias("row"), "component_id").distinct().hint("merge")
+    named = rows.select("row", "doc_id").join(group_of, "row")
     first = F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
     kept = named.groupBy("component_id").agg(first.alias("row")).select("row")
-    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).select(COLUMNS)
+    return rows.join(kept.hint("merge"), "row", "left_semi").dropDuplicates(["row"]).select(COLUMNS)
 
 
 def remove_earlier_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,8 +14,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates large-star and small-star steps (Kiveris et al., 2014): each node's
     neighbours are linked to the smallest of them, until every node hangs on its
     component's smallest node. Neighbourhoods are only reduced to a minimum and joined
-    back, never gathered, so a hub costs no more than its links. Links with a null end, and
-    links of a node to itself, count for nothing.
+    back, never gathered, so a hub costs no more than its links. The joins sort, as broadcasts
+    would collect the nodes in the driver. Links with a null end, and links of a node to itself,
+    count for nothing.
     """
     def smallest(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("a").agg(F.min("b").alias("least"))
@@ -29,6 +30,6 @@ def connected_components(links: DataFrame) -> DataFrame:
                 pairs.select("b", "b").distinct())
         before = state
         both = pairs.union(pairs.select("b", "a"))
-        large = both.join(smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
-        small = large.join(smallest(large), "a").where("b != least").select("b", "least")
+        large = both.join(smallest(both).hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
+        small = large.join(smallest(large).hint("merge"), "a").where("b != least").select("b", "least")
         pairs = stored(small.union(smallest(large)).toDF("a", "b").distinct(), "links")

@@ -87,9 +87,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).where("first is not null"), "distinct")
     pairs = near_pairs(distinct, max_bits)
-    names = [distinct.select(F.col("fingerprint").alias(c), F.col("first").alias(f"first_{c}")) for c in "ab"]
+    # There may be as many fingerprints as documents, so none of these joins may collect them in the driver.
+    names = [distinct.select(F.col("fingerprint").alias(c), F.col("first").alias(f"first_{c}")).hint("merge") for c in "ab"]
     links = pairs.join(names[0], "a").join(names[1], "b").select(F.col("first_a").alias("a"), F.col("first_b").alias("b"))
-    components = connected_components(links)
+    components = connected_components(links).hint("merge")
     labels = distinct.join(components, distinct["first"] == components["node"], "left").select(
         "fingerprint", F.coalesce("component", "first").alias("component_id"))
-    return prints.join(labels, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return prints.join(labels.hint("merge"), "fingerprint", "left").select("doc_id", "fingerprint", "component_id")

@@ -4,12 +4,13 @@ import hashlib
 import random
 import re
 
+import corpus_pipeline
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from keyedflow.llm import simhash, suffixes, windows
+from keyedflow.llm import components, simhash, suffixes, windows
 
 SCHEMA = "doc_id long, text string, spans string, bucket int"  # extra columns whose names clash
 
@@ -173,3 +174,19 @@ def test_variants_of_fingerprints_are_not_broadcast(spark):
     prints = spark.range(100).select(F.xxhash64("id").alias("fingerprint"))
     plan = simhash.near_pairs(prints, 2)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_no_join_of_near_duplicates_is_broadcast(spark, monkeypatch):
+    """Tables with a row per document, fingerprint or link grow with the input, however small they look here."""
+    plans = []
+
+    def keep(df, name=None):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df.checkpoint()
+
+    monkeypatch.setattr(components, "stored", keep)
+    monkeypatch.setattr(simhash, "stored", keep)
+    rows = [(i, text, "en", "made up", len(text)) for i, text in [(1, "some words"), (2, "some words"), (3, "others")]]
+    docs = spark.createDataFrame(rows, corpus_pipeline.COLUMNS)
+    assert {r.doc_id for r in keep(corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")).collect()} == {1, 3}
+    assert sum("SortMergeJoin" in plan for plan in plans) >= 3 and not any("Broadcast" in plan for plan in plans)
