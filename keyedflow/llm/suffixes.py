@@ -6,11 +6,12 @@ Neighbouring strings mostly share that piece and travel as one run of text. Stri
 counted by piece first: those of a piece too common for one bucket are dealt by their smallest
 longer piece, and where that is too common as well, by a hash of the whole string.
 
-In its bucket, every incoming batch of runs gets a suffix array, ordered by the suffixes'
-first ``width`` bytes. The array is merge-scanned against the levels of a logarithmic family:
-where suffixes agree over the whole width, the later documents' ones are matches and leave
-the index. What is left becomes a new level, and levels of equal size merge, so a bucket
-keeps few arrays and each suffix is merged a logarithmic number of times.
+In its bucket, a run that an earlier document holds as a whole is settled by comparing the two,
+and its strings stay out of the index. Every batch of the other runs gets a suffix array, ordered
+by the suffixes' first ``width`` bytes. The array is merge-scanned against the levels of a
+logarithmic family: where suffixes agree over the whole width, the later documents' ones are
+matches and leave the index. What is left becomes a new level, and levels of equal size merge, so
+a bucket keeps few arrays and each suffix is merged a logarithmic number of times.
 
 A task first settles runs that repeat among its own documents and sends each once, so a
 passage in a third of all documents reaches its bucket once per task.
@@ -59,11 +60,12 @@ def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _string_hashes(grams: np.ndarray, width: int) -> np.ndarray:
-    """A hash of the ``width`` bytes at every place, from pieces that cover them."""
-    n, out = len(grams) - width + GRAM, None
-    for at in [*range(0, width - GRAM, GRAM), width - GRAM]:
-        part = grams[at:at + n]
-        out = part.copy() if out is None else out * np.uint64(0x9FB21C651E98DF25) + part
+    """A hash of the ``width`` bytes at every place, from hashes of two shorter strings that cover them."""
+    size, out = GRAM, grams
+    while size < width:
+        step = min(size, width - size)
+        out = out[:-step] * np.uint64(0x9FB21C651E98DF25 + 2 * size) + out[step:]
+        size += step
     return out
 
 
@@ -108,6 +110,29 @@ def text_runs(data: bytes, begin: np.ndarray, end: np.ndarray, width: int,
     return start[whole], count[whole], value[whole], content[whole]
 
 
+class SentRuns:
+    """The runs of text that one packed row holds, in order of place; see :func:`deal_strings`."""
+
+    def __init__(self, packed: bytes, width: int):
+        text, count, at, *owners = split_parts(packed)
+        self.count, at = np.frombuffer(count, "<u4").astype("i8"), from_steps(at, "<u4")
+        ids, tags, begin = map(from_steps, owners)
+        doc = np.searchsorted(begin, at, side="right") - 1
+        self.ids, self.tags, self.start = ids[doc], tags[doc], at - begin[doc]
+        ends = np.cumsum(self.count + width - 1).tolist()
+        self.texts = [text[a:b] for a, b in zip([0, *ends], ends)]
+
+
+def settle_equal_runs(sent: list[SentRuns]) -> list[np.ndarray]:
+    """Which runs an earlier document holds as a whole; the earliest copy can stand for them."""
+    least: dict[bytes, int] = {}
+    for runs in sent:
+        for text, doc_id in zip(runs.texts, runs.ids.tolist()):
+            if least.setdefault(text, doc_id) > doc_id:
+                least[text] = doc_id
+    return [runs.ids > np.fromiter(map(least.__getitem__, runs.texts), "i8", len(runs.texts)) for runs in sent]
+
+
 class SuffixFamily:
     """Levels of suffix arrays; each keeps only suffixes not yet found in an earlier document."""
 
@@ -207,7 +232,7 @@ def deal_strings(group: list[tuple[int, bytes]], width: int, buckets: int,
     parts = zip(ends, ends[1:], group_steps(at, cuts, "<u4"),
                 *(group_steps(column[owners], lead_cuts) for column in (ids, tags, begin)))
     at = at.tolist()
-    pack, rows, size, done = zstandard.ZstdCompressor(level=3).compress, [], 0, 0
+    pack, rows, size, done = zstandard.ZstdCompressor(level=5).compress, [], 0, 0
     for i, (low, high, *columns) in enumerate(parts, 1):
         text = b"".join([data[a:b] for a, b in zip(at[low:high], stop[low:high])])
         rows.append(pack(join_parts(text, counts[4 * low:4 * high], *columns)))
@@ -235,19 +260,16 @@ def earlier_strings(docs: DataFrame, width: int, most: int = BUCKET_BYTES) -> Da
     def meet(table: pa.Table) -> pa.Table:
         unpack = zstandard.ZstdDecompressor().decompress
         known = table.filter(pa.compute.is_valid(table["spans"])).select(["doc_id", "tag", "spans"])
-        texts, places, hashes = [], [], []
-        for runs in table["runs"].drop_null():
-            text, count, at, *owners = split_parts(unpack(runs.as_py()))
-            count, at = np.frombuffer(count, "<u4").astype("i8"), from_steps(at, "<u4")
-            ids, tags, begin = map(from_steps, owners)
-            doc = np.searchsorted(begin, at, side="right") - 1
-            # The place of every string in this text, past the ends of the runs before it.
-            step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            inner = np.repeat(np.cumsum(count + width - 1) - count - width + 1, count) + step
-            hashes.append(_string_hashes(_mixed_grams(text), width)[inner])
-            texts.append(text)
-            places.append((inner.astype("u4"), np.repeat(np.arange(len(at)), count).astype("u4"), step.astype("u4"),
-                           ids[doc], tags[doc], at - begin[doc]))
+        sent = [SentRuns(unpack(row.as_py()), width) for row in table["runs"].drop_null()]
+        settled, texts, hashes = settle_equal_runs(sent), [], []
+        for runs, equal in zip(sent, settled):
+            left = np.flatnonzero(~equal)
+            text, count = b"".join([runs.texts[i] for i in left.tolist()]), runs.count[left]
+            runs.texts = []
+            # Strings are numbered without those that cross from run to run, of which there are width - 1 a run.
+            inner = np.arange(count.sum()) + np.repeat(np.arange(len(left)) * (width - 1), count)
+            hashes.append(_string_hashes(_mixed_grams(text), width)[inner] if text else np.zeros(0, "u8"))
+            texts.append((text, left, np.cumsum(count)))
         out = [known]
         if texts:
             joined = np.concatenate(hashes)
@@ -263,24 +285,28 @@ def earlier_strings(docs: DataFrame, width: int, most: int = BUCKET_BYTES) -> Da
             sizes = np.cumsum([0, *map(len, chosen)])
             family = SuffixFamily(int(sizes[-1]))
             keys, owners, added = [], [], 0
-            for text, place, some, high in zip(texts, places, chosen, sizes[1:]):
-                strings = np.ndarray(len(text) - width + 1, f"S{width}", text, strides=(1,))
-                keys.append(strings[place[0][some]])
-                owners.append(place[3][place[1][some]])
-                if high - added >= BATCH_SUFFIXES or high == sizes[-1]:
+            for runs, (text, left, ends), some, high in zip(sent, texts, chosen, sizes[1:]):
+                if len(some):
+                    strings = np.ndarray(len(text) - width + 1, f"S{width}", text, strides=(1,))
+                    run = np.searchsorted(ends, some, side="right")
+                    keys.append(strings[some + run * (width - 1)])
+                    owners.append(runs.ids[left[run]])
+                if keys and (high - added >= BATCH_SUFFIXES or high == sizes[-1]):
                     family.add(np.concatenate(keys), np.concatenate(owners), np.arange(added, high))
                     keys, owners, added = [], [], high
-            for place, some, low, high in zip(places, chosen, sizes, sizes[1:]):
+            for runs, equal, (_, left, ends), some, low, high in zip(sent, settled, texts, chosen, sizes, sizes[1:]):
                 hit = some[family.matched[low:high]]
-                if not len(hit):
-                    continue
-                run = place[1][hit]
-                start = place[5][run] + place[2][hit]
-                new = np.ones(len(hit), bool)
-                new[1:] = (np.diff(start) != 1) | (place[3][run][1:] != place[3][run][:-1]) | (place[4][run][1:] != place[4][run][:-1])
-                first = np.flatnonzero(new)
-                last = np.append(first[1:], len(hit)) - 1
-                columns = span_rows(place[3][run][first], place[4][run][first], start[first], start[last] + width)
+                run = np.searchsorted(ends, hit, side="right")
+                first = np.flatnonzero((np.diff(hit, prepend=-2) != 1) | (np.diff(run, prepend=-1) != 0))
+                last = np.append(first[1:], len(hit))[:len(first)] - 1
+                run, whole = run[first], np.flatnonzero(equal)
+                before = ends[run] - runs.count[left[run]]
+                owner = np.concatenate([whole, left[run]])
+                begin = np.concatenate([np.zeros(len(whole), "i8"), hit[first] - before])
+                end = np.concatenate([runs.count[whole] - 1, hit[last] - before]) + width
+                order = np.argsort(owner, kind="stable")
+                owner, start = owner[order], runs.start[owner[order]]
+                columns = span_rows(runs.ids[owner], runs.tags[owner], start + begin[order], start + end[order])
                 out.append(pa.Table.from_arrays(columns, names=["doc_id", "tag", "spans"]))
         return pa.concat_tables(out, promote_options="permissive")
 

@@ -59,6 +59,16 @@ def test_suffix_family_with_several_levels():
     assert most >= 3 and family.matched.tolist() == [doc > first[key] for key, doc in zip(keys, docs)]
 
 
+def test_copies_of_whole_runs_stay_out_of_the_index():
+    """The same text sent by two tasks: only the earlier document's strings are left to compare."""
+    r = random.Random(5)
+    text = "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=2000)).encode()
+    sent = [suffixes.SentRuns(suffixes.zstandard.decompress(row.as_py()), 50)
+            for doc_id in (8, 3, 8) for batch in suffixes.deal_strings([(doc_id, text)], 50, 1) for row in batch["runs"].drop_null()]
+    assert [runs.count.sum() for runs in sent] == [1951] * 3
+    assert [set(equal.tolist()) for equal in suffixes.settle_equal_runs(sent)] == [{True}, {False}, {True}]
+
+
 def test_strings_with_a_common_piece_are_spread(spark):
     """A phrase in every text, amid others: its strings must not all meet in one place."""
     r = random.Random(1)
