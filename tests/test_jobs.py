@@ -131,3 +131,23 @@ def test_each_rating_publishes_its_list_so_far(spark, scratch):
         want.append((n, key, so_far[key]))
     assert sorted(((r.log_offset, r.key, json.loads(r.value)) for r in found.collect()), key=lambda r: r[0]) == want
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_answers_for_a_busy_address_come_from_several_tasks_in_bounded_files(spark, scratch):
+    n, asked = 4000, 60
+    rows = [(i, 0, i, "busy", b'{"fromEmail":"%d@made.up","score":%d}' % (i * 7919, i % 5)) for i in range(n)]  # made up
+    _topic(f"{scratch}/rating_messages.parquet", rows, [pa.string(), pa.binary()])
+    emails = ["busy"] * asked + ["unknown", None, "Busy"]
+    requests = {"request_id": pa.array(range(len(emails)), pa.int64()), "ts": pa.array([0] * len(emails), pa.timestamp("us", "UTC")), "email": emails}
+    pq.write_table(pa.table(requests), f"{scratch}/lookup_requests.parquet")
+    ratings.rating_lookup(spark, scratch).write.option("parquet.block.size", 200_000).parquet(f"{scratch}/answers")
+    files = [f"{scratch}/answers/{f}" for f in os.listdir(f"{scratch}/answers") if f.endswith(".parquet")]
+    written = [pq.ParquetFile(f) for f in files]
+    groups = [f.metadata.row_group(g) for f in written for g in range(f.num_row_groups)]
+    assert max(g.total_byte_size for g in groups) < 1_000_000
+    assert sum("busy" in f.read(["email"])["email"].to_pylist() for f in written) > 1
+    found = {r["request_id"]: r for f in written for r in f.read().to_pylist()}
+    newest_first = [{"fromEmail": f"{i * 7919}@made.up", "toEmail": None, "score": float(i % 5)} for i in reversed(range(n))]
+    for i, email in enumerate(emails):
+        want = newest_first if email == "busy" else []
+        assert (found[i]["email"], found[i]["ratings"], found[i]["n"]) == (email, want, len(want))
