@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 
 # A cut is safe before white space that follows another character.
 _SAFE_CUT = re.compile(r"(?<=\S)(?= )")
+_SPACE_IN_RUN = re.compile(r"\s ")
 
 # How byte-level tokenizers split a text into words.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,41 +36,55 @@ def read_tokenizer(path: str) -> str:
 class PieceEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids, word by word.
 
-    ``split`` cuts a piece into the tokenizer's words and ``encode_word`` gives a word's ids.
+    ``split`` cuts a text into the tokenizer's words and ``encode_word`` gives a word's ids.
     ``max_bytes`` bounds the memory of the caches, which outlive a task, and never which texts
     are encoded: what does not fit is encoded whenever it occurs.
     """
 
     def __init__(self, split: Callable[[str], list[str]], encode_word: Callable[[str], bytes], max_bytes: int = 128 << 20):
         self._split, self._encode_word = split, encode_word
-        self._pieces: dict[str, bytes | None] = {}
+        self._pieces: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
         self._room = max_bytes
 
-    def _keep(self, cache: dict[str, bytes | None], text: str, ids: bytes | None) -> None:
-        size = _ENTRY_BYTES + len(text) + len(ids or b"")
+    def _keep(self, cache: dict[str, bytes], text: str, ids: bytes) -> None:
+        if text in cache:
+            return
+        size = _ENTRY_BYTES + len(text) + len(ids)
         if size <= self._room:
             cache[text] = ids
             self._room -= size
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        known, encode_word = self._words.get, self._encode_word
+        return [known(word) or encode_word(word) for word in words]
+
     def _encode(self, text: str) -> bytes:
         words = self._split(text)
-        if len(words) == 1:  # whoever asks for a single word keeps it
-            return self._words.get(text) or self._encode_word(text)
-        out = []
-        for word in words:
-            ids = self._words.get(word)
-            if ids is None:
-                ids = self._encode_word(word)
-                self._keep(self._words, word, ids)
-            out.append(ids)
-        return b"".join(out)
-
-    def _piece(self, piece: str) -> bytes | None:
-        """Ids of a space and ``piece``; None where the next space is no safe cut."""
-        ids = None if not piece or piece[-1].isspace() else self._encode(" " + piece)
-        self._keep(self._pieces, piece, ids)
-        return ids
+        ids = self._word_ids(words)
+        if self._room > _ENTRY_BYTES:
+            for word, one in zip(words, ids):
+                self._keep(self._words, word, one)
+        return b"".join(ids)
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes] | None:
+        """Ids of a space and each piece, all split at once; None where a space is no safe cut."""
+        text = " " + " ".join(pieces)
+        if _SPACE_IN_RUN.search(text + " "):
+            return None
+        words = self._split(text)
+        ids = self._word_ids(words)
+        cuts = [at for at, word in enumerate(words) if word[0] == " "]  # every space begins a piece
+        cuts.append(len(words))
+        found = [ids[a] if b - a == 1 else b"".join(ids[a:b]) for a, b in zip(cuts, cuts[1:])]
+        if self._room > _ENTRY_BYTES:
+            for piece, one, a, b in zip(pieces, found, cuts, cuts[1:]):
+                self._keep(self._pieces, piece, one)
+                if b - a > 1:  # a single word is kept as a piece
+                    for at in range(a, b):
+                        if words[at] not in self._words:
+                            self._keep(self._words, words[at], ids[at])
+        return found
 
     def encode(self, text: str | None) -> bytes:
         """The ids of the whole ``text``; a null is an empty text."""
@@ -77,12 +92,15 @@ class PieceEncoder:
             return b""
         first, *rest = text.split(" ")
         if not first or first[-1].isspace():
-            return b"".join(map(self._encode, _SAFE_CUT.split(text)))
+            return self._encode(text)
         found = list(map(self._pieces.get, rest))
-        if None in found:
-            found = [self._piece(p) if ids is None else ids for p, ids in zip(rest, found)]
-            if None in found:
-                return b"".join(map(self._encode, _SAFE_CUT.split(text)))
+        missing = [at for at, ids in enumerate(found) if ids is None]
+        if missing:
+            new = self._encode_pieces([rest[at] for at in missing])
+            if new is None:
+                return self._encode(text)
+            for at, ids in zip(missing, new):
+                found[at] = ids
         return self._encode(first) + b"".join(found)
 
 
@@ -104,9 +122,15 @@ def encoder(tokenizer_json: str) -> PieceEncoder:
     find, is_plain = regex.compile(_WORDS).findall, _PLAIN.fullmatch
 
     def split(text: str) -> list[str]:
-        if not is_plain(text):  # beyond Latin letters, the library's own Unicode tables decide
-            return [text[a:b] for _, (a, b) in library_split(text)]
-        return [text] if text[1:].isalpha() and text[0] == " " else find(text)
+        if is_plain(text):
+            return find(text)
+        words = []
+        for piece in _SAFE_CUT.split(text):
+            if is_plain(piece):
+                words += find(piece)
+            else:  # beyond Latin letters, the library's own Unicode tables decide
+                words += [piece[a:b] for _, (a, b) in library_split(piece)]
+        return words
 
     def encode_word(word: str) -> bytes:
         shown, _ = charmap_decode(word.encode(), "strict", characters)
