@@ -133,9 +133,9 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     tokenizer_json, end = read_tokenizer(tokenizer_file), np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, pack = encoder(tokenizer_json).encode, zstandard.ZstdCompressor(level=1).compress
+        encode_all, pack = encoder(tokenizer_json).encode_all, zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
-            ids = [pack(_narrow(np.frombuffer(encode(t.as_py()) + end, "<u4"))) for t in batch.column(1)]
+            ids = [pack(_narrow(np.frombuffer(text_ids + end, "<u4"))) for text_ids in encode_all(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")

@@ -3,29 +3,37 @@
 A byte-level BPE tokenizer never joins characters across the start of a white-space run,
 so a text can be cut there and each piece encoded by itself. Pieces repeat a lot; every
 Python worker keeps the ids of those it has met, which is several times faster than
-encoding the texts, with the same ids.
+encoding the texts, with the same ids. Many texts at once are faster still: a piece is then
+looked up once for all of them.
 """
 
 from __future__ import annotations
 
 import re
 from codecs import charmap_decode
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from operator import attrgetter
 from pathlib import Path
 from struct import pack
 
-import regex
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # A cut is safe before white space that follows another character.
 _SAFE_CUT = re.compile(r"(?<=\S)(?= )")
 _SPACE_IN_RUN = re.compile(r"\s ")
 
-# How byte-level tokenizers split a text into words.
-_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Plain text has only Latin letters. This is how byte-level tokenizers split it into words.
 _PLAIN = re.compile("[\n -~\u00a1-\u017f]*")
+_LETTERS, _NUMBERS = "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017f", "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
+_WORDS = re.compile(
+    rf" ?[{_LETTERS}]+|'(?:[stmd]|re|ve|ll)| ?[{_NUMBERS}]+| ?[^\s{_LETTERS}{_NUMBERS}]+|\s+(?!\S)|\s+")
 _ENTRY_BYTES = 150  # of a cached piece, besides its characters and ids
+_GROUP_BYTES = 8 << 20  # of whole texts whose pieces are looked up together
+_NEW_PIECES = 256  # pieces that are split into words together
 
 
 def read_tokenizer(path: str) -> str:
@@ -103,6 +111,35 @@ class PieceEncoder:
                 found[at] = ids
         return self._encode(first) + b"".join(found)
 
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of every whole text of a string column, in order; a null is an empty text."""
+        texts = texts.fill_null("")
+        groups = np.cumsum(pc.binary_length(texts).to_numpy(), dtype="i8") // _GROUP_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(texts)]
+        for start, end in zip(cuts, cuts[1:]):
+            group = texts[start:end]
+            for at, ids in enumerate(self._encode_group(group)):
+                yield self._encode(group[at].as_py()) if ids is None else ids
+
+    def _encode_group(self, texts: pa.Array) -> list[bytes | None]:
+        """Ids of each text; None where one of its spaces is no safe cut."""
+        parts = pc.split_pattern(texts, " ")
+        distinct = parts.values.dictionary_encode()
+        pieces = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self._pieces.get, pieces))
+        new = [at for at, ids in enumerate(found) if ids is None and pieces[at] and not pieces[at][-1].isspace()]
+        for start in range(0, len(new), _NEW_PIECES):
+            some = new[start:start + _NEW_PIECES]
+            for at, ids in zip(some, self._encode_pieces([pieces[at] for at in some])):
+                found[at] = ids
+        # No space precedes a text's first piece, so it has ids of its own.
+        places, begins = distinct.indices.to_numpy().copy(), parts.offsets.to_numpy()[:-1]
+        firsts = [pieces[at] for at in places[begins].tolist()]
+        places[begins] = np.arange(len(found), len(found) + len(firsts))
+        found += [None if first[-1:].isspace() else self._encode(first) for first in firsts]
+        ids = pa.array(found, pa.binary()).take(pa.array(places))
+        return pc.binary_join(pa.ListArray.from_arrays(parts.offsets, ids), b"").to_pylist()
+
 
 def _byte_characters() -> str:
     """The characters by which a byte-level vocabulary writes the 256 bytes: those that print, and others from 256 on."""
@@ -119,7 +156,7 @@ def encoder(tokenizer_json: str) -> PieceEncoder:
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
     library_split, model, characters = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model, _byte_characters()
-    find, is_plain = regex.compile(_WORDS).findall, _PLAIN.fullmatch
+    find, is_plain, token_id = _WORDS.findall, _PLAIN.fullmatch, attrgetter("id")
 
     def split(text: str) -> list[str]:
         if is_plain(text):
@@ -134,7 +171,7 @@ def encoder(tokenizer_json: str) -> PieceEncoder:
 
     def encode_word(word: str) -> bytes:
         shown, _ = charmap_decode(word.encode(), "strict", characters)
-        ids = [t.id for t in model.tokenize(shown)]
+        ids = list(map(token_id, model.tokenize(shown)))
         return pack(f"<{len(ids)}I", *ids)
 
     return PieceEncoder(split, encode_word)
