rating_notifications: parse each rating once and handle small keys cheaply

Symptom: The job took 2770 CPU seconds a GB over 1.2 million ratings: 1984 in Python, 740 in the JVM, 43 in garbage collection.
Evidence: Spark copied the decoder's expression into the filter on the status, with a JSON parse for every field test, some forty a record. In Python, each of 35,000 keys built a record type and sorted and deduplicated a pandas table, mostly for a few rows.
Fix: The decoder matches the type name of the whole parsed value at once, so an ordinary rating is parsed once in the filter. The per-key step sorts one array of offsets and makes the record type once for all keys.
Effect: at 1 GB of input CPU 1463 -> 1151 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 7556 -> 5072 s, shuffle 1.60 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 3.48 GB, longest task 53 -> 47 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1664 -> 1079 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 34 -> 17 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -13,6 +13,7 @@ code generation; there is no Python in the path.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -46,25 +47,31 @@ CONTRIBUTOR_FIELDS = (
 # A rating as it appears inside published lists and the ratings table.
 RATING_TYPE = "struct<fromEmail:string,toEmail:string,score:float>"
 
-# Variant type names (schema_of_variant) that each JSON kind accepts, besides VOID (null).
-_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+# Patterns of the type names (schema_of_variant) that each JSON kind accepts, besides VOID (null).
+# Parsed decimals have at most 38 digits, so they fit a float. Numbers beyond them are doubles.
+_INTEGER_TYPES = r"TINYINT|SMALLINT|INT|BIGINT"
 _KIND_TYPES = {
-    "string": ("STRING",),
+    "string": "STRING",
     "integer": _INTEGER_TYPES,
-    "number": _INTEGER_TYPES + ("FLOAT", "DOUBLE"),
+    "number": rf"{_INTEGER_TYPES}|DECIMAL\(\d+,\d+\)",
 }
+_WIDE_TYPES = _KIND_TYPES | {"number": f"{_KIND_TYPES['number']}|FLOAT|DOUBLE"}
 
-# A value is parsed inside a list that this mark ends: text after the value then breaks the
-# list or moves the mark.
+# A value is parsed as a member of an object that this mark ends: text after the value then breaks
+# the object, adds a member to it or cuts off the mark.
 _END = "#end"
 _FLOAT_MAX = 3.4028234663852886e38
 
 
-def _kind_ok(type_name: Column, kind: str) -> Column:
-    ok = type_name.isNull() | type_name.isin("VOID", *_KIND_TYPES[kind])
-    if kind == "number":
-        ok = ok | type_name.startswith("DECIMAL(")
-    return ok
+def _shape(of_value: str) -> str:
+    """Type name of the parsed object when its value has the type ``of_value``."""
+    return f"OBJECT<`{_END}`: BIGINT, record: {of_value}>"
+
+
+def _shape_of_fields(fields: tuple[JsonField, ...], types: Mapping[str, str]) -> str:
+    """Pattern of that name when the value has no members but ``fields``, of the ``types`` of their kinds."""
+    members = "|".join(f"{f.json_name}: (VOID|{types[f.kind]})" for f in fields)
+    return f"^{_shape(f'OBJECT<(({members})(, )?)*>')}$"
 
 
 def decode_json_record(
@@ -75,37 +82,28 @@ def decode_json_record(
     record_status: str = "record",
 ) -> DataFrame:
     """Add ``status`` (``record_status``, ``tombstone`` or ``rejected``), one typed column
-    per field (NULL unless decoded) and ``raw`` (the value, for rejected rows only)."""
+    per field (NULL unless decoded) and ``raw`` (the value, for rejected rows only).
+
+    A filter on ``status`` repeats its expression, parsing included, wherever it is named. So the
+    parsed value's type name is matched as a whole instead of testing every field."""
     text = F.col(value).cast("string")
-    listed = F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))))
-    parsed = df.withColumn("__json_text", text).withColumn("__list", listed).withColumn(
-        "__single", F.coalesce((F.try_variant_get("__list", "$[1]", "string") == _END)
-                               & F.variant_get("__list", "$[2]", "variant").isNull(), F.lit(False)),
-    ).withColumn("__json", F.when(F.col("__single"), F.variant_get("__list", "$[0]", "variant")))
-    v = F.col("__json")
-    top = F.schema_of_variant(v)
-    allowed = F.array(*[F.lit(f.json_name) for f in fields])
-    keys_ok = F.forall(F.json_object_keys("__json_text"), lambda k: F.array_contains(allowed, k))
-    valid = (
-        v.isNotNull()
-        & top.startswith("OBJECT<")
-        & F.coalesce(keys_ok, F.lit(False))
-    )
+    whole = F.concat(F.lit('{"record":'), text, F.lit(f',"{_END}":0}}'))
+    parsed = df.withColumn("__json", F.when(F.is_valid_utf8(text), F.try_parse_json(whole)))
+    v, shape = F.col("__json"), F.schema_of_variant("__json")
+    wide = shape.rlike(_shape_of_fields(fields, _WIDE_TYPES))
     for f in fields:
-        member = F.variant_get(v, f"$.{f.json_name}", "variant")
-        valid = valid & _kind_ok(F.schema_of_variant(member), f.kind)
         if f.spark_type == "float":
-            size = F.abs(F.try_variant_get(v, f"$.{f.json_name}", "double"))
-            valid = valid & F.coalesce(size <= _FLOAT_MAX, F.lit(True))
+            size = F.abs(F.try_variant_get(v, f"$.record.{f.json_name}", "double"))
+            wide = wide & F.coalesce(size <= _FLOAT_MAX, F.lit(True))
     status = (
-        F.when(F.col(value).isNull() | (F.col("__single") & F.coalesce(top == "VOID", F.lit(True))), F.lit("tombstone"))
-        .when(valid, F.lit(record_status))
+        F.when(shape.rlike(_shape_of_fields(fields, _KIND_TYPES)) | wide, F.lit(record_status))
+        .when(F.col(value).isNull() | (shape == _shape("VOID")), F.lit("tombstone"))
         .otherwise(F.lit("rejected"))
     )
     staged = parsed.withColumn("status", status)
     is_record = F.col("status") == record_status
     typed = [
-        F.when(is_record, F.try_variant_get(v, f"$.{f.json_name}", f.spark_type)).alias(f.column)
+        F.when(is_record, F.try_variant_get(v, f"$.record.{f.json_name}", f.spark_type)).alias(f.column)
         for f in fields
     ]
     raw = F.when(F.col("status") == "rejected", F.col(value)).alias("raw")

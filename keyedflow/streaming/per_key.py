@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import namedtuple
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -33,26 +34,30 @@ def process_by_key(records: DataFrame, key: str, rule: Rule, *, order: str, stat
     each other. Pass few columns, and bound the micro-batch at the source.
     """
     columns, names = records.columns, StructType.fromDDL(output).names
+    record = namedtuple("record", columns)
 
     def run(_, frames: Iterator[pd.DataFrame], held: GroupState) -> Iterator[pd.DataFrame]:
-        record = namedtuple("record", columns)
         *kept, last = held.get if held.exists else (None,)
         kept = tuple(kept) if held.exists else None
-        rows = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="stable").drop_duplicates(order)
+        # Most keys bring few records. Sorting one array is much quicker for them than sorting a table.
+        first, *more = frames
+        rows = pd.concat([first, *more], ignore_index=True) if more else first
+        seen, places = np.unique(rows[order].to_numpy(), return_index=True)
         if last is not None:
-            rows = rows[rows[order] > last]
-        out = []
-        for values in zip(*(rows[c].tolist() for c in columns)):
-            one = record(*values)
+            places = places[seen > last]
+        values, out = [rows[c].tolist() for c in columns], []
+        for place in places:
+            one = record(*[column[place] for column in values])
             kept, emitted = rule(kept, one)
             last = getattr(one, order)
             out.extend(emitted)
             if len(out) >= _ROWS:
                 yield pd.DataFrame(out, columns=names)
                 out = []
-        if len(rows):
+        if len(places):
             held.update((*kept, last))
-        yield pd.DataFrame(out, columns=names)
+        if out:
+            yield pd.DataFrame(out, columns=names)
 
     return records.groupBy(key).applyInPandasWithState(
         run, output, f"{state}, last_order long", "append", GroupStateTimeout.NoTimeout)

@@ -86,6 +86,12 @@ RATING_VALUES = [
     ('{"fromEmail":"a@x"} junk }', "rejected"),
     ("null junk", "rejected"),
     ('{"score":1e300}', "rejected"),
+    ('{"score":1.5e3}', "rating"),
+    ("{}", "rating"),
+    ('{"score":true}', "rejected"),
+    ('{"fromEmail":{"score":1}}', "rejected"),
+    ('{"from Email: STRING, score":1}', "rejected"),
+    ('{"score":1,"score":2}', "rejected"),
     ("", "rejected"),
     (" null ", "tombstone"),
     ("{bad", "rejected"),
@@ -105,6 +111,12 @@ def test_decode_ratings(spark):
     assert all(r.raw is not None for r in rows if r.status == "rejected")
 
 
+def test_a_filter_on_the_status_repeats_little_parsing(spark):
+    df = spark.createDataFrame([(1, bytearray(b"{}"))], "log_offset long, value binary")
+    kept = decode_json_record(df, RATING_FIELDS).where("status = 'record'").select("log_offset")
+    assert 1 <= kept._jdf.queryExecution().optimizedPlan().toString().count("parseJson") <= 4
+
+
 def test_decode_contributor_integer_time(spark):
     # Made-up contributor values for the test.
     vals = ['{"email":"e@x","ranking":0.0,"lastUpdatedTime":1748822451864}',

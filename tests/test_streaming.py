@@ -7,6 +7,7 @@ and restarted from its checkpoint once the rest have arrived.
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -118,6 +119,28 @@ def test_a_rule_of_the_users_own_may_emit_any_number_of_rows(spark, tmp_path):
     assert sorted(map(tuple, spark.read.parquet(out).collect())) == [("a", 3), ("a", 5), ("a", 5)]
 
 
+def test_a_rule_sees_each_record_once_and_in_order(spark, tmp_path):
+    """A made-up topic in two micro-batches, out of order, with copies in both and texts left out."""
+    folder = tmp_path / "topic"
+    folder.mkdir()
+    for i, part in enumerate([[(5, "a", "e"), (1, "a", None), (3, "a", "c"), (3, "a", "c"), (2, "b", None)],
+                              [(3, "a", "c"), (8, "a", "h"), (7, "a", None), (2, "b", None)]]):
+        offsets, keys, texts = (list(column) for column in zip(*part))
+        pq.write_table(pa.table({"log_offset": offsets, "k": keys, "text": pa.array(texts, pa.string())}), folder / f"{i}.parquet")
+        os.utime(folder / f"{i}.parquet", (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+
+    def rule(state, record):
+        seen = (state[0] if state else "") + (record.text or "-")
+        return (seen,), [(record.k, record.log_offset, seen)] if record.log_offset != 2 else []
+
+    stream = spark.readStream.schema("log_offset long, k string, text string").option("maxFilesPerTrigger", "1").parquet(str(folder))
+    rows = process_by_key(stream, "k", rule, order="log_offset", state="seen string", output="k string, log_offset long, seen string")
+    out = str(tmp_path / "out")
+    run_until_processed(rows.writeStream.format("parquet").option("path", out), str(tmp_path / "checkpoint"))
+    assert sorted(map(tuple, spark.read.parquet(out).collect())) == [
+        ("a", 1, "-"), ("a", 3, "-c"), ("a", 5, "-ce"), ("a", 7, "-ce-"), ("a", 8, "-ce-h")]
+
+
 def test_running_totals_split_a_key_into_spans_and_skip_committed_batches(spark, tmp_path):
     totals, out = KeyedTable(spark, str(tmp_path / "totals"), ["k"]), str(tmp_path / "out")
     rows = [(i, "hot" if i % 4 else "cold", i) for i in range(40)]
