recipient_current_scores: shuffle decoded ratings once and skip empty prefixes

Symptom: Over 1.2 million ratings (0.05 GB) the job wrote 455 MB to shuffles and read 455 MB, with 1969 CPU seconds a GB.
Evidence: Dropping redelivered copies shuffled the JSON text, twice, and each branch decoded it again. The running scan then sent a prefix of 64 MB to every key and span, though hardly any pair of sender and recipient has a second span.
Fix: Ratings are decoded before copies are dropped, so that both branches share one shuffle of the fields they need. The scan sends prefixes only to spans that have earlier ones and keeps the other rows by a left join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1418 -> 646 s, shuffle 4.84 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.38 GB, longest task 46 -> 19 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7744 -> 2700 s, shuffle 29.85 -> 22.46 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 2.26 GB, longest task 43 -> 32 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 1435 -> 633 s, shuffle 4.84 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.38 GB, longest task 50 -> 22 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -9,7 +9,7 @@ key is cut into ranges of ``log_offset`` ("spans"):
 2. a small per-(key, span) summary, pre-aggregated map-side, gives each span's
    totals, first row and last row;
 3. a window over that summary per key adds the totals of all earlier spans;
-4. a join on (key, span) attaches the prefix to every row.
+4. a join on (key, span) attaches the prefix to every row that has earlier spans.
 
 The only shuffle of full rows is the one on (key, span); the per-key shuffle moves one
 row per span. The span width bounds the rows of one key that meet in one task.
@@ -52,16 +52,20 @@ def keyed_scan(
     - ``previous``: columns of the key's previous row, as ``prev_<name>``, with
       ``has_prev`` telling whether there is a previous row.
 
-    Keys must be non-null; callers drop NULL keys first.
+    Rows whose key or arrival offset is NULL are left out.
     """
     sums = dict(sums or {})
     keys = list(keys)
     order = list(order)
     d = df.withColumn(_SPAN, _span(order[0], span))
+    for c in [*keys, _SPAN]:
+        d = d.where(F.col(c).isNotNull())
     w = Window.partitionBy(*keys, _SPAN).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     local = [F.row_number().over(w).alias("__rn")]
+    if first:
+        local.append(F.first(F.struct(*first)).over(upto).alias("__lf"))
     for out, src in sums.items():
         local.append(F.sum(src).over(upto).alias(f"__s_{out}"))
     if previous:
@@ -91,12 +95,13 @@ def keyed_scan(
         )
     if previous:
         prefix_cols.append(F.lag("__bl").over(pw).alias("__pl"))
-    prefix = summary.select(*keys, _SPAN, *prefix_cols)
+    # A key's first span has nothing before it. Most keys have no other, so they send no prefix.
+    prefix = summary.select(*keys, _SPAN, *prefix_cols).where("__n0 > 0")
 
-    j = x.join(prefix, [*keys, _SPAN], "inner")
+    j = x.join(prefix, [*keys, _SPAN], "left")
     out_cols = [F.col(c) for c in df.columns]
     if count:
-        out_cols.append((F.col("__rn") + F.col("__n0")).cast("long").alias(count))
+        out_cols.append((F.col("__rn") + F.coalesce("__n0", F.lit(0))).cast("long").alias(count))
     for out in sums:
         out_cols.append(
             F.when(F.col(f"__s0_{out}").isNull(), F.col(f"__s_{out}"))
@@ -104,7 +109,7 @@ def keyed_scan(
             .alias(out)
         )
     for c in first:
-        out_cols.append(F.col("__kf").getField(c).alias(f"first_{c}"))
+        out_cols.append(F.coalesce("__kf", "__lf").getField(c).alias(f"first_{c}"))
     if previous:
         prev = F.coalesce(F.col("__lag"), F.col("__pl"))
         out_cols.append(prev.isNotNull().alias("has_prev"))

@@ -151,3 +151,9 @@ def test_answers_for_a_busy_address_come_from_several_tasks_in_bounded_files(spa
     for i, email in enumerate(emails):
         want = newest_first if email == "busy" else []
         assert (found[i]["email"], found[i]["ratings"], found[i]["n"]) == (email, want, len(want))
+
+
+def test_copies_of_ratings_are_dropped_without_shuffling_their_text(spark, data_dir):
+    scores = ratings.valid_ratings(spark, f"{data_dir}/sf0.001").select("key", "score")
+    plan = scores._jdf.queryExecution().optimizedPlan().toString()
+    assert "first(score" in plan and "first(value" not in plan

@@ -6,6 +6,7 @@ is the path a hot key takes at scale.
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -66,6 +67,16 @@ def test_keyed_scan_matches_brute_force(spark):
     assert len(got) == len(rows)
 
 
+def test_keyed_scan_leaves_out_null_keys_and_joins_only_what_has_earlier_rows(spark):
+    rows = [(1, "a", 1), (2, None, 2), (None, "a", 4), (9, "a", 8), (9, "b", None)]
+    got = keyed_scan(spark.createDataFrame(rows, "log_offset long, key string, value int"), ["key"], ["log_offset"],
+                     sums={"total": "value"}, previous=["value"], span=4)
+    assert sorted((r.log_offset, r.key, r.total, r.has_prev, r.prev_value) for r in got.collect()) == [
+        (1, "a", 1, False, None), (9, "a", 9, True, 1), (9, "b", None, False, None)]
+    joined = got._jdf.queryExecution().optimizedPlan().toString().partition("Join LeftOuter")[2]
+    assert re.search(r"Filter .*> 0\)", joined)
+
+
 def test_stream_time_matches_brute_force(spark):
     rows = records(seed=3)
     df = spark.createDataFrame([(o, ts(ms)) for o, _, _, ms in rows], "log_offset long, ts timestamp")
