rating_average_at_request: send running totals only to slots with requests

Symptom: Over 1.2 million ratings and 30,000 requests (0.05 GB) the job wrote 207 MB to shuffles and read 300 MB, with 1673 CPU seconds a GB.
Evidence: Redelivered copies were dropped by shuffling the JSON text (94 MB). The running scan sent earlier totals to every hour of every address, though only the rows of requests are kept.
Fix: The scan takes a condition for the rows to return and sends earlier totals only to spans that hold such rows. The shuffle for copies had already shrunk to the decoded fields with the previous change to the rating jobs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1133 -> 494 s, shuffle 2.18 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 38 -> 21 s, peak JVM execution memory of a task 319 -> 302 MB; at 6 GB of input CPU 6405 -> 1691 s, shuffle 13.59 -> 9.49 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 3.08 GB, longest task 57 -> 37 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 1266 -> 439 s, shuffle 2.04 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 49 -> 20 s, peak JVM execution memory of a task 319 -> 252 MB.

@@ -41,6 +41,7 @@ def keyed_scan(
     sums: Mapping[str, str] | None = None,
     first: Sequence[str] = (),
     previous: Sequence[str] = (),
+    wanted: Column | None = None,
     span: int = DEFAULT_SPAN,
 ) -> DataFrame:
     """Add running aggregates per key in ``order`` (whose first column is the long
@@ -51,6 +52,7 @@ def keyed_scan(
     - ``first``: columns copied from the key's first row, as ``first_<name>``.
     - ``previous``: columns of the key's previous row, as ``prev_<name>``, with
       ``has_prev`` telling whether there is a previous row.
+    - ``wanted``: a condition for the rows to return; the others only count towards them.
 
     Rows whose key or arrival offset is NULL are left out.
     """
@@ -70,12 +72,13 @@ def keyed_scan(
         local.append(F.sum(src).over(upto).alias(f"__s_{out}"))
     if previous:
         local.append(F.lag(F.struct(*previous)).over(w).alias("__lag"))
-    x = d.select("*", *local)
+    wanted = F.lit(True) if wanted is None else wanted
+    x = d.select("*", *local).where(wanted)
 
     # The per-span summary is aggregated from the input itself (map-side partial
     # aggregation), so only one shuffle moves full rows.
     position = F.struct(*[F.col(c) for c in order])
-    summary_aggs = [F.count(F.lit(1)).alias("__n")]
+    summary_aggs = [F.count(F.lit(1)).alias("__n"), F.max(wanted).alias("__wanted")]
     for out, src in sums.items():
         summary_aggs.append(F.sum(src).alias(f"__bs_{out}"))
     if first:
@@ -96,7 +99,7 @@ def keyed_scan(
     if previous:
         prefix_cols.append(F.lag("__bl").over(pw).alias("__pl"))
     # A key's first span has nothing before it. Most keys have no other, so they send no prefix.
-    prefix = summary.select(*keys, _SPAN, *prefix_cols).where("__n0 > 0")
+    prefix = summary.select(*keys, _SPAN, "__wanted", *prefix_cols).where("__n0 > 0 and __wanted").drop("__wanted")
 
     j = x.join(prefix, [*keys, _SPAN], "left")
     out_cols = [F.col(c) for c in df.columns]

@@ -67,6 +67,14 @@ def test_keyed_scan_matches_brute_force(spark):
     assert len(got) == len(rows)
 
 
+def test_keyed_scan_returns_wanted_rows_and_counts_the_others(spark):
+    df = spark.createDataFrame(records(), "log_offset long, key int, value int, ms long")
+    scan = dict(count="n", sums={"total": "value"}, first=["value"], previous=["ms"], span=16)
+    every = keyed_scan(df, ["key"], ["log_offset"], **scan).where("value > 30")
+    some = keyed_scan(df, ["key"], ["log_offset"], wanted=F.col("value") > 30, **scan)
+    assert sorted(some.collect()) == sorted(every.collect()) and some.count() > 10
+
+
 def test_keyed_scan_leaves_out_null_keys_and_joins_only_what_has_earlier_rows(spark):
     rows = [(1, "a", 1), (2, None, 2), (None, "a", 4), (9, "a", 8), (9, "b", None)]
     got = keyed_scan(spark.createDataFrame(rows, "log_offset long, key string, value int"), ["key"], ["log_offset"],
